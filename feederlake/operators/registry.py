@@ -146,3 +146,136 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.distinct()
+
+
+# --------------------------------------------------------------------------- change replay
+ONBOARD_OPTIONAL = ["location", "onboarded_by", "controller_id", "disco", "latitude", "longitude", "station",
+                    "mother_feeder", "category", "state", "voltage_class", "nominal_voltage"]
+REPLAY_COLUMNS = ["meter_id", "feeder_name", "location", "expected_interval_s", "status", "controller_id", "disco",
+                  "station", "mother_feeder", "category", "state", "voltage_class", "nominal_voltage", "latitude",
+                  "longitude", "onboarded_by", "metadata"]
+
+
+def replay_changes(registry: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Apply registry changes in change_id order, each seeing the earlier ones.
+
+    Actions: ``onboard`` (upsert; refused as ``missing_field`` without a feeder
+    name), ``set_status`` (only exactly 'active' or 'inactive', only for existing
+    meters that are not decommissioned), ``decommission`` (soft delete of an
+    existing meter) and ``purge`` (removes the meter).
+
+    The sequential state of a meter reduces to "last event of a kind so far":
+    whether it exists is decided by its last accepted onboard or purge, whether it
+    is decommissioned by its last onboard, decommission or purge.  Both are running
+    ``last(..., ignorenulls)`` windows over the meter's changes in id order, so the
+    whole batch replays in two window passes partitioned by meter.  Field values
+    are the last values given after the meter's last purge, merged over the stored
+    row when it was never purged.
+
+    Returns (final registry with all registry columns, per-change outcomes with
+    change_id, meter_id, action, outcome, status_after).
+    """
+    base = registry.select("meter_id", F.lit(True).alias("_exists0"), F.col("status").alias("_status0"))
+    c = changes.join(base, "meter_id", "left").withColumn("_exists0", F.coalesce("_exists0", F.lit(False)))
+    act = F.col("action")
+    onboard_ok = (act == "onboard") & F.col("feeder_name").isNotNull() & (F.col("feeder_name") != "")
+    c = c.withColumn("_onboard_ok", onboard_ok)
+    before = Window.partitionBy("meter_id").orderBy("change_id").rowsBetween(Window.unboundedPreceding, -1)
+    upto = Window.partitionBy("meter_id").orderBy("change_id").rowsBetween(Window.unboundedPreceding, 0)
+    exist_event = F.when(F.col("_onboard_ok"), F.lit(True)).when(act == "purge", F.lit(False))
+    c = c.withColumn("_exist_ev", exist_event)
+    c = c.withColumn("exists_before", F.coalesce(F.last("_exist_ev", ignorenulls=True).over(before), F.col("_exists0")))
+    c = c.withColumn("exists_after", F.coalesce(F.last("_exist_ev", ignorenulls=True).over(upto), F.col("_exists0")))
+    dec_event = (F.when(F.col("_onboard_ok"), F.lit(False))
+                 .when((act == "decommission") & F.col("exists_before"), F.lit(True))
+                 .when(act == "purge", F.lit(False)))
+    c = c.withColumn("_dec_ev", dec_event)
+    c = c.withColumn("dec_before", F.coalesce(F.last("_dec_ev", ignorenulls=True).over(before),
+                                              F.col("_status0") == "decommissioned", F.lit(False)))
+    valid_status = F.col("new_status").isin("active", "inactive")
+    set_ok = (act == "set_status") & valid_status & F.col("exists_before") & ~F.col("dec_before")
+    status_event = (F.when(F.col("_onboard_ok"), F.lit("active"))
+                    .when((act == "decommission") & F.col("exists_before"), F.lit("decommissioned"))
+                    .when(set_ok, F.col("new_status")))
+    c = c.withColumn("_status_ev", status_event)
+    c = c.withColumn("status_after", F.when(F.col("exists_after"), F.coalesce(
+        F.last("_status_ev", ignorenulls=True).over(upto), F.col("_status0"))))
+    outcome = (
+        F.when(act == "onboard", F.when(F.col("_onboard_ok"), F.when(F.col("exists_before"), "updated")
+                                        .otherwise("created")).otherwise("missing_field"))
+        .when(act == "set_status", F.when(~valid_status, "invalid_status")
+              .when(~F.col("exists_before") | F.col("dec_before"), "not_found").otherwise("applied"))
+        .when(act == "decommission", F.when(F.col("exists_before"), "decommissioned").otherwise("not_found"))
+        .when(act == "purge", F.when(F.col("exists_before"), "purged").otherwise("not_found"))
+        .otherwise("unknown_action"))
+    c = c.withColumn("outcome", outcome).checkpoint(eager=True)
+    outcomes = c.select("change_id", "meter_id", "action", "outcome", "status_after")
+
+    # Final state per meter.
+    last_purge = c.where(act == "purge").groupBy("meter_id").agg(F.max("change_id").alias("_purge_id"))
+    ob = c.where(F.col("_onboard_ok")).join(last_purge, "meter_id", "left") \
+        .where(F.col("_purge_id").isNull() | (F.col("change_id") > F.col("_purge_id")))
+    latest = {f: F.max_by(F.col(f), F.when(F.col(f).isNotNull(), F.col("change_id"))).alias(f"_c_{f}")
+              for f in ONBOARD_OPTIONAL}
+    fields = ob.groupBy("meter_id").agg(
+        F.max_by("feeder_name", "change_id").alias("_c_feeder_name"),
+        F.max_by(F.coalesce(F.col("expected_interval_s"), F.lit(15)), "change_id").alias("_c_iv"),
+        F.min("changed_at").alias("_c_first_at"), *latest.values())
+    final_state = (c.groupBy("meter_id").agg(
+        F.max_by("exists_after", "change_id").alias("_exists"), F.max_by("status_after", "change_id").alias("_status"))
+        .join(last_purge, "meter_id", "left"))
+    # Metadata: stored map (when never purged) merged with onboard maps in order, later keys winning.
+    stored_meta = (registry.join(last_purge, "meter_id", "left_anti")
+                   .select("meter_id", F.lit(-1).cast("long").alias("change_id"), F.explode("metadata").alias("k", "v")))
+    change_meta = ob.where(F.col("metadata").isNotNull()).select(
+        "meter_id", "change_id", F.explode("metadata").alias("k", "v"))
+    meta = (stored_meta.unionByName(change_meta).groupBy("meter_id", "k")
+            .agg(F.max_by("v", "change_id").alias("v"))
+            .groupBy("meter_id").agg(F.map_from_entries(F.collect_list(F.struct("k", "v"))).alias("_meta")))
+
+    touched = final_state.join(fields, "meter_id", "left").join(meta, "meter_id", "left")
+    old = registry.join(touched.select("meter_id", "_purge_id"), "meter_id", "left")
+    merged = old.join(touched.drop("_purge_id"), "meter_id", "full")
+    keep_old = F.col("_purge_id").isNull()
+
+    def pick(f):
+        return F.coalesce(F.col(f"_c_{f}"), F.when(keep_old, F.col(f)))
+
+    untouched = F.col("_exists").isNull()
+    out = merged.where(untouched | F.col("_exists")).select(
+        "meter_id",
+        F.coalesce("_c_feeder_name", F.when(keep_old, F.col("feeder_name"))).alias("feeder_name"),
+        F.when(keep_old, F.col("business_unit")).alias("business_unit"),
+        *[pick(f).alias(f) for f in ["location", "latitude", "longitude", "controller_id", "disco", "station",
+                                      "mother_feeder", "category", "state", "voltage_class", "nominal_voltage",
+                                      "onboarded_by"]],
+        F.when(keep_old, F.col("cert_serial")).alias("cert_serial"),
+        F.coalesce("_c_iv", F.when(keep_old, F.col("expected_interval_s"))).cast("int").alias("expected_interval_s"),
+        F.when(untouched, F.col("status")).otherwise(F.col("_status")).alias("status"),
+        F.coalesce(F.when(keep_old, F.col("power_unit")), F.lit("kW")).alias("power_unit"),
+        F.coalesce(F.when(keep_old, F.col("energy_unit")), F.lit("kWh")).alias("energy_unit"),
+        F.coalesce(F.when(keep_old, F.col("onboarded_at")), F.col("_c_first_at")).alias("onboarded_at"),
+        F.when(keep_old, F.col("cert_expires_at")).alias("cert_expires_at"),
+        F.coalesce("_meta", F.when(keep_old, F.col("metadata")),
+                   F.create_map().cast("map<string,string>")).alias("metadata"))
+    return out, outcomes
+
+
+def purge_counts(outcomes: DataFrame, readings: DataFrame, events: DataFrame) -> DataFrame:
+    """Per purge change: rows of the meter removed from readings and events (NULL
+    counts when the meter was not found)."""
+    purged = outcomes.where(F.col("action") == "purge")
+    ids = purged.where(F.col("outcome") == "purged").select("meter_id").distinct()
+    rc = readings.join(ids, "meter_id", "left_semi").groupBy("meter_id").agg(F.count(F.lit(1)).alias("_r"))
+    ec = events.join(ids, "meter_id", "left_semi").groupBy("meter_id").agg(F.count(F.lit(1)).alias("_e"))
+    # Rows go with the first effective purge; a later purge after re-onboarding finds
+    # none of them left.
+    first = Window.partitionBy("meter_id").orderBy("change_id")
+    purged = purged.withColumn("_nth", F.sum(F.when(F.col("outcome") == "purged", 1).otherwise(0)).over(first))
+    j = purged.join(rc, "meter_id", "left").join(ec, "meter_id", "left")
+    ok = F.col("outcome") == "purged"
+    j = j.withColumn("_r", F.when(F.col("_nth") == 1, F.col("_r"))).withColumn(
+        "_e", F.when(F.col("_nth") == 1, F.col("_e")))
+    return j.select("change_id", "meter_id", "outcome",
+                    F.when(ok, F.coalesce("_r", F.lit(0))).cast("long").alias("readings_deleted"),
+                    F.when(ok, F.coalesce("_e", F.lit(0))).cast("long").alias("events_deleted"))

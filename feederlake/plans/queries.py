@@ -26,6 +26,7 @@ from ..operators import rollups as RU
 from ..sources import hooks as H
 from ..sources import messages as M
 from ..sources.tables import READING_COLUMNS, load
+from .derived import derived
 
 UTC = dt.timezone.utc
 
@@ -87,8 +88,11 @@ class Inputs:
 
     @property
     def readings(self) -> DataFrame:
-        """All stored readings (first arrival per meter and device time)."""
-        return self._memo("readings", lambda: I.first_arrivals(self.normalized))
+        """All stored readings (first arrival per meter and device time), written once
+        per input and shared by the reports."""
+        return self._memo("readings", lambda: derived(
+            self.spark, self.root, ["meter_messages"], "readings",
+            lambda: I.with_event_date(I.first_arrivals(self.normalized))).select(*READING_COLUMNS))
 
     @property
     def visible(self) -> DataFrame:
@@ -240,6 +244,45 @@ def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
     return REG.constraint_violations({n: inp.table(n) for n in names})
 
 
+def _replay(spark: SparkSession, root: str, actions: list[str] | None):
+    inp = _inputs(spark, root)
+    changes = inp.table("meter_changes")
+    if actions is not None:
+        changes = changes.where(F.col("action").isin(*actions))
+    return inp, REG.replay_changes(inp.table("feeder_meters"), changes)
+
+
+def apply_meter_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Registry after replaying every change in change_id order."""
+    _, (final, _) = _replay(spark, root, None)
+    return final.select(*REG.REPLAY_COLUMNS)
+
+
+def onboard_meters(spark: SparkSession, root: str) -> DataFrame:
+    """Registry after the onboarding changes."""
+    _, (final, _) = _replay(spark, root, ["onboard"])
+    return final.select(*REG.REPLAY_COLUMNS)
+
+
+def set_meter_status(spark: SparkSession, root: str) -> DataFrame:
+    """Outcome of every status change."""
+    _, (_, outcomes) = _replay(spark, root, ["set_status"])
+    return outcomes.select("change_id", "meter_id", "outcome", "status_after")
+
+
+def decommission_meters(spark: SparkSession, root: str) -> DataFrame:
+    """Outcome of every decommission change."""
+    _, (_, outcomes) = _replay(spark, root, ["decommission"])
+    return outcomes.select("change_id", "meter_id", "outcome")
+
+
+def purge_meters(spark: SparkSession, root: str) -> DataFrame:
+    """Outcome of every purge with the readings and events removed."""
+    inp, (_, outcomes) = _replay(spark, root, ["purge"])
+    events = H.connection_events(inp.table("broker_hooks"))
+    return REG.purge_counts(outcomes, inp.readings, events)
+
+
 # --------------------------------------------------------------------------- rollups
 def rollup_15min(spark: SparkSession, root: str) -> DataFrame:
     """15-minute rollup of all readings."""
