@@ -25,8 +25,10 @@ from ..operators import registry as REG
 from ..operators import rollups as RU
 from ..sources import hooks as H
 from ..sources import messages as M
-from ..sources.tables import READING_COLUMNS, load
+from ..sources.tables import READING_COLUMNS, load, table_path
 from .derived import derived
+from .store import TableStore
+from .workspace import new_workspace
 
 UTC = dt.timezone.utc
 
@@ -579,3 +581,57 @@ def recent_transactions(spark: SparkSession, root: str, k: int = 100) -> DataFra
 def pending_credits(spark: SparkSession, root: str) -> DataFrame:
     inp = _inputs(spark, root)
     return P.pending_credits(inp.table("credit_ledger"), inp.prepaid_meters)
+
+
+# --------------------------------------------------------------------------- streams
+def _stream_paths(spark: SparkSession, label: str) -> tuple[TableStore, str, str]:
+    ws = new_workspace(spark, label)
+    return TableStore(spark, ws), f"{ws}/_checkpoint", f"{ws}/out"
+
+
+def stream_ingest_meter_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest the message log as a stream; returns the stored readings."""
+    from ..streaming import streams as ST
+    configure(spark)
+    store, chk, _ = _stream_paths(spark, "stream-ingest")
+    ST.stream_ingest(spark, table_path(root, "meter_messages"), load(spark, root, "feeder_meters"), store, chk)
+    return store.read("readings").select(*READING_COLUMNS)
+
+
+def live_reading_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Every normalised reading as a JSON envelope, from a checkpointed stream."""
+    from ..streaming import streams as ST
+    configure(spark)
+    _, chk, out = _stream_paths(spark, "live-feed")
+    ST.live_feed(spark, table_path(root, "meter_messages"), out, chk)
+    return spark.read.parquet(out)
+
+
+def stream_connection_events(spark: SparkSession, root: str) -> DataFrame:
+    """Connection events appended by a checkpointed stream over the webhook log."""
+    from ..streaming import streams as ST
+    configure(spark)
+    _, chk, out = _stream_paths(spark, "connection-events")
+    ST.connection_event_stream(spark, table_path(root, "broker_hooks"), out, chk)
+    return spark.read.parquet(out)
+
+
+def stream_device_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Prepaid readings stored by a checkpointed stream over the device reports."""
+    from ..streaming import streams as ST
+    configure(spark)
+    store, chk, _ = _stream_paths(spark, "device-reports")
+    ST.device_report_stream(spark, table_path(root, "device_reports"), load(spark, root, "prepaid_meters"), store, chk)
+    return store.read("prepaid_readings").select(*P.REPORT_COLUMNS)
+
+
+def stream_rollups(spark: SparkSession, root: str) -> DataFrame:
+    """15-minute rollup kept current by a stream over the readings table."""
+    from ..streaming import streams as ST
+    inp = _inputs(spark, root)
+    readings = inp.readings
+    store, chk, _ = _stream_paths(spark, "stream-rollups")
+    staged = store.write_snapshot(I.with_event_date(readings), "readings_feed")
+    src = staged.inputFiles()[0].rsplit("/", 1)[0] if staged.inputFiles() else store.path("readings_feed")
+    ST.rollup_stream(spark, src, store, chk)
+    return store.read("rollup_15min")
