@@ -635,3 +635,55 @@ def stream_rollups(spark: SparkSession, root: str) -> DataFrame:
     src = staged.inputFiles()[0].rsplit("/", 1)[0] if staged.inputFiles() else store.path("readings_feed")
     ST.rollup_stream(spark, src, store, chk)
     return store.read("rollup_15min")
+
+
+# --------------------------------------------------------------------------- table jobs
+def compact_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest into a fresh store, compact partitions older than seven days, and read
+    the table back (same rows, old dates rewritten clustered by meter)."""
+    from .jobs import IngestJob
+    from .jobs import compact_readings as compact
+    inp = _inputs(spark, root)
+    job = IngestJob.in_new_workspace(spark)
+    job.run(inp.messages, inp.table("feeder_meters"))
+    compact(job.store, inp.snap.as_of)
+    return job.readings().select("meter_id", "meter_ts", "received_ts", "active_energy", "voltage_l1", "current_l1")
+
+
+def export_readings_csv(spark: SparkSession, root: str, meter_id: str | None = None) -> DataFrame:
+    """Export the readings of the export range to CSV and read the files back as text."""
+    from .jobs import export_readings_csv as export
+    inp = _inputs(spark, root)
+    folder = f"{new_workspace(spark, 'export')}/readings_csv"
+    export(inp.readings, inp.snap.export_first, inp.snap.export_last, folder, meter_id)
+    back = spark.read.option("header", True).option("inferSchema", False).csv(folder)
+    return back.select("meter_id", "meter_ts", "received_ts", "voltage_l1", "current_l1", "active_energy",
+                       "status", "payver")
+
+
+def publish_regulator_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Write the three regulator report tables for the compliance day at one
+    snapshot; returns an index of the tables written with their row counts."""
+    from .jobs import publish_table
+    inp = _inputs(spark, root)
+    store = TableStore(spark, new_workspace(spark, "regulator-reports"))
+    s = inp.snap
+    status = inp.status.checkpoint(eager=True)
+    dar = inp.dar.checkpoint(eager=True)
+    uptime = inp.uptime15.checkpoint(eager=True)
+    tables = {
+        "daily_compliance_report": R.daily_compliance_report(status, dar, uptime, s.compliance_day, inp.cfg),
+        "dar_matrix": R.dar_matrix(status, dar, s.matrix_first, s.today),
+        "month_to_date_matrix": R.month_to_date_matrix(status, uptime, s.month, s.as_of),
+    }
+    index = []
+    for name, df in tables.items():
+        written = publish_table(spark, df, name, store=store)
+        index.append(written.select(F.lit(name).alias("report"), F.lit(s.compliance_day).alias("report_date"),
+                                    F.lit(store.path(name)).alias("location")).groupBy("report", "report_date",
+                                                                                       "location")
+                     .agg(F.count(F.lit(1)).cast("long").alias("rows")))
+    out = index[0]
+    for df in index[1:]:
+        out = out.unionByName(df)
+    return out
