@@ -119,7 +119,8 @@ def connectivity_counts(status: DataFrame, disco: str | None = None) -> DataFram
 def _dar(received: Column, expected: Column) -> Column:
     """min(100, 100 x received / expected) half-up to 2 dp; NULL when expected is 0."""
     pct = ratio_half_up(received, expected, 2, precision=12, factor=100)
-    return F.least(pct, F.lit(100).cast("decimal(12,2)")).cast(DecimalType(5, 2))
+    # least() skips NULLs, so the zero-expected case is decided before capping.
+    return F.when(expected > 0, F.least(pct, F.lit(100).cast("decimal(12,2)"))).cast(DecimalType(5, 2))
 
 
 def dar_15min(r15: DataFrame, registry: DataFrame) -> DataFrame:
