@@ -332,3 +332,18 @@ def link_meters(meters: DataFrame, new_customers: DataFrame) -> DataFrame:
     links = new_customers.select("meter_serial", F.col("customer_id").alias("_new"))
     return (meters.join(links, "meter_serial", "left")
             .withColumn("customer_id", F.coalesce("_new", "customer_id")).drop("_new"))
+
+
+# Reference SQL over the raw tables registered as views under their names.
+PREPAID_OWNERS_SQL = """
+SELECT m.meter_serial, m.tariff_naira_kwh, m.balance_kwh, m.status, m.last_seen_at, c.full_name, c.phone
+FROM prepaid_meters m LEFT JOIN prepaid_customers c ON c.customer_id = m.customer_id
+"""
+
+PENDING_CREDITS_SQL = """
+SELECT l.meter_serial,
+       CAST(ROW_NUMBER() OVER (PARTITION BY l.meter_serial ORDER BY l.created_at, l.txn_id) AS INTEGER) AS position,
+       l.txn_id, l.kwh, l.token, l.created_at
+FROM credit_ledger l JOIN prepaid_meters m ON m.meter_serial = l.meter_serial
+WHERE l.status = 'paid' AND m.status <> 'decommissioned'
+"""

@@ -279,3 +279,13 @@ def purge_counts(outcomes: DataFrame, readings: DataFrame, events: DataFrame) ->
     return j.select("change_id", "meter_id", "outcome",
                     F.when(ok, F.coalesce("_r", F.lit(0))).cast("long").alias("readings_deleted"),
                     F.when(ok, F.coalesce("_e", F.lit(0))).cast("long").alias("events_deleted"))
+
+
+# Reference SQL (DuckDB or Spark SQL over the raw tables registered as views) for
+# the operators whose result plain SQL states exactly; tests compare against it.
+DISCO_COUNTS_SQL = """
+SELECT disco, COUNT(*) AS feeders
+FROM feeder_meters
+WHERE status <> 'decommissioned' AND disco IS NOT NULL
+GROUP BY disco
+"""

@@ -27,3 +27,14 @@ def connection_events(hooks: DataFrame, platform_prefix: str = PLATFORM_PREFIX)
     return hooks.where(keep).select(
         F.col("clientid").alias("meter_id"), F.col("received_ts").alias("event_ts"), event.alias("event"),
         F.struct(blank_to_null("reason").alias("reason"), blank_to_null("node").alias("node")).alias("detail"))
+
+
+# Reference SQL over the raw webhook table registered as a view ``broker_hooks``.
+CONNECTION_EVENTS_SQL = """
+SELECT clientid AS meter_id, received_ts AS event_ts,
+       CASE event WHEN 'client.connected' THEN 'connected' ELSE 'disconnected' END AS event,
+       NULLIF(reason, '') AS reason, NULLIF(node, '') AS node
+FROM broker_hooks
+WHERE event IN ('client.connected', 'client.disconnected')
+  AND clientid IS NOT NULL AND clientid <> '' AND NOT starts_with(clientid, 'svc-')
+"""
