@@ -245,7 +245,7 @@ def prepaid_balances(meters: DataFrame, accepted_raw: DataFrame, credits: DataFr
     base = F.coalesce(F.col("lr.balance_kwh"), F.col("balance_kwh"))
     return j.select("meter_serial",
                     (base + F.coalesce(F.col("_credit"), F.lit(0))).cast(DecimalType(12, 3)).alias("balance_kwh"),
-                    F.greatest(F.col("last_seen_at"), F.col("_seen")).alias("last_seen_at"))
+                    F.coalesce(F.col("_seen"), F.col("last_seen_at")).alias("last_seen_at"))
 
 
 def recent_transactions(ledger: DataFrame, k: int = 100) -> DataFrame:

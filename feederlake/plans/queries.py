@@ -255,9 +255,14 @@ def _replay(spark: SparkSession, root: str, actions: list[str] | None):
 
 
 def apply_meter_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Registry after replaying every change in change_id order."""
-    _, (final, _) = _replay(spark, root, None)
-    return final.select(*REG.REPLAY_COLUMNS)
+    """Replay every change in change_id order: write the new registry snapshot and the
+    refused changes, and return the snapshot read back."""
+    _, (final, outcomes) = _replay(spark, root, None)
+    store = TableStore(spark, new_workspace(spark, "registry"))
+    refused = outcomes.where(F.col("outcome").isin("missing_field", "invalid_status", "not_found", "unknown_action"))
+    store.write_snapshot(refused.select("change_id", "meter_id", "action", F.col("outcome").alias("reason")),
+                         "refused_changes")
+    return store.write_snapshot(final, "registry").select(*REG.REPLAY_COLUMNS)
 
 
 def onboard_meters(spark: SparkSession, root: str) -> DataFrame:
