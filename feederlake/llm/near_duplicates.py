@@ -6,13 +6,13 @@ compared exactly on their multisets, and links of ``similarity`` or more tie
 texts into classes.
 
 A class of near copies may hold a large part of all documents, so a bucket of
-candidates is never compared pair by pair.  Each text is compared with two
-others of its bucket: the one that shares most buckets overall, which tends to
-be the original that the others were edited from, and a leader drawn for the
-bucket.  Buckets over two and three bands at once hold only closer texts and
-have leaders of their own.  The number of comparisons is linear in the number
-of texts, and rounds with new leaders between texts of different classes go on
-until a round finds no further link.
+candidates is never compared pair by pair.  First, each text is compared with
+the one of its bucket that shares most buckets overall, which tends to be the
+original that the others were edited from.  Then buckets over two and three
+bands at once, which hold only closer texts, compare each text with a leader
+drawn from texts of other classes.  Two rounds or more, each with new leaders, go
+on until one finds no further link.  The comparisons of a round are linear in the number of
+texts.
 """
 
 from __future__ import annotations
@@ -98,43 +98,50 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _text_classes(documents: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """(key, root) of every text that has a link to a different text."""
-    entries = texts.select("key", F.explode("bands").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    standing = entries.join(shared, "bucket").groupBy("key").agg(F.sum("size").alias("standing"))
+    members = stored(_shared_buckets(texts.select("key", F.explode("bands").alias("bucket"))), "buckets")
+    standing = members.groupBy("key").agg(F.sum("size").alias("standing"))
     candidates = stored(texts.join(standing, "key"), "candidate-texts")
     bodies = stored(
         documents.select(text_key("text").alias("key"), "doc_id", "text")
         .join(candidates.select("key", "first_id"), "key").where(F.col("doc_id").eqNullSafe(F.col("first_id")))
         .select("key", "text").dropDuplicates(["key"]), "candidate-bodies")
-    links, classes, turn = None, None, 0
+    central = members.join(candidates.select("key", "standing"), "key") \
+        .select("bucket", "key", F.col("key").alias("root"), F.struct("standing", "key").alias("claim"))
+    links = stored(_similar(_led_pairs(central), bodies, similarity), "similar-texts")
+    classes = stored(components(links), "text-classes")
+    closer = stored(_shared_buckets(candidates.select("key", F.explode(F.expr(f"""
+        flatten(transform(sequence(0, {BANDS - 1}), i -> array(
+            xxhash64(bands[i], bands[(i + 1) % {BANDS}]),
+            xxhash64(bands[i], bands[(i + 1) % {BANDS}], bands[(i + 2) % {BANDS}]))))""")).alias("bucket"))),
+        "closer-buckets")
+    turn = 0
     while True:
-        found = stored(_similar(_pairs(candidates, classes, turn), bodies, similarity), "similar-texts")
-        if found.isEmpty() and classes is not None:
+        drawn = closer.join(classes.withColumnRenamed("node", "key"), "key", "left").select(
+            "bucket", "key", F.coalesce("root", "key").alias("root"),
+            F.struct(F.xxhash64("key", "bucket", F.lit(turn)), F.col("key")).alias("claim"))
+        found = stored(_similar(_led_pairs(drawn), bodies, similarity), "similar-texts")
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            classes = stored(components(links), "text-classes")
+        elif turn > 0:
             return classes.select(F.col("node").alias("key"), "root")
-        links = found if links is None else links.unionByName(found)
-        classes = stored(components(links), "text-classes")
         turn += 1
 
 
-def _pairs(candidates: DataFrame, classes: DataFrame | None, turn: int) -> DataFrame:
-    """Pairs (a, b) of texts to compare: each text with its buckets' leaders."""
-    if classes is None:
-        named = candidates.withColumn("root", F.col("key"))
-    else:
-        named = candidates.join(classes.withColumnRenamed("node", "key"), "key", "left") \
-            .withColumn("root", F.coalesce("root", "key"))
-    following = [f"bands[(i + {step}) % {BANDS}]" for step in range(3)]
-    buckets = F.expr(f"""flatten(transform(sequence(0, {BANDS - 1}), i -> array(
-        {following[0]}, xxhash64({', '.join(following[:2])}), xxhash64({', '.join(following)}))))""")
-    entries = named.select("key", "root", "standing", F.explode(buckets).alias("bucket"))
-    drawn = F.struct(F.xxhash64("key", "bucket", F.lit(turn)), F.col("key"), F.col("root"))
+def _shared_buckets(entries: DataFrame) -> DataFrame:
+    """The entries (key, bucket) of buckets that hold several texts, with the buckets' sizes."""
+    shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    return entries.join(shared, "bucket")
+
+
+def _led_pairs(entries: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each text with the one of greatest claim in its bucket, if their classes differ."""
     leaders = entries.groupBy("bucket").agg(
-        F.max(F.struct("standing", "key", "root")).alias("central"), F.min(drawn).alias("drawn"),
-        F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    leader = F.explode(F.array(F.struct("central.key", "central.root"), F.struct("drawn.key", "drawn.root")))
-    return (entries.join(leaders, "bucket").select("key", "root", leader.alias("leader"))
-            .where("root <> leader.root")
-            .select(F.least("key", "leader.key").alias("a"), F.greatest("key", "leader.key").alias("b")).distinct())
+        F.max(F.struct("claim", "root")).alias("leader"), F.min("root").alias("low"), F.max("root").alias("high")) \
+        .where("low <> high").select("bucket", F.col("leader.claim.key").alias("other"),
+                                     F.col("leader.root").alias("other_root"))
+    return entries.join(leaders, "bucket").where("root <> other_root") \
+        .select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct()
 
 
 def _similar(pairs: DataFrame, bodies: DataFrame, similarity: float) -> DataFrame:
