@@ -19,7 +19,7 @@ from pyspark.sql.types import DecimalType
 from ..config import DEFAULT, Thresholds
 from ..functions.numeric import half_up, ratio_half_up
 from ..functions.ordering import number_rows
-from .monitoring import _for_disco, current_uptime_hours, date_lit, meter_days, ts_lit
+from .monitoring import _for_disco, current_uptime_hours, date_lit, day_start, meter_days, ts_lit
 from .rollups import max_phase
 
 
@@ -28,7 +28,7 @@ def _dec(x: float) -> Column:
 
 
 def _on_day(df: DataFrame, col: str, day: dt.date) -> DataFrame:
-    lo = dt.datetime.combine(day, dt.time())
+    lo = day_start(day)
     return df.where((F.col(col) >= ts_lit(lo)) & (F.col(col) < ts_lit(lo + dt.timedelta(days=1))))
 
 
@@ -272,8 +272,8 @@ def month_to_date_matrix(status: DataFrame, uptime15: DataFrame, month: dt.date,
     days = month_days(month, as_of)
     vals = uptime15
     if days:
-        lo = dt.datetime.combine(days[0], dt.time())
-        hi = dt.datetime.combine(days[-1] + dt.timedelta(days=1), dt.time())
+        lo = day_start(days[0])
+        hi = day_start(days[-1] + dt.timedelta(days=1))
         vals = uptime15.where((F.col("bucket") >= ts_lit(lo)) & (F.col("bucket") < ts_lit(hi)))
     per_day = (vals.groupBy("meter_id", F.to_date("bucket").alias("day"))
                .agg(F.sum("current_on_count").alias("cur_on")))

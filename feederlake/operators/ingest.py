@@ -33,11 +33,12 @@ def with_event_date(readings: DataFrame) -> DataFrame:
 
 
 def unseen(new: DataFrame, existing: DataFrame | None) -> DataFrame:
-    """Rows of ``new`` whose key is not stored yet.  Joining on the partition column
-    as well lets dynamic partition pruning read only the touched dates."""
+    """Rows of ``new`` whose key is not stored yet.  Only the stored dates that ``new``
+    touches are read; a batch touches few, one value per day."""
     if existing is None:
         return new
-    keys = existing.select(*KEY, "meter_date")
+    dates = [row.meter_date for row in new.select("meter_date").distinct().collect()]
+    keys = existing.where(F.col("meter_date").isin(dates)).select(*KEY, "meter_date")
     return new.join(keys, on=[*KEY, "meter_date"], how="left_anti")
 
 

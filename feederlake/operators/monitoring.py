@@ -39,6 +39,11 @@ def ts_lit(value: dt.datetime | str) -> Column:
     return F.lit(value).cast("timestamp") if isinstance(value, str) else F.lit(value)
 
 
+def day_start(day: dt.date) -> dt.datetime:
+    """Midnight UTC of a day, whatever time zone the process runs in."""
+    return dt.datetime.combine(day, dt.time(), tzinfo=dt.UTC)
+
+
 def date_lit(value: dt.date | str) -> Column:
     return F.lit(value).cast("date") if isinstance(value, str) else F.lit(value)
 
@@ -211,12 +216,12 @@ def reading_gaps(registry: DataFrame, readings: DataFrame, first: dt.date, last:
     last = min(last, as_of.date())
     reg = registry.select("meter_id", "expected_interval_s")
     grid = meter_days(reg, first, last)
-    day_start = F.col("day").cast("timestamp")
+    midnight = F.col("day").cast("timestamp")
     day_end = F.least(F.date_add("day", 1).cast("timestamp"), ts_lit(as_of))
-    edges = (grid.select("meter_id", "day", day_start.alias("ts"))
+    edges = (grid.select("meter_id", "day", midnight.alias("ts"))
              .unionByName(grid.select("meter_id", "day", day_end.alias("ts"))))
-    pts = (readings.where((F.col("meter_ts") >= ts_lit(dt.datetime.combine(first, dt.time())))
-                          & (F.col("meter_ts") < ts_lit(dt.datetime.combine(last + dt.timedelta(days=1), dt.time()))))
+    pts = (readings.where((F.col("meter_ts") >= ts_lit(day_start(first)))
+                          & (F.col("meter_ts") < ts_lit(day_start(last + dt.timedelta(days=1)))))
            .select("meter_id", F.to_date("meter_ts").alias("day"), F.col("meter_ts").alias("ts"))
            .join(reg.select("meter_id"), "meter_id", "left_semi"))
     points = edges.unionByName(pts)
@@ -246,7 +251,7 @@ def uptime_breakdown(registry: DataFrame, readings: DataFrame, day: dt.date,
                      cfg: Thresholds = DEFAULT) -> DataFrame:
     """Seconds in service, out of service, without supply and unaccounted per meter for
     one day, with the uncapped sample-based DAR (100 x samples x iv / 86400)."""
-    lo = dt.datetime.combine(day, dt.time())
+    lo = day_start(day)
     hi = lo + dt.timedelta(days=1)
     v, i = max_phase("voltage"), max_phase("current")
     vt, it = cfg.voltage_present_threshold, cfg.current_flow_threshold
@@ -328,7 +333,7 @@ def readings_page(readings: DataFrame, day: dt.date, page: int = 1, limit: int =
     """One page of each meter's readings of ``day`` in time order, with totals."""
     limit = max(1, min(1000, int(limit)))
     page = max(1, int(page))
-    lo = dt.datetime.combine(day, dt.time())
+    lo = day_start(day)
     hi = lo + dt.timedelta(days=1)
     ts_order = F.col("meter_ts").desc() if order == "desc" else F.col("meter_ts").asc()
     w = Window.partitionBy("meter_id").orderBy(ts_order)
@@ -364,7 +369,7 @@ def latency_quantiles_daily(readings: DataFrame, accuracy: int = 10000) -> DataF
 
 def chart_series(r15: DataFrame, day: dt.date) -> DataFrame:
     """A day of 15-minute means, rounded half-up for charting."""
-    lo = dt.datetime.combine(day, dt.time())
+    lo = day_start(day)
     hi = lo + dt.timedelta(days=1)
     r = r15.where((F.col("bucket") >= ts_lit(lo)) & (F.col("bucket") < ts_lit(hi)))
     spec = [("voltage_l1", 1), ("voltage_l2", 1), ("voltage_l3", 1), ("current_l1", 2), ("current_l2", 2),

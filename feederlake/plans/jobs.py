@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from ..config import DEFAULT, Thresholds
 from ..operators import ingest as I
@@ -35,7 +36,7 @@ class IngestJob:
         return cls(TableStore(spark, new_workspace(spark, "ingest")), **kw)
 
     def readings(self) -> DataFrame:
-        df = self.store.read("readings")
+        df = self.store.read("readings", StructType([*READINGS.fields, StructField("meter_date", DateType())]))
         return df if df is not None else self.store.spark.createDataFrame([], READINGS)
 
     def registry(self) -> DataFrame | None:
@@ -49,13 +50,12 @@ class IngestJob:
         # lineage once: readings, dead letters and registry updates all read this.
         n = n.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload"))).checkpoint(eager=True)
 
-        existing = self.store.read("readings")
-        new = I.unseen(I.with_event_date(I.first_arrivals(n)), existing)
-        new = new.checkpoint(eager=True)
+        arrivals = I.with_event_date(I.first_arrivals(n)).checkpoint(eager=True)
+        new = I.unseen(arrivals, self.store.read("readings", arrivals.schema)).checkpoint(eager=True)
         self.store.append(new, "readings", ["meter_date"])
 
         rejected = M.rejections(n)
-        old_dead = self.store.read("dead_letters")
+        old_dead = self.store.read("dead_letters", rejected.schema)
         if old_dead is not None:
             rejected = rejected.join(old_dead.select("seq", "entry"), ["seq", "entry"], "left_anti")
         rejected = rejected.checkpoint(eager=True)
@@ -67,7 +67,9 @@ class IngestJob:
         if current is not None:
             routed = n.where(F.col("meter_id").isNotNull() & (
                 F.col("reason").isNull() | F.col("reason").isin("unknown_shape", "bad_value")))
-            updated = REG.tag_controllers(REG.auto_register(current, new.select(*READING_COLUMNS)), routed)
+            # All accepted readings, not only new ones: a replay after a crash finds its readings stored
+            # but their meters perhaps not yet registered.
+            updated = REG.tag_controllers(REG.auto_register(current, arrivals.select(*READING_COLUMNS)), routed)
             self.store.write_snapshot(updated, "registry")
 
         stats = I.ingest_stats(messages, new, rejected, self.vendor_topic) \
@@ -98,7 +100,8 @@ def export_readings_csv(readings: DataFrame, start: dt.date, end: dt.date, folde
     out = r.select(*[F.date_format(c, iso).alias(c) if c in ("meter_ts", "received_ts") else F.col(c).cast("string")
                      for c in cols])
     (out.orderBy("meter_id", "meter_ts").write.mode("errorifexists").option("header", True)
-     .option("nullValue", "").option("emptyValue", "").csv(folder))
+     .option("nullValue", "").option("emptyValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(folder))
 
 
 def compact_readings(store: TableStore, as_of: dt.datetime, name: str = "readings",

@@ -636,10 +636,9 @@ def stream_rollups(spark: SparkSession, root: str) -> DataFrame:
     inp = _inputs(spark, root)
     readings = inp.readings
     store, chk, _ = _stream_paths(spark, "stream-rollups")
-    staged = store.write_snapshot(I.with_event_date(readings), "readings_feed")
-    src = staged.inputFiles()[0].rsplit("/", 1)[0] if staged.inputFiles() else store.path("readings_feed")
-    ST.rollup_stream(spark, src, store, chk)
-    return store.read("rollup_15min")
+    store.append(I.with_event_date(readings), "readings_feed", ["meter_date"])
+    ST.rollup_stream(spark, store.path("readings_feed"), store, chk)
+    return store.read("rollup_15min").drop("bucket_date")
 
 
 # --------------------------------------------------------------------------- table jobs

@@ -13,14 +13,6 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def checkpoint_root(spark: SparkSession) -> str | None:
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    return spark.conf.get("spark.checkpoint.dir", None)
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The checkpoint folder, registering the configured one (or, when none is
     configured, a fresh local temporary folder) with the context."""
@@ -29,6 +21,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return sc.getCheckpointDir()
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="feederlake-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()

@@ -45,6 +45,8 @@ PER_PHASE_MARKERS = ["Current1", "Active Power kW1", "Voltage V23", "True Power
 # Clock guard of format C: epochs below 1e12 are seconds; times before
 # 2020-01-01T00:00Z or more than one day after arrival are replaced by arrival.
 EPOCH_SECONDS_BELOW = 1e12
+# Spark also casts "2024" and "T10:00"; a device time needs a full date.
+FULL_TIME = r"^\d{4}-\d{1,2}-\d{1,2}([T ]|$)"
 EARLIEST_PLAUSIBLE_MS = 1577836800000
 MAX_CLOCK_LEAD_MS = 86400000
 
@@ -111,7 +113,7 @@ def parse(messages: DataFrame, vendor_topic: str = VENDOR_TOPIC) -> DataFrame:
              *[V.is_array(h).alias(f"arr{i}") for i, h in enumerate(holders)],
              *V.facets("mts", V.get(v, "ts")), *V.facets("mtime", V.get(v, "time")),
              *V.facets("mdev", V.get(v, "DevEUI")))
-    tail = F.rtrim(F.col("payload"))
+    tail = F.rtrim(F.col("payload"), F.lit(" \t\r\n"))
     # The JSON parser tolerates trailing text after a complete document; reject it.
     json_ok = v.isNotNull() & (
         F.when(F.col("body_o"), tail.endswith("}"))
@@ -330,9 +332,10 @@ def normalize(messages: DataFrame, vendor_topic: str = VENDOR_TOPIC) -> DataFram
                F.col("received_ts"))
         .otherwise(F.timestamp_millis(F.floor(t_ms).cast("long"))),
     )
+    time_text = F.trim(F.col("chosen_text"))
     meter_ts = F.coalesce(
         epoch_ts,
-        F.when(F.col("chosen_given"), F.trim(F.col("chosen_text")).try_cast("timestamp")),
+        F.when(F.col("chosen_given") & time_text.rlike(FULL_TIME), time_text.try_cast("timestamp")),
         F.when(~F.col("chosen_given"), F.col("received_ts")),
     )
     out = out.select(*keep, meter_ts.alias("meter_ts"), *MEASURES)
