@@ -23,15 +23,15 @@ class Thresholds:
 
     @classmethod
     def from_settings(cls, settings: DataFrame) -> "Thresholds":
-        """Overlay stored (key, value) rows on the defaults.  The table has five rows."""
+        """Overlay stored (key, value) rows on the defaults; other keys are not read."""
         base = cls()
         updates = {}
-        for row in settings.select("key", "value").collect():
-            if row["key"] in cls.__dataclass_fields__:
-                try:
-                    updates[row["key"]] = float(str(row["value"]).strip())
-                except ValueError:
-                    continue
+        known = settings.where(settings["key"].isin(*cls.__dataclass_fields__)).select("key", "value").distinct()
+        for row in known.collect():
+            try:
+                updates[row["key"]] = float(str(row["value"]).strip())
+            except ValueError:
+                continue
         return replace(base, **updates)
 
 

@@ -69,11 +69,6 @@ def is_array(v: Column) -> Column:
     return F.coalesce(as_array(v).isNotNull(), F.lit(False))
 
 
-def is_present(v: Column) -> Column:
-    """Key exists, even with a JSON null value."""
-    return v.isNotNull()
-
-
 def truthy(v: Column) -> Column:
     """JavaScript-style truthiness of a variant value."""
     k = kind(v)
@@ -89,14 +84,6 @@ def truthy(v: Column) -> Column:
     )
 
 
-def first_truthy(*vals: Column) -> Column:
-    """First value that is truthy, as a variant (JavaScript ``a || b || c``)."""
-    out = F.lit(None).cast("variant")
-    for val in reversed(vals):
-        out = F.when(truthy(val), val).otherwise(out)
-    return out
-
-
 def first_present(*vals: Column) -> Column:
     """First value that is neither absent nor JSON null (JavaScript ``a ?? b``)."""
     out = F.lit(None).cast("variant")
@@ -137,11 +124,6 @@ def id_text(v: Column) -> Column:
     return F.when(truthy(v), as_text(v))
 
 
-def first_id(*vals: Column) -> Column:
-    """First truthy identifier among the candidates, as text."""
-    return F.coalesce(*[id_text(x) for x in vals])
-
-
 # --------------------------------------------------------------------------- facets
 # Facets are three plain columns per value -- ``<name>_k`` (kind character),
 # ``<name>_t`` (text) and ``<name>_n`` (double) -- computed once in one projection.
@@ -162,12 +144,6 @@ def facets(name: str, v: Column, container: bool = False) -> list[Column]:
     return [k.alias(f"{name}_k"), t.alias(f"{name}_t"), n.alias(f"{name}_n")]
 
 
-def f_present(name: str) -> Column:
-    """The key exists and is not JSON null."""
-    k = F.col(f"{name}_k")
-    return k.isNotNull() & (k != "n")
-
-
 def f_truthy(name: str) -> Column:
     k, t, n = F.col(f"{name}_k"), F.col(f"{name}_t"), F.col(f"{name}_n")
     return (

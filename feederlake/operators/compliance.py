@@ -23,10 +23,6 @@ from .monitoring import _for_disco, current_uptime_hours, date_lit, day_start, m
 from .rollups import max_phase
 
 
-def _dec(x: float) -> Column:
-    return F.lit(Decimal(str(x)))
-
-
 def _on_day(df: DataFrame, col: str, day: dt.date) -> DataFrame:
     lo = day_start(day)
     return df.where((F.col(col) >= ts_lit(lo)) & (F.col(col) < ts_lit(lo + dt.timedelta(days=1))))
@@ -46,10 +42,9 @@ def _kwh(unit: Column) -> Column:
 
 
 # --------------------------------------------------------------------------- tiles
-def live_tiles(status: DataFrame, cfg: Thresholds = DEFAULT, disco: str | None = None) -> DataFrame:
+def _tile_aggs(cfg: Thresholds) -> list[Column]:
     """Total feeders and, among online ones, with current, with voltage, with voltage
     inside nominal +/- tolerance (exact decimals, ends included), and total kW."""
-    s = _for_disco(status, disco)
     online = F.col("connectivity") == "online"
     v, i = max_phase("voltage"), max_phase("current")
     has_v = v > cfg.voltage_present_threshold
@@ -59,12 +54,17 @@ def live_tiles(status: DataFrame, cfg: Thresholds = DEFAULT, disco: str | None =
     in_band = nominal.isNull() | ((v_dec >= nominal * F.lit(Decimal(1) - tol))
                                   & (v_dec <= nominal * F.lit(Decimal(1) + tol)))
     kw = F.when(F.col("power_unit") == "W", F.col("active_power") / 1000).otherwise(F.col("active_power"))
-    return s.agg(
+    return [
         F.count(F.lit(1)).cast("long").alias("total"),
         F.count_if(online & (i > cfg.current_flow_threshold)).cast("long").alias("current_online"),
         F.count_if(online & has_v).cast("long").alias("voltage_online"),
         F.count_if(online & has_v & in_band).cast("long").alias("voltage_compliant"),
-        F.coalesce(F.sum(F.when(online, kw)), F.lit(0.0)).alias("total_kw"))
+        F.coalesce(F.sum(F.when(online, kw)), F.lit(0.0)).alias("total_kw")]
+
+
+def live_tiles(status: DataFrame, cfg: Thresholds = DEFAULT, disco: str | None = None) -> DataFrame:
+    """One row with the live tiles of the fleet, or of one company."""
+    return _for_disco(status, disco).agg(*_tile_aggs(cfg))
 
 
 def _dar_on(dar: DataFrame, day: dt.date, name: str) -> DataFrame:
@@ -111,25 +111,32 @@ def seven_day_compliance(status: DataFrame, dar: DataFrame, day: dt.date, cfg: T
     return s.agg(F.count_if(F.col("m") >= cfg.dar_compliance_pct).cast("long").alias("n"))
 
 
+def _dar_history(dar: DataFrame, days: dict[str, dt.date], mean_first: dt.date, mean_last: dt.date) -> DataFrame:
+    """Per meter, from one pass over the daily rows: the DAR of each named day and the
+    mean over [mean_first, mean_last] as ``mean_dar``."""
+    first, last = min(mean_first, *days.values()), max(mean_last, *days.values())
+    day, value = F.col("day"), F.col("dar_pct")
+    in_mean = (day >= date_lit(mean_first)) & (day <= date_lit(mean_last))
+    return (dar.where((day >= date_lit(first)) & (day <= date_lit(last))).groupBy("meter_id")
+            .agg(*[F.max(F.when(day == date_lit(d), value)).alias(name) for name, d in days.items()],
+                 F.avg(F.when(in_mean, value)).alias("mean_dar")))
+
+
 def regulator_summary(status: DataFrame, dar: DataFrame, uptime15: DataFrame, day: dt.date,
                       cfg: Thresholds = DEFAULT, disco: str | None = None) -> DataFrame:
     """All dashboard tiles in one row: per-meter facts are joined onto the status rows
     and aggregated once, so every tile sees the same snapshot."""
     t = cfg.dar_compliance_pct
-    s = _for_disco(status, disco)
-    facts = (s.join(_dar_on(dar, day, "d0"), "meter_id", "left")
-             .join(_dar_on(dar, day - dt.timedelta(days=1), "d1"), "meter_id", "left")
-             .join(_dar_on(dar, day - dt.timedelta(days=2), "d2"), "meter_id", "left")
-             .join(_mean_dar(dar, day - dt.timedelta(days=7), day - dt.timedelta(days=1), "m7"), "meter_id", "left")
+    before = [day - dt.timedelta(days=n) for n in range(8)]
+    history = _dar_history(dar, {"d0": day, "d1": before[1], "d2": before[2]}, before[7], before[1])
+    facts = (_for_disco(status, disco).join(history, "meter_id", "left")
              .join(daily_uptime(uptime15, day).select("meter_id", "mx", "mn"), "meter_id", "left"))
-    tiles = live_tiles(facts, cfg)
-    extra = facts.agg(
+    both = facts.agg(
+        *_tile_aggs(cfg),
         F.count_if(F.col("d0") >= t).cast("long").alias("compliant"),
         F.coalesce(F.sum(F.when(F.col("mx").isNotNull(), _kwh(F.col("energy_unit")))), F.lit(0.0)).alias("kwh"),
         F.count_if((F.col("d1") < t) & (F.col("d2") < t)).cast("long").alias("two_day"),
-        F.count_if(F.col("m7") >= t).cast("long").alias("seven_day"))
-    both = tiles.unionByName(extra, allowMissingColumns=True).agg(
-        *[F.max(c).alias(c) for c in tiles.columns + extra.columns])
+        F.count_if(F.col("mean_dar") >= t).cast("long").alias("seven_day"))
     return both.select(
         F.col("total").alias("total_feeders"), "compliant",
         (F.col("total") - F.col("compliant")).alias("non_compliant"),
@@ -147,16 +154,14 @@ def disco_summary(status: DataFrame, dar: DataFrame, day: dt.date, cfg: Threshol
     feeders below threshold on both, and the mean of each meter's mean DAR over the
     seven days ending on ``day``."""
     t = cfg.dar_compliance_pct
-    d0 = day - dt.timedelta(days=1)
+    history = _dar_history(dar, {"x1": day, "x0": day - dt.timedelta(days=1)}, day - dt.timedelta(days=6), day)
     s = (status.where(F.col("disco").isNotNull()).select("meter_id", "disco")
-         .join(_dar_on(dar, day, "x1"), "meter_id", "left")
-         .join(_dar_on(dar, d0, "x0"), "meter_id", "left")
-         .join(_mean_dar(dar, day - dt.timedelta(days=6), day, "m"), "meter_id", "left"))
+         .join(history, "meter_id", "left"))
     agg = s.groupBy("disco").agg(
         F.count(F.lit(1)).alias("feeders"),
         F.count_if(F.col("x1") >= t).alias("c1"), F.count_if(F.col("x0") >= t).alias("c0"),
         F.count_if((F.col("x1") < t) & (F.col("x0") < t)).cast("long").alias("two_day_nc"),
-        F.avg("m").alias("ma"))
+        F.avg("mean_dar").alias("ma"))
     return agg.select(
         "disco", F.col("feeders").cast("long").alias("feeders"),
         ratio_half_up(F.col("c1"), F.col("feeders"), 1, 4, factor=100).alias("compliant_pct_d1"),

@@ -32,14 +32,14 @@ def with_event_date(readings: DataFrame) -> DataFrame:
     return readings.withColumn("meter_date", F.to_date(F.col("meter_ts")))
 
 
-def unseen(new: DataFrame, existing: DataFrame | None) -> DataFrame:
+def unseen(new: DataFrame, existing: DataFrame | None, key: list[str] = KEY, date: str = "meter_date") -> DataFrame:
     """Rows of ``new`` whose key is not stored yet.  Only the stored dates that ``new``
     touches are read; a batch touches few, one value per day."""
     if existing is None:
         return new
-    dates = [row.meter_date for row in new.select("meter_date").distinct().collect()]
-    keys = existing.where(F.col("meter_date").isin(dates)).select(*KEY, "meter_date")
-    return new.join(keys, on=[*KEY, "meter_date"], how="left_anti")
+    dates = [row[date] for row in new.select(date).distinct().collect()]
+    keys = existing.where(F.col(date).isin(dates)).select(*key, date)
+    return new.join(keys, on=[*key, date], how="left_anti")
 
 
 def ingest_stats(messages: DataFrame, stored: DataFrame, rejected: DataFrame,

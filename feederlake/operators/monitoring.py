@@ -198,10 +198,6 @@ def missing_buckets(registry: DataFrame, readings: DataFrame, start: dt.datetime
             .withColumn("missing_count", (F.col("expected_count") - F.col("received_count")).cast("long")))
 
 
-def _days(first: dt.date, last: dt.date) -> list[dt.date]:
-    return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
-
-
 def meter_days(meters: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """Every meter x every day of [first, last] (an explode of a literal day list)."""
     days = F.sequence(date_lit(first), date_lit(last)) if last >= first else F.array().cast("array<date>")

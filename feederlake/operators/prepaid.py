@@ -211,20 +211,41 @@ def applied_credits(decisions: DataFrame) -> DataFrame:
             .select("txn_id", "meter_serial", F.col("attempted_at").alias("applied_at"), "kwh_added"))
 
 
-def settle_ledger(ledger: DataFrame, priced: DataFrame, decisions: DataFrame) -> DataFrame:
-    """New ledger: stored rows (applied ones updated) plus newly paid purchases.
+def apply_credits(ledger: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The ledger with every transaction that an attempt applied marked as applied."""
+    applied = applied_credits(decisions).select("txn_id", F.col("applied_at").alias("_applied_at"))
+    return (ledger.join(applied, "txn_id", "left")
+            .withColumn("status", F.when(F.col("_applied_at").isNotNull(), "applied").otherwise(F.col("status")))
+            .withColumn("applied_at", F.coalesce("_applied_at", "applied_at")).select(*ledger.columns))
+
+
+def add_purchases(ledger: DataFrame, priced: DataFrame) -> DataFrame:
+    """The ledger plus the paid purchases that it doesn't hold yet (by meter and token).
     New transaction ids continue after the stored maximum, in request order."""
-    applied = applied_credits(decisions).select(F.col("txn_id"), F.col("applied_at").alias("_applied_at"))
-    base = ledger.join(applied, "txn_id", "left").select(
-        "txn_id", "meter_serial", "customer_id", "amount_naira", "kwh", "token",
-        F.when(F.col("_applied_at").isNotNull(), F.lit("applied")).otherwise(F.col("status")).alias("status"),
-        "created_at", F.coalesce("_applied_at", "applied_at").alias("applied_at"))
     top = ledger.select(F.coalesce(F.max("txn_id"), F.lit(0))).scalar()
-    new = priced.where(F.col("outcome") == "paid").select(
+    new = priced.where(F.col("outcome") == "paid").join(
+        ledger.select("meter_serial", "token"), ["meter_serial", "token"], "left_anti")
+    return ledger.unionByName(new.select(
         (top + F.col("request_id")).cast("long").alias("txn_id"), "meter_serial", "customer_id", "amount_naira",
         F.col("kwh").cast(DecimalType(12, 3)).alias("kwh"), "token", F.lit("paid").alias("status"),
-        F.col("requested_at").alias("created_at"), F.lit(None).cast("timestamp").alias("applied_at"))
-    return base.unionByName(new)
+        F.col("requested_at").alias("created_at")), allowMissingColumns=True)
+
+
+def with_balances(meters: DataFrame, balances: DataFrame) -> DataFrame:
+    """The prepaid registry with replayed balances and last-seen times."""
+    return (meters.drop("balance_kwh", "last_seen_at").join(balances, "meter_serial")
+            .select(*meters.columns))
+
+
+def deciding_reports(accepted: DataFrame) -> DataFrame:
+    """The reports that decide a meter's state: its last one with a balance and its last
+    one of all.  ``prepaid_balances`` gives the same for them as for all reports, so
+    they are all that a job needs to keep between batches."""
+    balance = F.when(F.col("balance_kwh").isNotNull(), F.struct(F.col("received_ts"), -F.col("balance_kwh")))
+    last = F.max_by(F.struct("received_ts", "balance_kwh"), balance)
+    seen = F.struct(F.max("received_ts").alias("received_ts"), F.lit(None).cast("decimal(12,3)").alias("balance_kwh"))
+    return (accepted.groupBy("meter_serial").agg(F.array_compact(F.array(last, seen)).alias("reports"))
+            .select("meter_serial", F.inline("reports")))
 
 
 def prepaid_balances(meters: DataFrame, accepted_raw: DataFrame, credits: DataFrame) -> DataFrame:

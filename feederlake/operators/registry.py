@@ -7,7 +7,7 @@ case-sensitive text).  Operators return a new snapshot; writing it is left to
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.ordering import number_rows
@@ -79,19 +79,19 @@ def disco_counts(registry: DataFrame) -> DataFrame:
 
 
 # --------------------------------------------------------------------------- constraints
-def _violations(df: DataFrame, table: str, key: str, rule: str, bad) -> DataFrame:
-    return df.where(bad).select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                                F.col(key).cast("string").alias("row_key"))
+def _broken_rows(df: DataFrame, table: str, key: str, rules: dict[str, Column]) -> DataFrame:
+    """One row per row and rule that it breaks, from one pass over the table."""
+    broken = F.array_compact(F.array(*[F.when(bad, F.lit(rule)) for rule, bad in rules.items()]))
+    return df.select(F.lit(table).alias("table_name"), F.explode(broken).alias("rule"),
+                     F.col(key).cast("string").alias("row_key"))
 
 
 def _duplicates(df: DataFrame, table: str, key: str, column: str) -> DataFrame:
     """Every row whose ``column`` value repeats (rule ``unique:<column>``)."""
-    w = Window.partitionBy(column)
-    return (df.where(F.col(column).isNotNull())
-            .withColumn("_n", F.count(F.lit(1)).over(w))
-            .where(F.col("_n") > 1)
-            .select(F.lit(table).alias("table_name"), F.lit(f"unique:{column}").alias("rule"),
-                    F.col(key).cast("string").alias("row_key")))
+    repeated = df.where(F.col(column).isNotNull()).groupBy(column).count().where("count > 1").select(column)
+    return df.join(repeated, column, "left_semi").select(
+        F.lit(table).alias("table_name"), F.lit(f"unique:{column}").alias("rule"),
+        F.col(key).cast("string").alias("row_key"))
 
 
 def _orphans(child: DataFrame, parent: DataFrame, table: str, key: str, column: str,
@@ -125,14 +125,13 @@ UNIQUE = {
 def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per (table, rule, row key) that breaks a NOT NULL, value list, unique
     or foreign key rule; identical repeats collapse to one row."""
-    parts = []
+    rules: dict[tuple[str, str], dict[str, Column]] = {}
     for table, (key, cols) in NOT_NULL.items():
-        for c in cols:
-            parts.append(_violations(tables[table], table, key, f"not_null:{c}", F.col(c).isNull()))
+        rules.setdefault((table, key), {}).update({f"not_null:{c}": F.col(c).isNull() for c in cols})
     for table, (key, lists) in VALUE_LISTS.items():
-        for c, allowed in lists.items():
-            parts.append(_violations(tables[table], table, key, f"value_list:{c}",
-                                     F.col(c).isNotNull() & ~F.col(c).isin(*allowed)))
+        rules.setdefault((table, key), {}).update({
+            f"value_list:{c}": F.col(c).isNotNull() & ~F.col(c).isin(*allowed) for c, allowed in lists.items()})
+    parts = [_broken_rows(tables[table], table, key, checks) for (table, key), checks in rules.items()]
     for table, (key, cols) in UNIQUE.items():
         for c in cols:
             parts.append(_duplicates(tables[table], table, key, c))

@@ -1,10 +1,10 @@
-"""Derived tables shared by the reports, written once per input.
+"""Derived tables shared by the reports and by all sessions, written once per input.
 
-Reports never re-parse the message log: the canonical readings (and the other
-tables derived from raw inputs) are written once as committed snapshots under
-the checkpoint folder, keyed by a fingerprint of the raw files they come from
-(path, length and modification time, read through the Hadoop FileSystem API).
-A changed input gets a new key, so a stale table is never read.
+Reports never re-parse the message log: the canonical readings, the rollups, daily
+DAR and the latest readings are written once as committed snapshots under the
+shared folder.  Their key is a fingerprint of the raw files they come from (path,
+length and modification time, read through the Hadoop FileSystem API) and of the
+parameters they were computed with, so a stale table is never read.
 """
 
 from __future__ import annotations
@@ -13,16 +13,20 @@ import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ..sources.tables import table_path
 from .store import TableStore
-from .workspace import ensure_checkpoint_dir
+from .workspace import shared_folder
 
+# Part of every key: raise it when a rule that shapes the stored tables changes.
+RULES_VERSION = 2
 
-def fingerprint(spark: SparkSession, root: str, tables: list[str]) -> str:
+
+def fingerprint(spark: SparkSession, root: str, tables: list[str], **params) -> str:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
+    parts = [str(RULES_VERSION), repr(sorted(params.items()))]
     for name in sorted(tables):
         p = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
         fs = p.getFileSystem(conf)
@@ -31,13 +35,15 @@ def fingerprint(spark: SparkSession, root: str, tables: list[str]) -> str:
     return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:20]
 
 
-def derived(spark: SparkSession, root: str, sources: list[str], name: str,
-            build: Callable[[], DataFrame]) -> DataFrame:
+def derived(spark: SparkSession, root: str, sources: list[str], name: str, build: Callable[[], DataFrame],
+            partition_by: list[str] | None = None, schema: StructType | None = None, **params) -> DataFrame:
     """The table ``name`` derived from ``sources`` under ``root``: read when a committed
-    version exists for the current input, else built, written and read back."""
-    key = fingerprint(spark, root, sources)
-    store = TableStore(spark, f"{ensure_checkpoint_dir(spark).rstrip('/')}/derived/{key}")
-    df = store.read(name)
-    if df is None:
-        df = store.write_snapshot(build(), name)
-    return df
+    version exists for the current input and ``params``, else built, written and read
+    back.  Give ``schema`` where planning ``build`` is slow."""
+    key = fingerprint(spark, root, sources, **params)
+    store = TableStore(spark, f"{shared_folder(spark)}/derived/{key}")
+    table = None if schema else build()
+    stored = store.read(name, schema or table.schema)
+    if stored is not None:
+        return stored
+    return store.write_snapshot(table if table is not None else build(), name, partition_by)

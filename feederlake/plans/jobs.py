@@ -1,5 +1,5 @@
-"""Batch jobs that write tables: ingest, regulator report publication, compaction,
-CSV export, and the prepaid ledger settlement.
+"""Batch jobs that write tables: ingest of messages and prepaid reports, registry
+changes and purges, rollup refresh, compaction and CSV export.
 
 Each job works against a ``TableStore``; ``in_new_workspace`` gives it a fresh
 folder under the session's checkpoint folder.  Reruns on the same input change
@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from ..config import DEFAULT, Thresholds
 from ..operators import ingest as I
+from ..operators import prepaid as P
 from ..operators import registry as REG
+from ..operators import rollups as RU
 from ..sources import messages as M
-from ..sources.tables import READING_COLUMNS, READINGS
+from ..sources.tables import READING_COLUMNS, READINGS, SCHEMAS
 from .store import TableStore
 from .workspace import new_workspace
 
@@ -79,11 +80,110 @@ class IngestJob:
             .drop("run_at")
 
 
-def publish_table(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None,
-                  store: TableStore | None = None) -> DataFrame:
-    """Write ``df`` as a new committed version of table ``name`` and return it read back."""
-    store = store or TableStore(spark, new_workspace(spark, name))
-    return store.write_snapshot(df, name, partition_by)
+class PrepaidReportJob:
+    """Prepaid reports -> readings by day, refused reports, meter balances."""
+
+    def __init__(self, store: TableStore, meters: DataFrame, credits: DataFrame):
+        """``meters`` is the registry that balances start from, ``credits`` the applied ones."""
+        self.store, self.meters, self.credits = store, meters, credits
+
+    def run(self, reports: DataFrame, batch_id: int = 0) -> None:
+        """Ingest one batch.  A batch that runs again, under the same id, changes nothing."""
+        store = self.store
+        accepted = P.accepted_reports(reports, self.meters).checkpoint(eager=True)
+        new = P.first_reports(accepted).withColumn("day", F.to_date("ts")).checkpoint(eager=True)
+        stored = store.read("prepaid_readings", new.schema)
+        store.append(I.unseen(new, stored, ["meter_serial", "ts"], "day"), "prepaid_readings", ["day"])
+        refused = P.refused_reports(reports, self.meters).withColumn("batch", F.lit(batch_id))
+        store.swap_partitions(refused, "refused_reports", "batch")
+
+        deciding = P.deciding_reports(accepted)
+        known = store.read("deciding_reports", deciding.schema)
+        if known is not None:
+            deciding = P.deciding_reports(known.unionByName(deciding))
+        deciding = store.write_snapshot(deciding, "deciding_reports")
+        balances = P.prepaid_balances(self.meters, deciding, self.credits)
+        store.write_snapshot(P.with_balances(self.meters, balances), "prepaid_meters")
+
+    def readings(self) -> DataFrame:
+        schema = SCHEMAS["device_reports"]
+        return self.store.read("prepaid_readings", StructType([*schema.fields, StructField("day", DateType())])) \
+            .select(*P.REPORT_COLUMNS)
+
+
+def change_registry(store: TableStore, registry: DataFrame, changes: DataFrame) -> DataFrame:
+    """Replay changes in change_id order; write the new registry and the refused changes,
+    and return the outcome of every change."""
+    final, outcomes = REG.replay_changes(registry, changes)
+    refused = outcomes.where(F.col("outcome").isin("missing_field", "invalid_status", "not_found", "unknown_action"))
+    store.write_snapshot(refused.select("change_id", "meter_id", "action", F.col("outcome").alias("reason")),
+                         "refused_changes")
+    store.write_snapshot(final, "registry")
+    return outcomes
+
+
+# Tables that hold rows of meters, with the date column that partitions them.
+METER_TABLES = {"readings": "meter_date", "meter_events": "event_date", "rollup_15min": "bucket_date",
+                "rollup_daily": "day"}
+
+
+def purge_meters(store: TableStore, registry: DataFrame, changes: DataFrame) -> DataFrame:
+    """Remove purged meters from the registry and from every table of ``store`` that holds
+    rows of them; returns the rows removed per change.  Only dates on which a purged
+    meter has rows are rewritten.  What they replace stays in ``_replaced-`` folders,
+    unseen by readers, for the storage's own clean-up."""
+    outcomes = change_registry(store, registry, changes.where(F.col("action") == "purge"))
+    counts = store.write_snapshot(
+        REG.purge_counts(outcomes, store.read("readings"), store.read("meter_events")), "purges")
+    purged = counts.where(F.col("outcome") == "purged").select("meter_id").distinct()
+    for name, date in METER_TABLES.items():
+        table = store.read(name)
+        if table is None:
+            continue
+        dates = [row[date] for row in table.join(purged, "meter_id", "left_semi").select(date).distinct().collect()]
+        if dates:
+            kept = table.where(F.col(date).isin(dates)).join(purged, "meter_id", "left_anti")
+            store.swap_partitions(kept, name, date, values=dates)
+    return counts
+
+
+class RollupTables:
+    """The stored rollups: built in full once, then refreshed over trailing windows."""
+
+    # Table: time column, partition column, and how far back a refresh starts and ends.
+    WINDOWS = {
+        "rollup_15min": ("bucket", "bucket_date", dt.timedelta(days=3), dt.timedelta(minutes=15)),
+        "rollup_daily": ("day", "day", dt.timedelta(days=7), dt.timedelta(days=1)),
+        "prepaid_daily_usage": ("day", "day", dt.timedelta(days=3), dt.timedelta(hours=1)),
+    }
+
+    def __init__(self, store: TableStore):
+        self.store = store
+
+    def build(self, readings: DataFrame, reports: DataFrame) -> None:
+        r15 = RU.rollup_15min(readings).withColumn("bucket_date", F.to_date("bucket"))
+        self.store.append(r15, "rollup_15min", ["bucket_date"])
+        self.store.append(RU.rollup_daily(self.store.read("rollup_15min", r15.schema)), "rollup_daily", ["day"])
+        self.store.append(P.daily_usage(reports), "prepaid_daily_usage", ["day"])
+
+    def refresh(self, readings: DataFrame, reports: DataFrame, as_of: dt.datetime) -> None:
+        """Recompute each table's window before ``as_of`` from what is known now; the
+        readings carry their partition column ``meter_date``.  Rows
+        outside it stay as they are, and so do the files of other dates."""
+        self._replace("rollup_15min", as_of, lambda dates: RU.rollup_15min(
+            readings.where(F.col("meter_date").isin(dates))))
+        self._replace("rollup_daily", as_of, lambda dates: RU.rollup_daily(
+            self.store.read("rollup_15min").where(F.col("bucket_date").isin(dates))))
+        self._replace("prepaid_daily_usage", as_of, lambda dates: P.daily_usage(
+            reports.where(F.to_date("ts").isin(dates))))
+
+    def _replace(self, name: str, as_of: dt.datetime, compute) -> None:
+        column, partition, start, end = self.WINDOWS[name]
+        lo, hi = RU.refresh_window(as_of, start, end)
+        dates = [lo.date() + dt.timedelta(days=n) for n in range((hi.date() - lo.date()).days + 1)]
+        fresh = compute(dates).withColumn(partition, F.to_date(column))
+        stored = self.store.read(name, fresh.schema).where(F.col(partition).isin(dates))
+        self.store.swap_partitions(RU.refresh_rollup(stored, fresh, column, lo, hi), name, partition, dates)
 
 
 def export_readings_csv(readings: DataFrame, start: dt.date, end: dt.date, folder: str,
@@ -92,7 +192,8 @@ def export_readings_csv(readings: DataFrame, start: dt.date, end: dt.date, folde
     [start, end], ordered by meter then time; NULLs are empty fields and times are
     ISO-8601 UTC with milliseconds.  A global sort range-partitions the rows, so
     file order follows (meter_id, meter_ts) without a single task."""
-    r = readings.where((F.to_date("meter_ts") >= F.lit(start)) & (F.to_date("meter_ts") <= F.lit(end)))
+    date = F.col("meter_date") if "meter_date" in readings.columns else F.to_date("meter_ts")
+    r = readings.where((date >= F.lit(start)) & (date <= F.lit(end)))
     if meter_id is not None:
         r = r.where(F.col("meter_id") == meter_id)
     iso = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
@@ -106,14 +207,23 @@ def export_readings_csv(readings: DataFrame, start: dt.date, end: dt.date, folde
 
 def compact_readings(store: TableStore, as_of: dt.datetime, name: str = "readings",
                      keep_days: int = 7) -> list[str]:
-    """Rewrite event-date partitions older than ``as_of - keep_days`` into large files
-    clustered by meter, newest first; newer partitions are not touched.  Rows do not
-    change.  The rewrite is staged and swapped in per partition."""
-    spark = store.spark
-    table = store.read(name)
-    cutoff = (as_of - dt.timedelta(days=keep_days)).date()
-    old = table.where(F.col("meter_date") < F.lit(cutoff))
-    clustered = (old.repartitionByRange("meter_date", "meter_id")
+    """Rewrite event dates that began more than ``keep_days`` before ``as_of`` into large
+    files clustered by meter, newest first.  Rows do not change and newer dates are not
+    touched.  A date is rewritten again only once it holds files that compaction did not
+    write.  Returns the partition folders rewritten."""
+    cutoff = as_of - dt.timedelta(days=keep_days)
+    old = store.read(name).where(F.col("meter_date") < F.lit(cutoff))
+
+    def files(table: DataFrame) -> DataFrame:
+        return table.select("meter_date", F.col("_metadata.file_name").alias("file_name")).distinct()
+
+    done = store.read("compacted_files")
+    loose = files(old) if done is None else files(old).join(done, ["meter_date", "file_name"], "left_anti")
+    dates = [row.meter_date for row in loose.select("meter_date").distinct().collect()]
+    if not dates:
+        return []
+    clustered = (old.where(F.col("meter_date").isin(dates)).repartitionByRange("meter_date", "meter_id", "meter_ts")
                  .sortWithinPartitions("meter_date", "meter_id", F.col("meter_ts").desc()))
-    clustered = clustered.checkpoint(eager=True)
-    return store.swap_partitions(clustered, name, "meter_date")
+    swapped = store.swap_partitions(clustered, name, "meter_date", clustered=True)
+    store.append(files(store.read(name).where(F.col("meter_date").isin(dates))), "compacted_files")
+    return swapped

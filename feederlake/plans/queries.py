@@ -1,20 +1,24 @@
 """Ready-to-run queries over a folder of raw tables: ``fn(spark, root) -> DataFrame``.
 
 Each function loads the raw tables it needs from ``root`` (``<root>/<table>.parquet``)
-with explicit schemas, derives the canonical readings with the ingest operators,
-and runs one operator with the parameters of the reporting snapshot below.
-Every parameter can be overridden by keyword.  Jobs that write tables do so in
-a fresh folder under the session's checkpoint folder and return what they wrote,
-read back.
+with explicit schemas and runs one operator with the parameters of the reporting
+snapshot below; days, companies and meters can be given by keyword.
+
+Reports read stored tables: the readings, the rollups, daily DAR and the latest
+readings, each partitioned by date where it has one, are written once per input
+and shared by all sessions.  Jobs that change tables work in a fresh folder under
+the session's checkpoint folder and return what they wrote, read back.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from ..config import DEFAULT, Thresholds, configure
 from ..operators import compliance as R
@@ -25,8 +29,12 @@ from ..operators import registry as REG
 from ..operators import rollups as RU
 from ..sources import hooks as H
 from ..sources import messages as M
-from ..sources.tables import READING_COLUMNS, load, table_path
+from ..sources.tables import READING_COLUMNS, READINGS, load, table_path
 from .derived import derived
+from .jobs import IngestJob, PrepaidReportJob, RollupTables, change_registry
+from .jobs import compact_readings as compact
+from .jobs import export_readings_csv as export
+from .jobs import purge_meters as purge
 from .store import TableStore
 from .workspace import new_workspace
 
@@ -59,6 +67,10 @@ class Snapshot:
 SNAP = Snapshot()
 
 
+# Raw tables behind everything that joins readings with the registry.
+REGISTRY_SOURCES = ("meter_messages", "feeder_meters")
+
+
 # --------------------------------------------------------------------------- shared inputs
 class Inputs:
     """Lazily built DataFrames of one query over one data folder."""
@@ -88,44 +100,83 @@ class Inputs:
     def normalized(self) -> DataFrame:
         return self._memo("normalized", lambda: M.normalize(self.messages))
 
+    def stored(self, name: str, build, sources: tuple[str, ...] = ("meter_messages",),
+               partition_by: list[str] | None = None, schema=None, **params) -> DataFrame:
+        """A derived table, written once for this input and these parameters."""
+        return self._memo((name, tuple(sorted(params.items()))), lambda: derived(
+            self.spark, self.root, list(sources), name, build, partition_by, schema, **params))
+
+    @property
+    def readings_by_date(self) -> DataFrame:
+        """All readings (first arrival per meter and device time), partitioned by ``meter_date``."""
+        schema = StructType([*READINGS.fields, StructField("meter_date", DateType())])
+        return self.stored("readings", lambda: I.with_event_date(I.first_arrivals(self.normalized)),
+                           partition_by=["meter_date"], schema=schema)
+
     @property
     def readings(self) -> DataFrame:
-        """All stored readings (first arrival per meter and device time), written once
-        per input and shared by the reports."""
-        return self._memo("readings", lambda: derived(
-            self.spark, self.root, ["meter_messages"], "readings",
-            lambda: I.with_event_date(I.first_arrivals(self.normalized))).select(*READING_COLUMNS))
+        return self.readings_by_date.select(*READING_COLUMNS)
+
+    def readings_on(self, first: dt.date, last: dt.date | None = None) -> DataFrame:
+        """Readings of the days [first, last]; only their partitions are read."""
+        day = F.col("meter_date")
+        return self.readings_by_date.where((day >= F.lit(first)) & (day <= F.lit(last or first)))
 
     @property
     def visible(self) -> DataFrame:
-        return MON.visible(self.readings, self.snap.as_of)
+        return MON.visible(self.readings_by_date, self.snap.as_of)
+
+    def visible_on(self, first: dt.date, last: dt.date | None = None) -> DataFrame:
+        return MON.visible(self.readings_on(first, last), self.snap.as_of)
 
     @property
     def registry(self) -> DataFrame:
         """feeder_meters plus auto-registered meters."""
-        return self._memo("registry", lambda: REG.auto_register(self.table("feeder_meters"), self.readings))
+        return self.stored("registry", lambda: REG.auto_register(self.table("feeder_meters"), self.readings),
+                           REGISTRY_SOURCES)
 
     @property
-    def status(self) -> DataFrame:
-        return self._memo("status", lambda: MON.meter_status(
-            self.registry, MON.latest_readings(self.visible), self.snap.as_of))
+    def latest(self) -> DataFrame:
+        """The latest reading of every meter."""
+        return self.stored("latest_readings", lambda: MON.latest_readings(self.visible), as_of=self.snap.as_of)
 
     @property
-    def rollups(self) -> DataFrame:
-        """Both 15-minute rollups of the visible readings, from one aggregation."""
-        return self._memo("rollups", lambda: RU.rollups_15min(self.visible, self.cfg))
+    def status(self) -> DataFrame:
+        return self._memo("status", lambda: MON.meter_status(self.registry, self.latest, self.snap.as_of))
+
+    def rollups(self, as_of: dt.datetime | None = None) -> DataFrame:
+        """Both 15-minute rollups side by side, partitioned by ``bucket_date``: of all
+        readings, or of those that had arrived by ``as_of``."""
+        def build():
+            readings = self.readings if as_of is None else MON.visible(self.readings, as_of)
+            return RU.rollups_15min(readings, self.cfg).withColumn("bucket_date", F.to_date("bucket"))
+        return self.stored("rollups_15min", build, partition_by=["bucket_date"], as_of=as_of, cfg=self.cfg)
 
     @property
     def r15(self) -> DataFrame:
-        return self.rollups.select(*RU.ROLLUP_15_COLUMNS)
+        return self.rollups(self.snap.as_of).select(*RU.ROLLUP_15_COLUMNS)
 
-    @property
-    def uptime15(self) -> DataFrame:
-        return self.rollups.select(*RU.UPTIME_COLUMNS)
+    def uptime_on(self, first: dt.date, last: dt.date | None = None) -> DataFrame:
+        """Uptime buckets of the days [first, last]."""
+        day = F.col("bucket_date")
+        return (self.rollups(self.snap.as_of).where((day >= F.lit(first)) & (day <= F.lit(last or first)))
+                .select(*RU.UPTIME_COLUMNS))
 
     @property
     def dar(self) -> DataFrame:
-        return self._memo("dar", lambda: MON.dar_daily(self.r15, self.registry))
+        """Daily DAR, partitioned by ``day``."""
+        return self.stored("dar_daily", lambda: MON.dar_daily(self.r15, self.registry), REGISTRY_SOURCES, ["day"],
+                           as_of=self.snap.as_of)
+
+    def report(self, name: str, build, **params) -> DataFrame:
+        """A report table, written for its parameters at this snapshot and read back."""
+        return self.stored(name, build, REGISTRY_SOURCES, as_of=self.snap.as_of, cfg=self.cfg, **params)
+
+    @property
+    def events(self) -> DataFrame:
+        """Connection events, partitioned by ``event_date``."""
+        return self.stored("meter_events", lambda: H.connection_events(self.table("broker_hooks"))
+                           .withColumn("event_date", F.to_date("event_ts")), ("broker_hooks",), ["event_date"])
 
     # prepaid
     @property
@@ -155,6 +206,14 @@ def _inputs(spark, root, **kw) -> Inputs:
     return Inputs(spark, root, **kw)
 
 
+def _new_store(spark: SparkSession, label: str) -> TableStore:
+    return TableStore(spark, new_workspace(spark, label))
+
+
+def _of_meter(df: DataFrame, meter_id: str | None) -> DataFrame:
+    return df if meter_id is None else df.where(F.col("meter_id") == meter_id)
+
+
 # --------------------------------------------------------------------------- ingest
 def route_messages(spark: SparkSession, root: str) -> DataFrame:
     """Reading entries of every message with their meter and gateway."""
@@ -202,7 +261,6 @@ def tag_controllers(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_meter_messages(spark: SparkSession, root: str) -> DataFrame:
     """Run the batch ingest into a fresh store and return the stored readings."""
-    from .jobs import IngestJob
     job = IngestJob.in_new_workspace(spark)
     inp = _inputs(spark, root)
     job.run(inp.messages, inp.table("feeder_meters"))
@@ -211,15 +269,14 @@ def ingest_meter_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_stats(spark: SparkSession, root: str) -> DataFrame:
     """Counters of an ingest run over the whole message log into an empty store."""
-    from .jobs import IngestJob
     job = IngestJob.in_new_workspace(spark)
     inp = _inputs(spark, root)
     return job.run(inp.messages, inp.table("feeder_meters"))
 
 
 def record_connection_events(spark: SparkSession, root: str) -> DataFrame:
-    """Connect / disconnect events of device clients from the webhook log."""
-    return H.connection_events(load(configure(spark), root, "broker_hooks"))
+    """Connect / disconnect events of device clients, added to the event log by date."""
+    return _inputs(spark, root).events.drop("event_date")
 
 
 def normalize_units(spark: SparkSession, root: str) -> DataFrame:
@@ -246,65 +303,69 @@ def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
     return REG.constraint_violations({n: inp.table(n) for n in names})
 
 
-def _replay(spark: SparkSession, root: str, actions: list[str] | None):
+def _replay(spark: SparkSession, root: str, *actions: str) -> tuple[TableStore, DataFrame]:
+    """Write the registry after the changes of these actions (all without any)."""
     inp = _inputs(spark, root)
     changes = inp.table("meter_changes")
-    if actions is not None:
+    if actions:
         changes = changes.where(F.col("action").isin(*actions))
-    return inp, REG.replay_changes(inp.table("feeder_meters"), changes)
+    store = _new_store(spark, "registry")
+    return store, change_registry(store, inp.table("feeder_meters"), changes)
 
 
 def apply_meter_changes(spark: SparkSession, root: str) -> DataFrame:
     """Replay every change in change_id order: write the new registry snapshot and the
     refused changes, and return the snapshot read back."""
-    _, (final, outcomes) = _replay(spark, root, None)
-    store = TableStore(spark, new_workspace(spark, "registry"))
-    refused = outcomes.where(F.col("outcome").isin("missing_field", "invalid_status", "not_found", "unknown_action"))
-    store.write_snapshot(refused.select("change_id", "meter_id", "action", F.col("outcome").alias("reason")),
-                         "refused_changes")
-    return store.write_snapshot(final, "registry").select(*REG.REPLAY_COLUMNS)
+    store, _ = _replay(spark, root)
+    return store.read("registry").select(*REG.REPLAY_COLUMNS)
 
 
 def onboard_meters(spark: SparkSession, root: str) -> DataFrame:
-    """Registry after the onboarding changes."""
-    _, (final, _) = _replay(spark, root, ["onboard"])
-    return final.select(*REG.REPLAY_COLUMNS)
+    """Registry after the onboarding changes; refused ones are written beside it."""
+    store, _ = _replay(spark, root, "onboard")
+    return store.read("registry").select(*REG.REPLAY_COLUMNS)
 
 
 def set_meter_status(spark: SparkSession, root: str) -> DataFrame:
     """Outcome of every status change."""
-    _, (_, outcomes) = _replay(spark, root, ["set_status"])
+    _, outcomes = _replay(spark, root, "set_status")
     return outcomes.select("change_id", "meter_id", "outcome", "status_after")
 
 
 def decommission_meters(spark: SparkSession, root: str) -> DataFrame:
-    """Outcome of every decommission change."""
-    _, (_, outcomes) = _replay(spark, root, ["decommission"])
+    """Outcome of every decommission change; the registry is written with the new statuses."""
+    _, outcomes = _replay(spark, root, "decommission")
     return outcomes.select("change_id", "meter_id", "outcome")
 
 
 def purge_meters(spark: SparkSession, root: str) -> DataFrame:
-    """Outcome of every purge with the readings and events removed."""
-    inp, (_, outcomes) = _replay(spark, root, ["purge"])
-    events = H.connection_events(inp.table("broker_hooks"))
-    return REG.purge_counts(outcomes, inp.readings, events)
+    """Outcome of every purge with the readings and events removed.  Works on a copy of
+    the stored tables, since other reports share them."""
+    inp = _inputs(spark, root)
+    store = _new_store(spark, "purge")
+    rollup = inp.rollups().select(*RU.ROLLUP_15_COLUMNS, "bucket_date")
+    store.append(inp.readings_by_date, "readings", ["meter_date"])
+    store.append(inp.events, "meter_events", ["event_date"])
+    store.append(rollup, "rollup_15min", ["bucket_date"])
+    store.append(RU.rollup_daily(rollup), "rollup_daily", ["day"])
+    return purge(store, inp.table("feeder_meters"), inp.table("meter_changes"))
 
 
 # --------------------------------------------------------------------------- rollups
 def rollup_15min(spark: SparkSession, root: str) -> DataFrame:
-    """15-minute rollup of all readings."""
-    return RU.rollup_15min(_inputs(spark, root).readings)
+    """The stored 15-minute rollup of all readings."""
+    return _inputs(spark, root).rollups().select(*RU.ROLLUP_15_COLUMNS)
 
 
 def rollup_daily(spark: SparkSession, root: str) -> DataFrame:
-    """Daily rollup of the 15-minute rollup."""
-    return RU.rollup_daily(RU.rollup_15min(_inputs(spark, root).readings))
+    """The stored daily rollup of the 15-minute rollup."""
+    inp = _inputs(spark, root)
+    return inp.stored("rollup_daily", lambda: RU.rollup_daily(inp.rollups()), partition_by=["day"])
 
 
 def uptime_rollup_15min(spark: SparkSession, root: str) -> DataFrame:
-    """15-minute uptime rollup of all readings."""
-    inp = _inputs(spark, root)
-    return RU.uptime_rollup_15min(inp.readings, inp.cfg)
+    """The stored 15-minute uptime rollup of all readings."""
+    return _inputs(spark, root).rollups().select(*RU.UPTIME_COLUMNS)
 
 
 REFRESH_COLUMNS = ["meter_id", "bucket", "received_count", "avg_voltage_l1", "avg_current_l1", "avg_active_power",
@@ -313,30 +374,36 @@ REFRESH_COLUMNS = ["meter_id", "bucket", "received_count", "avg_voltage_l1", "av
 
 def refresh_rollups(spark: SparkSession, root: str, t1: dt.datetime | None = None,
                     t2: dt.datetime | None = None) -> DataFrame:
-    """Full build at ``t1``, then a trailing refresh at ``t2`` (3 days to 15 minutes back)."""
+    """Full build of the rollups at ``t1``, then a refresh of each one's trailing window
+    at ``t2``; returns the 15-minute table."""
     inp = _inputs(spark, root)
-    t1 = t1 or inp.snap.first_build
+    tables = RollupTables(_new_store(spark, "rollups"))
+
+    def known(at: dt.datetime) -> tuple[DataFrame, DataFrame]:
+        return (MON.visible(inp.readings_by_date, at),
+                P.first_reports(inp.accepted_reports.where(F.col("received_ts") <= F.lit(at))))
+
+    tables.build(*known(t1 or inp.snap.first_build))
     t2 = t2 or inp.snap.as_of
-    first = RU.rollup_15min(MON.visible(inp.readings, t1))
-    lo, hi = RU.refresh_window(t2, dt.timedelta(days=3), dt.timedelta(minutes=15))
-    fresh = RU.rollup_15min(MON.visible(inp.readings, t2).where(
-        (F.col("meter_ts") >= F.lit(lo)) & (F.col("meter_ts") < F.lit(hi) + F.expr("INTERVAL 15 MINUTES"))))
-    return RU.refresh_rollup(first, fresh, "bucket", lo, hi).select(*REFRESH_COLUMNS)
+    tables.refresh(*known(t2), t2)
+    return tables.store.read("rollup_15min").select(*REFRESH_COLUMNS)
 
 
 def realtime_rollup_15min(spark: SparkSession, root: str, cutoff: dt.datetime | None = None) -> DataFrame:
     """Stored buckets before the cutoff plus buckets computed live after it."""
     inp = _inputs(spark, root)
     cutoff = cutoff or inp.snap.realtime_cutoff
-    stored = RU.rollup_15min(MON.visible(inp.readings, cutoff))
-    live = RU.rollup_15min(inp.readings.where(F.col("meter_ts") >= F.lit(cutoff)))
+    recent = inp.readings_by_date.where(F.col("meter_date") >= F.lit(cutoff.date()))
+    live = RU.rollup_15min(recent.where(F.col("meter_ts") >= F.lit(cutoff)))
+    stored = inp.rollups(cutoff).select(*live.columns)
     return RU.realtime_rollup(stored, live, cutoff).select(*REFRESH_COLUMNS)
 
 
-def chart_series(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
+def chart_series(spark: SparkSession, root: str, day: dt.date | None = None, meter_id: str | None = None) -> DataFrame:
     """A day of 15-minute means, rounded for charting."""
     inp = _inputs(spark, root)
-    return MON.chart_series(RU.rollup_15min(inp.readings), day or inp.snap.detail_day)
+    day = day or inp.snap.detail_day
+    return _of_meter(MON.chart_series(inp.rollups().where(F.col("bucket_date") == F.lit(day)), day), meter_id)
 
 
 # --------------------------------------------------------------------------- monitoring
@@ -372,45 +439,55 @@ def dar_range(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
     return MON.dar_range(inp.dar, inp.snap.today, days)
 
 
-def missing_buckets(spark: SparkSession, root: str) -> DataFrame:
-    """Under-filled 15-minute buckets of the detail day, empty ones included."""
+def missing_buckets(spark: SparkSession, root: str, day: dt.date | None = None,
+                    meter_id: str | None = None) -> DataFrame:
+    """Under-filled 15-minute buckets of a day, empty ones included."""
     inp = _inputs(spark, root)
-    start = dt.datetime.combine(inp.snap.detail_day, dt.time(), tzinfo=UTC)
-    return MON.missing_buckets(inp.registry, inp.visible, start, start + dt.timedelta(days=1))
-
+    day = day or inp.snap.detail_day
+    start = MON.day_start(day)
+    return MON.missing_buckets(_of_meter(inp.registry, meter_id), _of_meter(inp.visible_on(day), meter_id), start,
+                               start + dt.timedelta(days=1))
 
-def _gaps(inp: Inputs) -> DataFrame:
-    return inp._memo("gaps", lambda: MON.reading_gaps(inp.registry, inp.visible, inp.snap.gaps_first,
-                                                       inp.snap.gaps_last, inp.snap.as_of))
 
-
-def reading_gaps(spark: SparkSession, root: str) -> DataFrame:
+def reading_gaps(spark: SparkSession, root: str, first: dt.date | None = None, last: dt.date | None = None,
+                 meter_id: str | None = None) -> DataFrame:
     """Silences longer than twice the interval, per meter and day."""
-    return _gaps(_inputs(spark, root))
+    inp = _inputs(spark, root)
+    first, last = first or inp.snap.gaps_first, last or inp.snap.gaps_last
+    return MON.reading_gaps(_of_meter(inp.registry, meter_id), _of_meter(inp.visible_on(first, last), meter_id),
+                            first, last, inp.snap.as_of)
 
 
-def gap_summary(spark: SparkSession, root: str) -> DataFrame:
+def gap_summary(spark: SparkSession, root: str, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
     """Gap count and seconds per meter and day."""
     inp = _inputs(spark, root)
-    return MON.gap_summary(inp.registry, _gaps(inp), inp.snap.gaps_first, inp.snap.gaps_last, inp.snap.as_of)
+    first, last = first or inp.snap.gaps_first, last or inp.snap.gaps_last
+    return MON.gap_summary(inp.registry, reading_gaps(spark, root, first, last), first, last, inp.snap.as_of)
 
 
-def uptime_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    """Seconds in and out of service, without supply and unaccounted on the detail day."""
+def uptime_breakdown(spark: SparkSession, root: str, day: dt.date | None = None,
+                     meter_id: str | None = None) -> DataFrame:
+    """Seconds in and out of service, without supply and unaccounted on a day."""
     inp = _inputs(spark, root)
-    return MON.uptime_breakdown(inp.registry, inp.visible, inp.snap.detail_day, inp.cfg)
+    day = day or inp.snap.detail_day
+    return MON.uptime_breakdown(_of_meter(inp.registry, meter_id), _of_meter(inp.visible_on(day), meter_id), day,
+                                inp.cfg)
+
+
+def _since_yesterday(inp: Inputs) -> DataFrame:
+    return inp.visible.where(F.col("meter_date") >= F.lit((inp.snap.as_of - dt.timedelta(days=1)).date()))
 
 
 def stats_24h(spark: SparkSession, root: str) -> DataFrame:
     """Readings of the last 24 hours per meter."""
     inp = _inputs(spark, root)
-    return MON.stats_24h(inp.registry, inp.visible, inp.snap.as_of)
+    return MON.stats_24h(inp.registry, _since_yesterday(inp), inp.snap.as_of)
 
 
 def meter_detail(spark: SparkSession, root: str) -> DataFrame:
     """Registry rows with live status and 24-hour statistics."""
     inp = _inputs(spark, root)
-    return MON.meter_detail(inp.registry, inp.status, MON.stats_24h(inp.registry, inp.visible, inp.snap.as_of))
+    return MON.meter_detail(inp.registry, inp.status, MON.stats_24h(inp.registry, _since_yesterday(inp), inp.snap.as_of))
 
 
 def fleet_overview(spark: SparkSession, root: str, disco: str | None = None) -> DataFrame:
@@ -425,10 +502,12 @@ def fleet_totals(spark: SparkSession, root: str, disco: str | None = None) -> Da
     return MON.fleet_totals(MON.fleet_overview(inp.status, inp.dar, inp.snap.today, disco))
 
 
-def readings_page(spark: SparkSession, root: str, page: int = 1, limit: int = 100, order: str = "asc") -> DataFrame:
-    """One page of every meter's readings of the detail day."""
+def readings_page(spark: SparkSession, root: str, page: int = 1, limit: int = 100, order: str = "asc",
+                  day: dt.date | None = None, meter_id: str | None = None) -> DataFrame:
+    """One page of every meter's readings of a day."""
     inp = _inputs(spark, root)
-    return MON.readings_page(inp.readings, inp.snap.detail_day, page, limit, order)
+    day = day or inp.snap.detail_day
+    return MON.readings_page(_of_meter(inp.readings_on(day), meter_id), day, page, limit, order)
 
 
 def latency_quantiles_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -437,12 +516,16 @@ def latency_quantiles_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def meter_health_daily(spark: SparkSession, root: str) -> DataFrame:
-    """Daily health rows per live meter over the reporting period."""
+    """Daily health rows per live meter over the reporting period, stored by day."""
     inp = _inputs(spark, root)
     s = inp.snap
-    gaps = MON.reading_gaps(inp.registry, inp.visible, s.period_first, s.today, s.as_of)
-    summary = MON.gap_summary(inp.registry, gaps, s.period_first, s.today, s.as_of)
-    return MON.meter_health_daily(inp.registry, inp.dar, inp.uptime15, summary, s.period_first, s.today)
+
+    def build():
+        gaps = MON.reading_gaps(inp.registry, inp.visible_on(s.period_first, s.today), s.period_first, s.today, s.as_of)
+        summary = MON.gap_summary(inp.registry, gaps, s.period_first, s.today, s.as_of)
+        return MON.meter_health_daily(inp.registry, inp.dar, inp.uptime_on(s.period_first, s.today), summary,
+                                      s.period_first, s.today)
+    return inp.stored("meter_health_daily", build, REGISTRY_SOURCES, ["day"], first=s.period_first, as_of=s.as_of)
 
 
 # --------------------------------------------------------------------------- regulator reports
@@ -458,7 +541,7 @@ def dar_compliant_count(spark: SparkSession, root: str, disco: str | None = None
 
 def consumption_today(spark: SparkSession, root: str, disco: str | None = None) -> DataFrame:
     inp = _inputs(spark, root)
-    return R.consumption_today(inp.status, inp.uptime15, inp.snap.today, disco)
+    return R.consumption_today(inp.status, inp.uptime_on(inp.snap.today), inp.snap.today, disco)
 
 
 def two_day_noncompliance(spark: SparkSession, root: str, disco: str | None = None) -> DataFrame:
@@ -473,7 +556,7 @@ def seven_day_compliance(spark: SparkSession, root: str, disco: str | None = Non
 
 def regulator_summary(spark: SparkSession, root: str, disco: str | None = None) -> DataFrame:
     inp = _inputs(spark, root)
-    return R.regulator_summary(inp.status, inp.dar, inp.uptime15, inp.snap.today, inp.cfg, disco)
+    return R.regulator_summary(inp.status, inp.dar, inp.uptime_on(inp.snap.today), inp.snap.today, inp.cfg, disco)
 
 
 def disco_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -481,30 +564,38 @@ def disco_summary(spark: SparkSession, root: str) -> DataFrame:
     return R.disco_summary(inp.status, inp.dar, inp.snap.today, inp.cfg)
 
 
-def feeder_compliance(spark: SparkSession, root: str) -> DataFrame:
+def feeder_compliance(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
     inp = _inputs(spark, root)
-    return R.feeder_compliance(inp.status, inp.dar, inp.uptime15, inp.snap.compliance_day, inp.cfg)
+    day = day or inp.snap.compliance_day
+    return R.feeder_compliance(inp.status, inp.dar, inp.uptime_on(day), day, inp.cfg)
 
 
-def disco_compliance(spark: SparkSession, root: str) -> DataFrame:
-    inp = _inputs(spark, root)
-    return R.disco_compliance(R.feeder_compliance(inp.status, inp.dar, inp.uptime15, inp.snap.compliance_day,
-                                                  inp.cfg))
+def disco_compliance(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
+    return R.disco_compliance(feeder_compliance(spark, root, day))
 
 
-def daily_compliance_report(spark: SparkSession, root: str) -> DataFrame:
+def daily_compliance_report(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
+    """The regulator's daily report, stored per day."""
     inp = _inputs(spark, root)
-    return R.daily_compliance_report(inp.status, inp.dar, inp.uptime15, inp.snap.compliance_day, inp.cfg)
+    day = day or inp.snap.compliance_day
+    return inp.report("daily_compliance_report", lambda: R.daily_compliance_report(
+        inp.status, inp.dar, inp.uptime_on(day), day, inp.cfg), day=day)
 
 
-def dar_matrix(spark: SparkSession, root: str) -> DataFrame:
+def dar_matrix(spark: SparkSession, root: str, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+    """DAR per feeder and day of a range, stored per range."""
     inp = _inputs(spark, root)
-    return R.dar_matrix(inp.status, inp.dar, inp.snap.matrix_first, inp.snap.today)
+    first, last = first or inp.snap.matrix_first, last or inp.snap.today
+    return inp.report("dar_matrix", lambda: R.dar_matrix(inp.status, inp.dar, first, last), first=first, last=last)
 
 
-def month_to_date_matrix(spark: SparkSession, root: str) -> DataFrame:
+def month_to_date_matrix(spark: SparkSession, root: str, month: dt.date | None = None) -> DataFrame:
+    """Hours with current per feeder and day of a month so far, stored per month."""
     inp = _inputs(spark, root)
-    return R.month_to_date_matrix(inp.status, inp.uptime15, inp.snap.month, inp.snap.as_of)
+    month = month or inp.snap.month
+    days = R.month_days(month, inp.snap.as_of) or [month]
+    return inp.report("month_to_date_matrix", lambda: R.month_to_date_matrix(
+        inp.status, inp.uptime_on(days[0], days[-1]), month, inp.snap.as_of), month=month)
 
 
 def dar_trend_by_disco(spark: SparkSession, root: str) -> DataFrame:
@@ -514,21 +605,32 @@ def dar_trend_by_disco(spark: SparkSession, root: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- prepaid
 def ingest_device_reports(spark: SparkSession, root: str) -> DataFrame:
-    """Accepted prepaid reports, first arrival per (meter, device time)."""
-    return _inputs(spark, root).prepaid_readings
+    """Ingest the prepaid reports: readings by day, refused reports and meter balances."""
+    inp = _inputs(spark, root)
+    job = PrepaidReportJob(_new_store(spark, "device-reports"), inp.prepaid_meters,
+                           P.applied_credits(inp.credit_decisions))
+    job.run(inp.table("device_reports"))
+    return job.readings()
 
 
 def prepaid_daily_usage(spark: SparkSession, root: str) -> DataFrame:
-    return P.daily_usage(_inputs(spark, root).prepaid_readings)
+    """The stored daily usage of prepaid meters."""
+    inp = _inputs(spark, root)
+    return inp.stored("prepaid_daily_usage", lambda: P.daily_usage(inp.prepaid_readings),
+                      ("device_reports", "prepaid_meters"), ["day"])
 
 
 def usage_summary(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
     inp = _inputs(spark, root)
-    return P.usage_summary(P.daily_usage(inp.prepaid_readings), inp.prepaid_meters, inp.snap.today, days)
+    return P.usage_summary(prepaid_daily_usage(spark, root), inp.prepaid_meters, inp.snap.today, days)
 
 
 def prepaid_balances(spark: SparkSession, root: str) -> DataFrame:
-    return _inputs(spark, root).balances
+    """Replayed balances and last-seen times, written back to the prepaid registry."""
+    inp = _inputs(spark, root)
+    written = _new_store(spark, "balances").write_snapshot(P.with_balances(inp.prepaid_meters, inp.balances),
+                                                           "prepaid_meters")
+    return written.select("meter_serial", "balance_kwh", "last_seen_at")
 
 
 def customer_meters(spark: SparkSession, root: str) -> DataFrame:
@@ -546,20 +648,32 @@ def prepaid_owners(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_prepaid_meters(spark: SparkSession, root: str) -> DataFrame:
+    """The prepaid registry after staff changes; refused ones are written beside it."""
     inp = _inputs(spark, root)
-    return P.merge_prepaid_meters(inp.prepaid_meters, inp.table("prepaid_changes")).select(
+    store = _new_store(spark, "prepaid-changes")
+    store.write_snapshot(P.refused_prepaid_changes(inp.table("prepaid_changes")), "refused_changes")
+    merged = P.merge_prepaid_meters(inp.prepaid_meters, inp.table("prepaid_changes"))
+    return store.write_snapshot(merged, "prepaid_meters").select(
         "meter_serial", "customer_id", "tariff_naira_kwh", "balance_kwh", "status", "is_new")
 
 
 def link_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Outcome of every sign-up; new customers and the meters they own are written."""
     inp = _inputs(spark, root)
-    outcomes, _ = P.link_customers(inp.table("portal_signups"), inp.table("prepaid_customers"), inp.prepaid_meters)
+    store = _new_store(spark, "signups")
+    customers, meters = inp.table("prepaid_customers"), inp.prepaid_meters
+    outcomes, new = P.link_customers(inp.table("portal_signups"), customers, meters)
+    store.write_snapshot(customers.unionByName(new.select(*customers.columns)), "prepaid_customers")
+    store.write_snapshot(P.link_meters(meters, new).select(*meters.columns), "prepaid_meters")
     return outcomes
 
 
 def price_purchases(spark: SparkSession, root: str) -> DataFrame:
+    """Outcome of every purchase; paid ones are added to the credit ledger."""
     inp = _inputs(spark, root)
-    return P.price_purchases(inp.table("purchase_requests"), inp.prepaid_meters).drop("requested_at")
+    priced = P.price_purchases(inp.table("purchase_requests"), inp.prepaid_meters)
+    _new_store(spark, "purchases").write_snapshot(P.add_purchases(inp.table("credit_ledger"), priced), "credit_ledger")
+    return priced.drop("requested_at")
 
 
 def redeem_tokens(spark: SparkSession, root: str) -> DataFrame:
@@ -574,9 +688,12 @@ def acknowledge_credits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def settle_prepaid_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """The new credit ledger: credits applied, then paid purchases added."""
     inp = _inputs(spark, root)
     priced = P.price_purchases(inp.table("purchase_requests"), inp.prepaid_meters)
-    return P.settle_ledger(inp.table("credit_ledger"), priced, inp.credit_decisions)
+    ledger = P.add_purchases(P.apply_credits(inp.table("credit_ledger"), inp.credit_decisions), priced)
+    return _new_store(spark, "ledger").write_snapshot(ledger, "credit_ledger").select(
+        "txn_id", "meter_serial", "customer_id", "amount_naira", "kwh", "token", "status", "created_at", "applied_at")
 
 
 def recent_transactions(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
@@ -626,7 +743,9 @@ def stream_device_reports(spark: SparkSession, root: str) -> DataFrame:
     from ..streaming import streams as ST
     configure(spark)
     store, chk, _ = _stream_paths(spark, "device-reports")
-    ST.device_report_stream(spark, table_path(root, "device_reports"), load(spark, root, "prepaid_meters"), store, chk)
+    inp = _inputs(spark, root)
+    ST.device_report_stream(spark, table_path(root, "device_reports"), inp.prepaid_meters,
+                            P.applied_credits(inp.credit_decisions), store, chk)
     return store.read("prepaid_readings").select(*P.REPORT_COLUMNS)
 
 
@@ -634,60 +753,40 @@ def stream_rollups(spark: SparkSession, root: str) -> DataFrame:
     """15-minute rollup kept current by a stream over the readings table."""
     from ..streaming import streams as ST
     inp = _inputs(spark, root)
-    readings = inp.readings
     store, chk, _ = _stream_paths(spark, "stream-rollups")
-    store.append(I.with_event_date(readings), "readings_feed", ["meter_date"])
+    store.append(inp.readings_by_date, "readings_feed", ["meter_date"])
     ST.rollup_stream(spark, store.path("readings_feed"), store, chk)
     return store.read("rollup_15min").drop("bucket_date")
 
 
 # --------------------------------------------------------------------------- table jobs
-def compact_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Ingest into a fresh store, compact partitions older than seven days, and read
-    the table back (same rows, old dates rewritten clustered by meter)."""
-    from .jobs import IngestJob
-    from .jobs import compact_readings as compact
+def compact_readings(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Compact the dates older than seven days of a copy of the readings table, and read
+    the table back (same rows, old dates clustered by meter)."""
     inp = _inputs(spark, root)
-    job = IngestJob.in_new_workspace(spark)
-    job.run(inp.messages, inp.table("feeder_meters"))
-    compact(job.store, inp.snap.as_of)
-    return job.readings().select("meter_id", "meter_ts", "received_ts", "active_energy", "voltage_l1", "current_l1")
+    store = _new_store(spark, "compaction")
+    store.append(inp.readings_by_date, "readings", ["meter_date"])
+    compact(store, as_of or inp.snap.as_of)
+    return store.read("readings", inp.readings_by_date.schema).select(
+        "meter_id", "meter_ts", "received_ts", "active_energy", "voltage_l1", "current_l1")
 
 
 def export_readings_csv(spark: SparkSession, root: str, meter_id: str | None = None) -> DataFrame:
     """Export the readings of the export range to CSV and read the files back as text."""
-    from .jobs import export_readings_csv as export
     inp = _inputs(spark, root)
     folder = f"{new_workspace(spark, 'export')}/readings_csv"
-    export(inp.readings, inp.snap.export_first, inp.snap.export_last, folder, meter_id)
+    export(inp.readings_by_date, inp.snap.export_first, inp.snap.export_last, folder, meter_id)
     back = spark.read.option("header", True).option("inferSchema", False).csv(folder)
     return back.select("meter_id", "meter_ts", "received_ts", "voltage_l1", "current_l1", "active_energy",
                        "status", "payver")
 
 
 def publish_regulator_reports(spark: SparkSession, root: str) -> DataFrame:
-    """Write the three regulator report tables for the compliance day at one
-    snapshot; returns an index of the tables written with their row counts."""
-    from .jobs import publish_table
-    inp = _inputs(spark, root)
-    store = TableStore(spark, new_workspace(spark, "regulator-reports"))
-    s = inp.snap
-    status = inp.status.checkpoint(eager=True)
-    dar = inp.dar.checkpoint(eager=True)
-    uptime = inp.uptime15.checkpoint(eager=True)
-    tables = {
-        "daily_compliance_report": R.daily_compliance_report(status, dar, uptime, s.compliance_day, inp.cfg),
-        "dar_matrix": R.dar_matrix(status, dar, s.matrix_first, s.today),
-        "month_to_date_matrix": R.month_to_date_matrix(status, uptime, s.month, s.as_of),
-    }
-    index = []
-    for name, df in tables.items():
-        written = publish_table(spark, df, name, store=store)
-        index.append(written.select(F.lit(name).alias("report"), F.lit(s.compliance_day).alias("report_date"),
-                                    F.lit(store.path(name)).alias("location")).groupBy("report", "report_date",
-                                                                                       "location")
-                     .agg(F.count(F.lit(1)).cast("long").alias("rows")))
-    out = index[0]
-    for df in index[1:]:
-        out = out.unionByName(df)
-    return out
+    """Store the three regulator reports of one snapshot; returns an index of them with
+    their row counts."""
+    day = SNAP.compliance_day
+    reports = {"daily_compliance_report": daily_compliance_report, "dar_matrix": dar_matrix,
+               "month_to_date_matrix": month_to_date_matrix}
+    counts = [report(spark, root).agg(F.lit(name).alias("report"), F.lit(day).alias("report_date"),
+                                      F.count(F.lit(1)).alias("rows")) for name, report in reports.items()]
+    return reduce(DataFrame.unionByName, counts)

@@ -18,7 +18,20 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+
+
+def _writer(df: DataFrame, mode: str, partition_by: list[str] | None) -> DataFrameWriter:
+    """A writer that gathers the rows of a partition into few files.  The rebalancing
+    splits a partition that is too large for one task."""
+    if not partition_by:
+        return df.write.mode(mode)
+    return df.hint("rebalance", *[F.col(c) for c in partition_by]).write.mode(mode).partitionBy(*partition_by)
+
+
+# Versions of a snapshot table that one store object leaves in place of those it wrote.
+KEPT_VERSIONS = 3
 
 
 class TableStore:
@@ -31,6 +44,7 @@ class TableStore:
         self._Path = jvm.org.apache.hadoop.fs.Path
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._fs = self._Path(self.root).getFileSystem(conf)
+        self._written: dict[str, list[str]] = {}
 
     # ------------------------------------------------------------------ paths
     def path(self, name: str) -> str:
@@ -46,10 +60,7 @@ class TableStore:
 
     # ------------------------------------------------------------------ facts
     def append(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
-        w = df.write.mode("append")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(self.path(name))
+        _writer(df, "append", partition_by).parquet(self.path(name))
 
     def read(self, name: str, schema=None) -> DataFrame | None:
         """A fact table, or the newest committed snapshot of a snapshot table."""
@@ -57,10 +68,9 @@ class TableStore:
         target = snap or self.path(name)
         if not self.exists(target):
             return None
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(target)
+        if schema is None:
+            return self.spark.read.parquet(target)
+        return self.spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
 
     # ------------------------------------------------------------------ snapshots
     def _versions_dir(self, name: str) -> str:
@@ -74,35 +84,42 @@ class TableStore:
         return None
 
     def write_snapshot(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Write a new committed version of ``name`` and return it read back."""
+        """Write a new committed version of ``name`` and return it read back.  A store that
+        writes many versions, as a stream does, removes the oldest of its own."""
         version = f"v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
         target = f"{self._versions_dir(name)}/{version}"
-        w = df.write.mode("errorifexists")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(target)
-        return self.spark.read.parquet(target)
+        _writer(df, "errorifexists", partition_by).parquet(target)
+        own = self._written.setdefault(name, [])
+        own.append(target)
+        if len(own) > KEPT_VERSIONS:
+            self._fs.delete(self._Path(own.pop(0)), True)
+        return self.spark.read.schema(df.schema).parquet(target).select(*df.columns)
 
     # ------------------------------------------------------------------ partition swap
-    def swap_partitions(self, df: DataFrame, name: str, partition_col: str) -> list[str]:
-        """Replace the partitions of ``name`` present in ``df`` by ``df``'s rows.
-
-        The rows are first written to a staging folder; each staged partition then
-        replaces the live one by two renames.  Returns the partition folders swapped.
+    def swap_partitions(self, df: DataFrame, name: str, partition_col: str, values: list | None = None,
+                        clustered: bool = False) -> list[str]:
+        """Replace the partitions of ``name`` present in ``df`` by ``df``'s rows, and those
+        of ``values`` even where ``df`` has no row for them.
+
+        The rows are first written to a staging folder, so ``df`` may read the table
+        itself; each staged partition then replaces the live one by two renames.  With
+        ``clustered`` the order and partitioning of ``df`` are kept.  Returns the
+        partition folders swapped.
         """
         run = uuid.uuid4().hex[:12]
         base = self.path(name)
-        staging = f"{base}/_staging-{run}"
-        df.write.mode("errorifexists").partitionBy(partition_col).parquet(staging)
-        replaced = f"{base}/_replaced-{run}"
-        swapped = []
-        for part in sorted(self._list(staging)):
-            if not part.startswith(f"{partition_col}="):
-                continue
+        staging, replaced = f"{base}/_staging-{run}", f"{base}/_replaced-{run}"
+        if clustered:
+            df.write.mode("errorifexists").partitionBy(partition_col).parquet(staging)
+        else:
+            _writer(df, "errorifexists", [partition_col]).parquet(staging)
+        staged = {part for part in self._list(staging) if part.startswith(f"{partition_col}=")}
+        swapped = sorted(staged | {f"{partition_col}={value}" for value in values or []})
+        for part in swapped:
             live = self._Path(f"{base}/{part}")
             if self._fs.exists(live):
                 self._fs.mkdirs(self._Path(replaced))
                 self._fs.rename(live, self._Path(f"{replaced}/{part}"))
-            self._fs.rename(self._Path(f"{staging}/{part}"), live)
-            swapped.append(part)
+            if part in staged:
+                self._fs.rename(self._Path(f"{staging}/{part}"), live)
         return swapped

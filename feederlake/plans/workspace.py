@@ -28,6 +28,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all sessions share.  Spark gives each session a folder of its
+    own below it, so tables meant to outlive a session go here."""
+    return ensure_checkpoint_dir(spark).rstrip("/").rsplit("/", 1)[0]
+
+
 def new_workspace(spark: SparkSession, label: str) -> str:
     """A fresh folder (never reused) under the checkpoint folder for one job run."""
     root = ensure_checkpoint_dir(spark).rstrip("/")

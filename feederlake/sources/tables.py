@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
-    BooleanType, DecimalType, DoubleType, IntegerType, LongType, MapType, StringType,
+    DecimalType, DoubleType, IntegerType, LongType, MapType, StringType,
     StructField, StructType, TimestampType,
 )
 
@@ -89,8 +89,6 @@ READINGS = _schema(
 READING_COLUMNS = [f.name for f in READINGS.fields]
 MEASURES = READING_COLUMNS[4:]
 
-BOOL = BooleanType()
-
 
 def table_path(root: str, name: str) -> str:
     """Location of a raw table under a data folder (``<root>/<name>.parquet``)."""
