@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PLATFORM_PREFIX = "svc-"
-EVENT_NAMES = {"client.connected": "connected", "client.disconnected": "disconnected"}
 
 
 def connection_events(hooks: DataFrame, platform_prefix: str = PLATFORM_PREFIX) -> DataFrame:
