@@ -9,7 +9,7 @@ keeps one row per key before the exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import READING_COLUMNS
@@ -42,27 +42,29 @@ def unseen(new: DataFrame, existing: DataFrame | None, key: list[str] = KEY, dat
     return new.join(keys, on=[*key, date], how="left_anti")
 
 
+def is_subscribed(topic: Column, vendor_topic: str) -> Column:
+    """Whether the ingest subscribes to a topic: ``meters/<meter>/data``,
+    ``gw/<gateway>/data``, ``gw/<gateway>/<meter>/data`` or the vendor's."""
+    return (topic == vendor_topic) | topic.rlike(r"^(meters/[^/]*|gw/[^/]*(/[^/]*)?)/data\z")
+
+
 def ingest_stats(messages: DataFrame, stored: DataFrame, rejected: DataFrame,
                  vendor_topic: str = "feedvendor/uplink") -> DataFrame:
     """One row of health counters for an ingest run.
 
-    received counts messages on any routed topic shape (bad JSON included),
-    inserted the rows stored, bad_payloads the dead letters, and
-    last_received_ts the latest arrival among stored rows.
+    received counts the messages on topics that the ingest subscribes to, bad JSON
+    included, inserted the rows stored, bad_payloads the dead letters of received
+    messages, and last_received_ts the latest arrival among stored rows.
     """
-    parts = F.split(F.col("topic"), "/", -1)
-    n = F.size(parts)
-    head = F.get(parts, 0)
-    routed = (F.col("topic") == vendor_topic) | ((head == "meters") & (n == 3)) | \
-        ((head == "gw") & n.isin(3, 4))
+    received = is_subscribed(F.col("topic"), vendor_topic)
     ts_null = F.lit(None).cast("timestamp")
     counts = (
-        messages.select(F.when(routed, 1).otherwise(0).alias("r"), F.lit(0).alias("i"),
+        messages.select(F.when(received, 1).otherwise(0).alias("r"), F.lit(0).alias("i"),
                         F.lit(0).alias("b"), ts_null.alias("ts"))
         .unionByName(stored.select(F.lit(0).alias("r"), F.lit(1).alias("i"), F.lit(0).alias("b"),
                                    F.col("received_ts").alias("ts")))
-        .unionByName(rejected.select(F.lit(0).alias("r"), F.lit(0).alias("i"), F.lit(1).alias("b"),
-                                     ts_null.alias("ts")))
+        .unionByName(rejected.where(received).select(F.lit(0).alias("r"), F.lit(0).alias("i"), F.lit(1).alias("b"),
+                                                     ts_null.alias("ts")))
     )
     return counts.agg(
         F.coalesce(F.sum("r"), F.lit(0)).cast("long").alias("received"),

@@ -28,6 +28,7 @@ TOKEN_DIGITS = 20
 ONLINE_WITHIN = dt.timedelta(minutes=10)
 LOW_BALANCE_KWH = 10
 REPORT_COLUMNS = ["meter_serial", "ts", "received_ts", "energy_kwh", "power_w", "voltage", "balance_kwh"]
+USAGE_COLUMNS = ["meter_serial", "day", "kwh_used", "avg_power_w", "avg_voltage", "end_balance_kwh"]
 
 
 # --------------------------------------------------------------------------- reports
@@ -87,10 +88,12 @@ def usage_summary(usage: DataFrame, meters: DataFrame, day: dt.date, days: int =
 
 
 # --------------------------------------------------------------------------- registry views
-def prepaid_owners(meters: DataFrame, customers: DataFrame) -> DataFrame:
+def prepaid_owners(meters: DataFrame, customers: DataFrame, *more: str) -> DataFrame:
+    """Every meter with its owner's name and phone, if known, and ``more`` of its columns."""
     c = customers.select("customer_id", "full_name", "phone")
     return (meters.join(c, "customer_id", "left")
-            .select("meter_serial", "tariff_naira_kwh", "balance_kwh", "status", "last_seen_at", "full_name", "phone"))
+            .select("meter_serial", "tariff_naira_kwh", "balance_kwh", "status", "last_seen_at", "full_name", "phone",
+                    *more))
 
 
 def customer_meters(customers: DataFrame, meters: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -287,12 +290,39 @@ def pending_credits(ledger: DataFrame, meters: DataFrame) -> DataFrame:
                     "created_at")
 
 
+def reconcile_balances(readings: DataFrame, ledger: DataFrame) -> DataFrame:
+    """What each meter's balance should have done between its first and last reading, against
+    what it did: credits applied in that time add to it, energy used takes from it.
+
+    ``unexplained_kwh`` is the rest: energy that the meter did not charge for (above 0), or
+    credits that it lost (below 0).  Readings without a register value or a balance are
+    left out, and so are meters without any other.
+    """
+    state = F.struct("ts", "balance_kwh", "energy_kwh")
+    spans = (readings.where(F.col("energy_kwh").isNotNull() & F.col("balance_kwh").isNotNull())
+             .groupBy("meter_serial").agg(F.min_by(state, "ts").alias("opening"), F.max_by(state, "ts").alias("closing")))
+    credited = (ledger.where((F.col("status") == "applied") & F.col("applied_at").isNotNull())
+                .select("meter_serial", "applied_at", "kwh").join(spans, "meter_serial")
+                .where((F.col("applied_at") > F.col("opening.ts")) & (F.col("applied_at") <= F.col("closing.ts")))
+                .groupBy("meter_serial").agg(F.sum("kwh").alias("credited")))
+    used, added = F.col("used_kwh"), F.col("credited_kwh")
+    opening, closing = F.col("opening_balance_kwh"), F.col("closing_balance_kwh")
+    return (spans.join(credited, "meter_serial", "left")
+            .select("meter_serial", F.col("opening.ts").alias("opening_ts"), F.col("closing.ts").alias("closing_ts"),
+                    F.col("opening.balance_kwh").alias("opening_balance_kwh"),
+                    F.col("closing.balance_kwh").alias("closing_balance_kwh"),
+                    (F.col("closing.energy_kwh") - F.col("opening.energy_kwh")).cast("decimal(15,3)").alias("used_kwh"),
+                    F.coalesce("credited", F.lit(0)).cast("decimal(22,3)").alias("credited_kwh"))
+            .withColumn("unexplained_kwh", (closing - (opening + added - used)).cast("decimal(24,3)")))
+
+
 # --------------------------------------------------------------------------- sign-ups
 def _blank(c: Column) -> Column:
     return c.isNull() | (c == "")
 
 
-def link_customers(signups: DataFrame, customers: DataFrame, meters: DataFrame) -> tuple[DataFrame, DataFrame]:
+def link_customers(signups: DataFrame, customers: DataFrame, meters: DataFrame,
+                   taken_ids: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Decide sign-ups in signup_id order, each seeing earlier accepted ones.
 
     Static refusals (missing field, unknown meter, meter linked or phone used by
@@ -302,7 +332,8 @@ def link_customers(signups: DataFrame, customers: DataFrame, meters: DataFrame)
     ``meter_linked``, and one on an accepted phone as ``phone_in_use`` once no
     undecided earlier candidate could still take its meter.  The smallest undecided
     sign-up is always accepted, so rounds end; a refused sign-up reserves nothing.
-    Each round is checkpointed.  Returns (outcomes, new customers).
+    Each round is checkpointed.  Returns (outcomes, new customers), whose ids lie above
+    every ``customer_id`` of ``taken_ids``, by default those of ``customers``.
     """
     ensure_checkpoint_dir(signups.sparkSession)
     s = signups.select("signup_id", "full_name", "phone", "email", "address", "disco", "meter_serial",
@@ -325,9 +356,8 @@ def link_customers(signups: DataFrame, customers: DataFrame, meters: DataFrame)
         pending = pending.checkpoint(eager=True)
         if pending.isEmpty():
             break
-        first = pending.where((F.col("signup_id") == F.min("signup_id").over(wm))
-                              & (F.col("signup_id") == F.min("signup_id").over(wp)))
-        acc = first.withColumn("outcome", F.lit("linked"))
+        is_first = (F.col("signup_id") == F.min("signup_id").over(wm)) & (F.col("signup_id") == F.min("signup_id").over(wp))
+        acc = pending.withColumn("_first", is_first).where("_first").drop("_first").withColumn("outcome", F.lit("linked"))
         acc_m = acc.groupBy("meter_serial").agg(F.min("signup_id").alias("_am"))
         acc_p = acc.groupBy("phone").agg(F.min("signup_id").alias("_ap"))
         rest = (pending.join(acc.select("signup_id"), "signup_id", "left_anti")
@@ -341,7 +371,8 @@ def link_customers(signups: DataFrame, customers: DataFrame, meters: DataFrame)
         accepted_all = accepted_all.unionByName(acc)
         pending = rest.where(F.col("outcome").isNull())
     outcomes = decided.select("signup_id", "meter_serial", "phone", "outcome")
-    top = customers.select(F.coalesce(F.max("customer_id"), F.lit(0))).scalar()
+    taken_ids = customers if taken_ids is None else taken_ids
+    top = taken_ids.select(F.coalesce(F.max("customer_id"), F.lit(0))).scalar()
     new_customers = accepted_all.select(
         (top + F.col("signup_id")).cast("long").alias("customer_id"), "full_name", "phone", "email", "address",
         "disco", F.col("signed_up_at").alias("created_at"), "meter_serial")

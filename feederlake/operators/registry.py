@@ -172,7 +172,7 @@ def replay_changes(registry: DataFrame, changes: DataFrame) -> tuple[DataFrame,
     row when it was never purged.
 
     Returns (final registry with all registry columns, per-change outcomes with
-    change_id, meter_id, action, outcome, status_after).
+    change_id, changed_at, meter_id, action, outcome, status_after).
     """
     base = registry.select("meter_id", F.lit(True).alias("_exists0"), F.col("status").alias("_status0"))
     c = changes.join(base, "meter_id", "left").withColumn("_exists0", F.coalesce("_exists0", F.lit(False)))
@@ -191,7 +191,7 @@ def replay_changes(registry: DataFrame, changes: DataFrame) -> tuple[DataFrame,
     c = c.withColumn("_dec_ev", dec_event)
     c = c.withColumn("dec_before", F.coalesce(F.last("_dec_ev", ignorenulls=True).over(before),
                                               F.col("_status0") == "decommissioned", F.lit(False)))
-    valid_status = F.col("new_status").isin("active", "inactive")
+    valid_status = F.coalesce(F.col("new_status").isin("active", "inactive"), F.lit(False))
     set_ok = (act == "set_status") & valid_status & F.col("exists_before") & ~F.col("dec_before")
     status_event = (F.when(F.col("_onboard_ok"), F.lit("active"))
                     .when((act == "decommission") & F.col("exists_before"), F.lit("decommissioned"))
@@ -208,7 +208,7 @@ def replay_changes(registry: DataFrame, changes: DataFrame) -> tuple[DataFrame,
         .when(act == "purge", F.when(F.col("exists_before"), "purged").otherwise("not_found"))
         .otherwise("unknown_action"))
     c = c.withColumn("outcome", outcome).checkpoint(eager=True)
-    outcomes = c.select("change_id", "meter_id", "action", "outcome", "status_after")
+    outcomes = c.select("change_id", "changed_at", "meter_id", "action", "outcome", "status_after")
 
     # Final state per meter.
     last_purge = c.where(act == "purge").groupBy("meter_id").agg(F.max("change_id").alias("_purge_id"))

@@ -91,6 +91,8 @@ def rollups_15min(readings: DataFrame, cfg: Thresholds = DEFAULT) -> DataFrame:
 
 DAILY_MEANS = ["avg_voltage_l1", "avg_voltage_l2", "avg_voltage_l3", "avg_frequency",
                "avg_power_factor", "avg_active_power", "avg_latency_s"]
+DAILY_COLUMNS = ["meter_id", "day", "received_count", *DAILY_MEANS[:-1], "max_active_energy", "avg_latency_s",
+                 "buffered_count"]
 
 
 def rollup_daily(r15: DataFrame) -> DataFrame:

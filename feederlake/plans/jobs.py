@@ -9,6 +9,7 @@ nothing: appends anti-join on their keys first, snapshots are replaced whole.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,11 +92,8 @@ class PrepaidReportJob:
         """Ingest one batch.  A batch that runs again, under the same id, changes nothing."""
         store = self.store
         accepted = P.accepted_reports(reports, self.meters).checkpoint(eager=True)
-        new = P.first_reports(accepted).withColumn("day", F.to_date("ts")).checkpoint(eager=True)
-        stored = store.read("prepaid_readings", new.schema)
-        store.append(I.unseen(new, stored, ["meter_serial", "ts"], "day"), "prepaid_readings", ["day"])
-        refused = P.refused_reports(reports, self.meters).withColumn("batch", F.lit(batch_id))
-        store.swap_partitions(refused, "refused_reports", "batch")
+        add_prepaid_readings(store, accepted)
+        quarantine_reports(store, reports, self.meters, batch_id)
 
         deciding = P.deciding_reports(accepted)
         known = store.read("deciding_reports", deciding.schema)
@@ -106,9 +104,52 @@ class PrepaidReportJob:
         store.write_snapshot(P.with_balances(self.meters, balances), "prepaid_meters")
 
     def readings(self) -> DataFrame:
-        schema = SCHEMAS["device_reports"]
-        return self.store.read("prepaid_readings", StructType([*schema.fields, StructField("day", DateType())])) \
-            .select(*P.REPORT_COLUMNS)
+        return self.store.read("prepaid_readings", PREPAID_READINGS).select(*P.REPORT_COLUMNS)
+
+
+PREPAID_READINGS = StructType([*SCHEMAS["device_reports"].fields, StructField("day", DateType())])
+
+
+def add_prepaid_readings(store: TableStore, accepted: DataFrame) -> DataFrame:
+    """Store the accepted reports that are not stored yet; returns the batch's readings."""
+    new = P.first_reports(accepted).withColumn("day", F.to_date("ts")).checkpoint(eager=True)
+    stored = store.read("prepaid_readings", new.schema)
+    store.append(I.unseen(new, stored, ["meter_serial", "ts"], "day"), "prepaid_readings", ["day"])
+    return new
+
+
+def quarantine_reports(store: TableStore, reports: DataFrame, meters: DataFrame, batch_id: int = 0) -> DataFrame:
+    """Write the refused reports of a batch, in place of those that an earlier run of the
+    same batch wrote; returns the quarantine table."""
+    refused = P.refused_reports(reports, meters).withColumn("batch", F.lit(batch_id))
+    store.swap_partitions(refused, "refused_reports", "batch", values=[batch_id])
+    return store.read("refused_reports", refused.schema)
+
+
+def update_prepaid_registry(store: TableStore, tables: dict[str, DataFrame]) -> DataFrame:
+    """Bring the prepaid registry up to date: staff changes, then sign-ups, then reports and
+    credits, each on the result of the one before.
+
+    Writes the new registry, the customers with the new ones added, and the refused staff
+    changes and sign-ups with their reasons.  Returns the registry.
+    """
+    changes = tables["prepaid_changes"]
+    store.write_snapshot(P.refused_prepaid_changes(changes), "refused_changes")
+    meters = P.merge_prepaid_meters(tables["prepaid_meters"], changes).drop("is_new")
+
+    customers = tables["prepaid_customers"]
+    # Ledgers and attempts may name customers who are not stored; their ids stay theirs.
+    named = [tables[name].select("customer_id")
+             for name in ("prepaid_customers", "prepaid_meters", "credit_ledger", "token_attempts")]
+    outcomes, new = P.link_customers(tables["portal_signups"], customers, meters, reduce(DataFrame.union, named))
+    store.write_snapshot(outcomes.where(F.col("outcome") != "linked").withColumnRenamed("outcome", "reason"),
+                         "refused_signups")
+    store.write_snapshot(customers.unionByName(new.select(*customers.columns)), "prepaid_customers")
+    meters = P.link_meters(meters, new).checkpoint(eager=True)
+
+    credits = P.applied_credits(P.credit_attempts(tables["token_attempts"], tables["credit_ledger"], meters))
+    balances = P.prepaid_balances(meters, P.accepted_reports(tables["device_reports"], meters), credits)
+    return store.write_snapshot(P.with_balances(meters, balances), "prepaid_meters")
 
 
 def change_registry(store: TableStore, registry: DataFrame, changes: DataFrame) -> DataFrame:
@@ -116,7 +157,7 @@ def change_registry(store: TableStore, registry: DataFrame, changes: DataFrame)
     and return the outcome of every change."""
     final, outcomes = REG.replay_changes(registry, changes)
     refused = outcomes.where(F.col("outcome").isin("missing_field", "invalid_status", "not_found", "unknown_action"))
-    store.write_snapshot(refused.select("change_id", "meter_id", "action", F.col("outcome").alias("reason")),
+    store.write_snapshot(refused.select("change_id", "changed_at", "action", "meter_id", F.col("outcome").alias("reason")),
                          "refused_changes")
     store.write_snapshot(final, "registry")
     return outcomes
@@ -148,7 +189,8 @@ def purge_meters(store: TableStore, registry: DataFrame, changes: DataFrame) ->
 
 
 class RollupTables:
-    """The stored rollups: built in full once, then refreshed over trailing windows."""
+    """The stored rollups: built in full once, then refreshed over trailing windows.  Without
+    readings, or without prepaid reports, the rollups made from them are left alone."""
 
     # Table: time column, partition column, and how far back a refresh starts and ends.
     WINDOWS = {
@@ -160,22 +202,27 @@ class RollupTables:
     def __init__(self, store: TableStore):
         self.store = store
 
-    def build(self, readings: DataFrame, reports: DataFrame) -> None:
-        r15 = RU.rollup_15min(readings).withColumn("bucket_date", F.to_date("bucket"))
-        self.store.append(r15, "rollup_15min", ["bucket_date"])
-        self.store.append(RU.rollup_daily(self.store.read("rollup_15min", r15.schema)), "rollup_daily", ["day"])
-        self.store.append(P.daily_usage(reports), "prepaid_daily_usage", ["day"])
+    def build(self, readings: DataFrame | None = None, reports: DataFrame | None = None) -> None:
+        if readings is not None:
+            r15 = RU.rollup_15min(readings).withColumn("bucket_date", F.to_date("bucket"))
+            self.store.append(r15, "rollup_15min", ["bucket_date"])
+            self.store.append(RU.rollup_daily(self.store.read("rollup_15min", r15.schema)), "rollup_daily", ["day"])
+        if reports is not None:
+            self.store.append(P.daily_usage(reports), "prepaid_daily_usage", ["day"])
 
-    def refresh(self, readings: DataFrame, reports: DataFrame, as_of: dt.datetime) -> None:
+    def refresh(self, as_of: dt.datetime, readings: DataFrame | None = None,
+                reports: DataFrame | None = None) -> None:
         """Recompute each table's window before ``as_of`` from what is known now; the
         readings carry their partition column ``meter_date``.  Rows
         outside it stay as they are, and so do the files of other dates."""
-        self._replace("rollup_15min", as_of, lambda dates: RU.rollup_15min(
-            readings.where(F.col("meter_date").isin(dates))))
-        self._replace("rollup_daily", as_of, lambda dates: RU.rollup_daily(
-            self.store.read("rollup_15min").where(F.col("bucket_date").isin(dates))))
-        self._replace("prepaid_daily_usage", as_of, lambda dates: P.daily_usage(
-            reports.where(F.to_date("ts").isin(dates))))
+        if readings is not None:
+            self._replace("rollup_15min", as_of, lambda dates: RU.rollup_15min(
+                readings.where(F.col("meter_date").isin(dates))))
+            self._replace("rollup_daily", as_of, lambda dates: RU.rollup_daily(
+                self.store.read("rollup_15min").where(F.col("bucket_date").isin(dates))))
+        if reports is not None:
+            self._replace("prepaid_daily_usage", as_of, lambda dates: P.daily_usage(
+                reports.where(F.to_date("ts").isin(dates))))
 
     def _replace(self, name: str, as_of: dt.datetime, compute) -> None:
         column, partition, start, end = self.WINDOWS[name]

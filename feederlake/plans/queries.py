@@ -22,6 +22,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from ..config import DEFAULT, Thresholds, configure
 from ..operators import compliance as R
+from ..operators import field_reports as FR
 from ..operators import ingest as I
 from ..operators import monitoring as MON
 from ..operators import prepaid as P
@@ -29,12 +30,13 @@ from ..operators import registry as REG
 from ..operators import rollups as RU
 from ..sources import hooks as H
 from ..sources import messages as M
-from ..sources.tables import READING_COLUMNS, READINGS, load, table_path
+from ..sources.tables import READING_COLUMNS, READINGS, SCHEMAS, load, table_path
 from .derived import derived
-from .jobs import IngestJob, PrepaidReportJob, RollupTables, change_registry
+from .jobs import IngestJob, PrepaidReportJob, RollupTables, change_registry, quarantine_reports
 from .jobs import compact_readings as compact
 from .jobs import export_readings_csv as export
 from .jobs import purge_meters as purge
+from .jobs import update_prepaid_registry as update_prepaid
 from .store import TableStore
 from .workspace import new_workspace
 
@@ -61,6 +63,12 @@ class Snapshot:
     export_last: dt.date = dt.date(2026, 3, 4)
     month: dt.date = dt.date(2026, 3, 1)
     first_build: dt.datetime = _ts("2026-03-06T00:00:00")
+    first_daily_build: dt.datetime = _ts("2026-03-06T12:00:00")
+    daily_refresh: dt.datetime = _ts("2026-03-09T00:00:00")
+    first_usage_build: dt.datetime = _ts("2026-03-07T00:00:00")
+    usage_refresh: dt.datetime = _ts("2026-03-09T01:00:00")
+    acceptance_start: dt.datetime = _ts("2026-03-05T00:00:00")
+    acceptance_end: dt.datetime = _ts("2026-03-07T00:00:00")
     realtime_cutoff: dt.datetime = _ts("2026-03-07T00:00:00")
 
 
@@ -135,6 +143,14 @@ class Inputs:
         return self.stored("registry", lambda: REG.auto_register(self.table("feeder_meters"), self.readings),
                            REGISTRY_SOURCES)
 
+    @property
+    def tagged_registry(self) -> DataFrame:
+        """The registry with the gateway that each meter publishes through."""
+        def build():
+            routed = M.entries(self.messages).where(F.col("reason").isNull())
+            return REG.tag_controllers(self.registry, routed)
+        return self.stored("tagged_registry", build, REGISTRY_SOURCES, schema=SCHEMAS["feeder_meters"])
+
     @property
     def latest(self) -> DataFrame:
         """The latest reading of every meter."""
@@ -254,9 +270,7 @@ def auto_register_meters(spark: SparkSession, root: str) -> DataFrame:
 
 def tag_controllers(spark: SparkSession, root: str) -> DataFrame:
     """Each registry meter's gateway, filling only empty controller ids."""
-    inp = _inputs(spark, root)
-    routed = M.entries(inp.messages).where(F.col("reason").isNull())
-    return REG.tag_controllers(inp.registry, routed).select("meter_id", "controller_id")
+    return _inputs(spark, root).tagged_registry.select("meter_id", "controller_id")
 
 
 def ingest_meter_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -320,6 +334,12 @@ def apply_meter_changes(spark: SparkSession, root: str) -> DataFrame:
     return store.read("registry").select(*REG.REPLAY_COLUMNS)
 
 
+def meter_changes_refused(spark: SparkSession, root: str) -> DataFrame:
+    """The registry changes that a full replay refuses, with the reason, for staff to correct."""
+    store, _ = _replay(spark, root)
+    return store.read("refused_changes")
+
+
 def onboard_meters(spark: SparkSession, root: str) -> DataFrame:
     """Registry after the onboarding changes; refused ones are written beside it."""
     store, _ = _replay(spark, root, "onboard")
@@ -376,17 +396,23 @@ def refresh_rollups(spark: SparkSession, root: str, t1: dt.datetime | None = Non
                     t2: dt.datetime | None = None) -> DataFrame:
     """Full build of the rollups at ``t1``, then a refresh of each one's trailing window
     at ``t2``; returns the 15-minute table."""
-    inp = _inputs(spark, root)
-    tables = RollupTables(_new_store(spark, "rollups"))
+    store = _refreshed_rollups(_inputs(spark, root), t1 or SNAP.first_build, t2 or SNAP.as_of)
+    return store.read("rollup_15min").select(*REFRESH_COLUMNS)
+
 
-    def known(at: dt.datetime) -> tuple[DataFrame, DataFrame]:
-        return (MON.visible(inp.readings_by_date, at),
-                P.first_reports(inp.accepted_reports.where(F.col("received_ts") <= F.lit(at))))
+def refresh_daily_rollup(spark: SparkSession, root: str, t1: dt.datetime | None = None,
+                         t2: dt.datetime | None = None) -> DataFrame:
+    """As ``refresh_rollups``; returns the daily table, refreshed from the stored 15-minute
+    one over its own window.  What came too late for that one stays missing."""
+    store = _refreshed_rollups(_inputs(spark, root), t1 or SNAP.first_daily_build, t2 or SNAP.daily_refresh)
+    return store.read("rollup_daily").select(*RU.DAILY_COLUMNS)
 
-    tables.build(*known(t1 or inp.snap.first_build))
-    t2 = t2 or inp.snap.as_of
-    tables.refresh(*known(t2), t2)
-    return tables.store.read("rollup_15min").select(*REFRESH_COLUMNS)
+
+def _refreshed_rollups(inp: Inputs, t1: dt.datetime, t2: dt.datetime) -> TableStore:
+    tables = RollupTables(_new_store(inp.spark, "rollups"))
+    tables.build(readings=MON.visible(inp.readings_by_date, t1))
+    tables.refresh(t2, readings=MON.visible(inp.readings_by_date, t2))
+    return tables.store
 
 
 def realtime_rollup_15min(spark: SparkSession, root: str, cutoff: dt.datetime | None = None) -> DataFrame:
@@ -458,6 +484,26 @@ def reading_gaps(spark: SparkSession, root: str, first: dt.date | None = None, l
                             first, last, inp.snap.as_of)
 
 
+def explain_reading_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Reading gaps split by connection state: meters that were off against meters that
+    were connected and silent."""
+    return FR.explain_gaps(reading_gaps(spark, root), _inputs(spark, root).events)
+
+
+def energy_delivered_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Energy delivered per meter and day, from the steps of its register."""
+    inp = _inputs(spark, root)
+    return FR.energy_delivered_daily(inp.readings, inp.table("feeder_meters"))
+
+
+def gateway_acceptance(spark: SparkSession, root: str, start: dt.datetime | None = None,
+                       end: dt.datetime | None = None) -> DataFrame:
+    """How well the meters behind each gateway reported over 48 hours."""
+    inp = _inputs(spark, root)
+    start, end = start or inp.snap.acceptance_start, end or inp.snap.acceptance_end
+    return FR.gateway_acceptance(inp.tagged_registry, inp.readings_on(start.date(), end.date()), start, end)
+
+
 def gap_summary(spark: SparkSession, root: str, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
     """Gap count and seconds per meter and day."""
     inp = _inputs(spark, root)
@@ -613,6 +659,47 @@ def ingest_device_reports(spark: SparkSession, root: str) -> DataFrame:
     return job.readings()
 
 
+def refused_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine of the prepaid reports whose meter is unknown or decommissioned."""
+    inp = _inputs(spark, root)
+    return quarantine_reports(_new_store(spark, "quarantine"), inp.table("device_reports"), inp.prepaid_meters) \
+        .drop("batch")
+
+
+def refresh_prepaid_usage(spark: SparkSession, root: str, t1: dt.datetime | None = None,
+                          t2: dt.datetime | None = None) -> DataFrame:
+    """Full build of the daily usage at ``t1``, then a refresh of its trailing window at ``t2``."""
+    inp = _inputs(spark, root)
+    tables = RollupTables(_new_store(spark, "usage"))
+
+    def known(at: dt.datetime) -> DataFrame:
+        return P.first_reports(inp.accepted_reports.where(F.col("received_ts") <= F.lit(at)))
+
+    t1, t2 = t1 or inp.snap.first_usage_build, t2 or inp.snap.usage_refresh
+    tables.build(reports=known(t1))
+    tables.refresh(t2, reports=known(t2))
+    return tables.store.read("prepaid_daily_usage").select(*P.USAGE_COLUMNS)
+
+
+def reconcile_prepaid_balances(spark: SparkSession, root: str) -> DataFrame:
+    """Each prepaid meter's balance against energy used and credits applied."""
+    inp = _inputs(spark, root)
+    return P.reconcile_balances(inp.prepaid_readings, P.apply_credits(inp.table("credit_ledger"), inp.credit_decisions))
+
+
+def update_prepaid_registry(spark: SparkSession, root: str) -> DataFrame:
+    """The prepaid registry after staff changes, sign-ups, reports and credits, with the
+    phone of each meter's owner."""
+    inp = _inputs(spark, root)
+    store = _new_store(spark, "prepaid-registry")
+    names = ["prepaid_meters", "prepaid_changes", "portal_signups", "prepaid_customers", "device_reports",
+             "credit_ledger", "token_attempts"]
+    meters = update_prepaid(store, {name: inp.table(name) for name in names})
+    return P.prepaid_owners(meters, store.read("prepaid_customers"), "registered_at").select(
+        "meter_serial", F.col("phone").alias("owner_phone"), "tariff_naira_kwh", "balance_kwh", "status",
+        "last_seen_at", "registered_at")
+
+
 def prepaid_daily_usage(spark: SparkSession, root: str) -> DataFrame:
     """The stored daily usage of prepaid meters."""
     inp = _inputs(spark, root)
@@ -749,14 +836,32 @@ def stream_device_reports(spark: SparkSession, root: str) -> DataFrame:
     return store.read("prepaid_readings").select(*P.REPORT_COLUMNS)
 
 
-def stream_rollups(spark: SparkSession, root: str) -> DataFrame:
-    """15-minute rollup kept current by a stream over the readings table."""
+def stream_prepaid_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Daily usage of prepaid meters kept current by a stream over the device reports."""
+    from ..streaming import streams as ST
+    configure(spark)
+    store, chk, _ = _stream_paths(spark, "stream-usage")
+    ST.prepaid_usage_stream(spark, table_path(root, "device_reports"), load(spark, root, "prepaid_meters"), store, chk)
+    return store.read("prepaid_daily_usage").select(*P.USAGE_COLUMNS)
+
+
+def _streamed_rollups(spark: SparkSession, root: str) -> DataFrame:
     from ..streaming import streams as ST
     inp = _inputs(spark, root)
     store, chk, _ = _stream_paths(spark, "stream-rollups")
     store.append(inp.readings_by_date, "readings_feed", ["meter_date"])
     ST.rollup_stream(spark, store.path("readings_feed"), store, chk)
-    return store.read("rollup_15min").drop("bucket_date")
+    return store.read("rollups_15min")
+
+
+def stream_rollups(spark: SparkSession, root: str) -> DataFrame:
+    """15-minute rollup kept current by a stream over the readings table."""
+    return _streamed_rollups(spark, root).select(*RU.ROLLUP_15_COLUMNS)
+
+
+def stream_uptime_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """15-minute uptime rollup kept current by the same stream."""
+    return _streamed_rollups(spark, root).select(*RU.UPTIME_COLUMNS)
 
 
 # --------------------------------------------------------------------------- table jobs

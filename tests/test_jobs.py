@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from feederlake.operators import compliance as R
 from feederlake.operators import prepaid as P
-from feederlake.operators.ingest import with_event_date
-from feederlake.plans.jobs import PrepaidReportJob, RollupTables, compact_readings, purge_meters
+from feederlake.operators.ingest import is_subscribed, with_event_date
+from feederlake.plans.jobs import (PrepaidReportJob, RollupTables, compact_readings, purge_meters,
+                                   update_prepaid_registry)
 from feederlake.plans.store import TableStore
 from feederlake.sources.tables import READINGS, SCHEMAS
 
@@ -89,7 +90,7 @@ def test_refresh_replaces_only_its_window(spark, store):
     before, after = dt.date(2026, 3, 1), dt.date(2026, 3, 6)
     assert counts() == [(before, 1), (after, 1)]
     for _ in range(2):
-        tables.refresh(known(at(7)), reports, at(7))
+        tables.refresh(at(7), known(at(7)), reports)
         assert counts() == [(before, 1), (after, 2)]
 
 
@@ -129,3 +130,51 @@ def test_purchases_are_added_once_with_new_ids(spark):
     once = P.add_purchases(ledger, priced)
     assert [(r.txn_id, r.token) for r in once.orderBy("txn_id").collect()] == [(5, "t"), (6, "u")]
     assert P.add_purchases(once, priced).count() == 2
+
+
+def test_balance_that_reports_and_credits_do_not_explain(spark):
+    report = lambda serial, minute, energy, balance: {
+        "meter_serial": serial, "ts": at(0, minute), "received_ts": at(1), "energy_kwh": energy and Decimal(energy),
+        "balance_kwh": Decimal(balance)}
+    readings = table(spark, "device_reports", report("S", 0, 100, 50), report("S", 9, 130, 45), report("S", 10, None, 1),
+                     report("one", 0, 5, 5))
+    credit = lambda minute, status="applied": {
+        "txn_id": 1, "meter_serial": "S", "amount_naira": Decimal(1), "kwh": Decimal(20), "token": "t", "status": status,
+        "created_at": START, "applied_at": minute if minute is None else at(0, minute)}
+    ledger = table(spark, "credit_ledger", credit(0), credit(9), credit(10), credit(None), credit(5, "paid"))
+    found = P.reconcile_balances(readings, ledger).select("meter_serial", "used_kwh", "credited_kwh", "unexplained_kwh")
+    assert rows(found) == [("S", 30, 20, 5), ("one", 0, 0, 0)]
+
+
+def test_prepaid_registry_stages_build_on_each_other(spark, store):
+    """A serial that staff register is linked by a sign-up, and its report then counts."""
+    change = lambda n, **fields: {"change_id": n, "changed_at": at(n), "meter_serial": "new"} | fields
+    signup = lambda n, phone, serial: {"signup_id": n, "full_name": "N", "phone": phone, "meter_serial": serial,
+                                       "signed_up_at": START}
+    tables = {
+        "prepaid_meters": table(spark, "prepaid_meters", {
+            "meter_serial": "old", "customer_id": 90, "tariff_naira_kwh": Decimal(50), "balance_kwh": Decimal(1),
+            "status": "active", "registered_at": START}),
+        "prepaid_changes": table(spark, "prepaid_changes", change(1), change(2, new_status="suspended")),
+        "portal_signups": table(spark, "portal_signups", signup(1, "1", "new"), signup(2, "2", "new"), signup(3, "1", "old"),
+                                signup(4, "1", "gone")),
+        "prepaid_customers": table(spark, "prepaid_customers", {
+            "customer_id": 7, "full_name": "C", "phone": "9", "created_at": START}),
+        "device_reports": table(spark, "device_reports", {
+            "meter_serial": "new", "ts": at(3), "received_ts": at(3), "balance_kwh": Decimal(12)}),
+        "credit_ledger": table(spark, "credit_ledger"), "token_attempts": table(spark, "token_attempts")}
+    for _ in range(2):
+        meters = update_prepaid_registry(store, tables)
+        assert rows(meters.select("meter_serial", "customer_id", "balance_kwh", "tariff_naira_kwh")) == [
+            ("new", 91, 12, 68), ("old", 90, 1, 50)]
+        assert rows(store.read("prepaid_customers").select("customer_id", "phone")) == [(7, "9"), (91, "1")]
+        assert rows(store.read("refused_signups").select("signup_id", "reason")) == [
+            (2, "meter_linked"), (3, "meter_linked"), (4, "meter_not_found")]
+        assert [r.change_id for r in store.read("refused_changes").collect()] == [2]
+
+
+def test_counters_leave_out_topics_that_the_ingest_does_not_read(spark):
+    topics = ["meters/A/data", "gw/C/data", "gw/C/A/data", "feedvendor/uplink", "gw/C/status", "gw/C/A/B/data",
+              "meters/data", "gw/C/data\n"]
+    df = spark.createDataFrame([(t,) for t in topics], "topic string")
+    assert [r.topic for r in df.where(is_subscribed(F.col("topic"), "feedvendor/uplink")).collect()] == topics[:4]

@@ -5,6 +5,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from feederlake.operators import prepaid as P
 from feederlake.operators import rollups as RU
 from feederlake.operators.ingest import with_event_date
 from feederlake.operators.monitoring import day_start
@@ -35,10 +36,30 @@ def test_rollup_stream_counts_late_readings_in_any_file_order(spark, tmp_path, m
     ST.rollup_stream(spark, store.path("feed"), store, str(tmp_path / "progress"))
     in_time = table.where("received_ts <= meter_ts + interval 3 days")
     expected = {(r.meter_id, r.bucket): r.received_count for r in RU.rollup_15min(in_time).collect()}
-    got = {(r.meter_id, r.bucket): r.received_count for r in store.read("rollup_15min").collect()}
+    got = {(r.meter_id, r.bucket): r.received_count for r in store.read("rollups_15min").collect()}
     assert got == expected and sum(got.values()) == in_time.count() < table.count()
 
 
+def test_usage_stream_leaves_out_late_reports_in_any_batches(spark, tmp_path, monkeypatch):
+    names = ["meter_serial", "tariff_naira_kwh", "balance_kwh", "status", "registered_at"]
+    meters = spark.createDataFrame([("S", 1, 1, "active", START)], names)
+    reports = spark.range(60).select(
+        F.lit("S").alias("meter_serial"), F.timestamp_seconds(F.lit(int(START.timestamp())) + F.col("id") * 7200).alias("ts"),
+        F.col("id").cast("decimal(14,3)").alias("energy_kwh"))
+    delay = F.expr("CASE WHEN energy_kwh % 5 = 0 THEN INTERVAL '3 00:00:01' DAY TO SECOND ELSE INTERVAL '3' DAY END")
+    reports = reports.withColumn("received_ts", F.col("ts") + delay)
+    reports = reports.select(*[F.col(f.name) if f.name in reports.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                               for f in SCHEMAS["device_reports"].fields])
+    path = str(tmp_path / "reports")
+    reports.repartition(4).write.parquet(path)
+    monkeypatch.setattr(ST.read_stream, "__defaults__", (1,))
+    store = TableStore(spark, str(tmp_path / "store"))
+    ST.prepaid_usage_stream(spark, path, meters, store, str(tmp_path / "progress"))
+    usage = lambda df: sorted((r.day, r.kwh_used) for r in df.collect())
+    assert usage(store.read("prepaid_daily_usage")) == usage(P.daily_usage(reports.where("energy_kwh % 5 <> 0")))
+    assert store.read("prepaid_readings").count() == 60
+
+
 def message(seq, payload):
     return (seq, "meters/M1/data", payload, START + dt.timedelta(hours=seq))
 
