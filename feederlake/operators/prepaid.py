@@ -325,13 +325,12 @@ def link_customers(signups: DataFrame, customers: DataFrame, meters: DataFrame,
                    taken_ids: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Decide sign-ups in signup_id order, each seeing earlier accepted ones.
 
-    Static refusals (missing field, unknown meter, meter linked or phone used by
-    stored rows) are decided at once.  The rest compete for meters and phones: in
-    each round, a candidate with no undecided earlier candidate on its meter or its
-    phone is accepted; a later candidate on an accepted meter is refused as
-    ``meter_linked``, and one on an accepted phone as ``phone_in_use`` once no
-    undecided earlier candidate could still take its meter.  The smallest undecided
-    sign-up is always accepted, so rounds end; a refused sign-up reserves nothing.
+    Missing fields, unknown meters and meters that have an owner are refused at once,
+    and phones of stored customers are out.  The rest compete for meters and phones in
+    rounds: the earliest candidate of both its meter and its phone is accepted, and
+    all others on that meter or phone are out.  The smallest one is always accepted,
+    so rounds end; a refused sign-up reserves nothing.  A refused one counts as
+    ``meter_linked`` if an earlier sign-up got its meter, else as ``phone_in_use``.
     Each round is checkpointed.  Returns (outcomes, new customers), whose ids lie above
     every ``customer_id`` of ``taken_ids``, by default those of ``customers``.
     """
@@ -344,36 +343,27 @@ def link_customers(signups: DataFrame, customers: DataFrame, meters: DataFrame,
     static = (F.when(_blank(F.col("full_name")) | _blank(F.col("phone")) | _blank(F.col("meter_serial")),
                      "missing_field")
               .when(F.col("_known").isNull(), "meter_not_found")
-              .when(F.col("_owner").isNotNull(), "meter_linked")
-              .when(F.col("_used").isNotNull(), "phone_in_use"))
-    s = s.withColumn("outcome", static).drop("_owner", "_known", "_used").checkpoint(eager=True)
-    decided = s.where(F.col("outcome").isNotNull())
-    pending = s.where(F.col("outcome").isNull())
-    accepted_all = s.where(F.lit(False))
-    wm = Window.partitionBy("meter_serial")
-    wp = Window.partitionBy("phone")
-    while True:
+              .when(F.col("_owner").isNotNull(), "meter_linked"))
+    s = s.withColumn("outcome", static).drop("_owner", "_known").checkpoint(eager=True)
+    pending = s.where(F.col("outcome").isNull() & F.col("_used").isNull())
+    accepted = s.where(F.lit(False))
+    while not pending.isEmpty():
+        first = [pending.groupBy(column).agg(F.min("signup_id").alias("signup_id")).select("signup_id")
+                 for column in ("meter_serial", "phone")]
+        won = pending.join(first[0].join(first[1], "signup_id"), "signup_id", "left_semi") \
+            .select(*s.columns).checkpoint(eager=True)
+        accepted = accepted.unionByName(won)
+        for column in ("meter_serial", "phone"):
+            pending = pending.join(won.select(column), column, "left_anti")
         pending = pending.checkpoint(eager=True)
-        if pending.isEmpty():
-            break
-        is_first = (F.col("signup_id") == F.min("signup_id").over(wm)) & (F.col("signup_id") == F.min("signup_id").over(wp))
-        acc = pending.withColumn("_first", is_first).where("_first").drop("_first").withColumn("outcome", F.lit("linked"))
-        acc_m = acc.groupBy("meter_serial").agg(F.min("signup_id").alias("_am"))
-        acc_p = acc.groupBy("phone").agg(F.min("signup_id").alias("_ap"))
-        rest = (pending.join(acc.select("signup_id"), "signup_id", "left_anti")
-                .join(acc_m, "meter_serial", "left").join(acc_p, "phone", "left"))
-        rest = rest.withColumn("_earlier_on_meter", F.min("signup_id").over(wm))
-        blocked = (F.when(F.col("_am").isNotNull() & (F.col("_am") < F.col("signup_id")), "meter_linked")
-                   .when(F.col("_ap").isNotNull() & (F.col("_ap") < F.col("signup_id"))
-                         & (F.col("_earlier_on_meter") >= F.col("signup_id")), "phone_in_use"))
-        rest = rest.withColumn("outcome", blocked).drop("_am", "_ap", "_earlier_on_meter")
-        decided = decided.unionByName(acc).unionByName(rest.where(F.col("outcome").isNotNull()))
-        accepted_all = accepted_all.unionByName(acc)
-        pending = rest.where(F.col("outcome").isNull())
-    outcomes = decided.select("signup_id", "meter_serial", "phone", "outcome")
+    links = accepted.select("meter_serial", F.col("signup_id").alias("_linked_by"))
+    late = (F.when(F.col("_linked_by") == F.col("signup_id"), "linked")
+            .when(F.col("_linked_by") < F.col("signup_id"), "meter_linked").otherwise("phone_in_use"))
+    outcomes = s.join(links, "meter_serial", "left").select(
+        "signup_id", "meter_serial", "phone", F.coalesce("outcome", late).alias("outcome"))
     taken_ids = customers if taken_ids is None else taken_ids
     top = taken_ids.select(F.coalesce(F.max("customer_id"), F.lit(0))).scalar()
-    new_customers = accepted_all.select(
+    new_customers = accepted.select(
         (top + F.col("signup_id")).cast("long").alias("customer_id"), "full_name", "phone", "email", "address",
         "disco", F.col("signed_up_at").alias("created_at"), "meter_serial")
     return outcomes, new_customers

@@ -1,6 +1,7 @@
 """Jobs that change stored tables: what they write, and that a second run changes nothing."""
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
@@ -178,3 +179,28 @@ def test_counters_leave_out_topics_that_the_ingest_does_not_read(spark):
               "meters/data", "gw/C/data\n"]
     df = spark.createDataFrame([(t,) for t in topics], "topic string")
     assert [r.topic for r in df.where(is_subscribed(F.col("topic"), "feedvendor/uplink")).collect()] == topics[:4]
+
+
+def test_sign_ups_match_a_replay_in_order(spark):
+    """Few meters and phones for many sign-ups, so that refusals free what others wait for."""
+    rng = random.Random(3)
+    meters = table(spark, "prepaid_meters", *[
+        {"meter_serial": f"S{n}", "customer_id": 1 if n == 0 else None, "tariff_naira_kwh": Decimal(1),
+         "balance_kwh": Decimal(0), "status": "active", "registered_at": START} for n in range(12)])
+    customers = table(spark, "prepaid_customers", {"customer_id": 1, "full_name": "C", "phone": "p0", "created_at": START})
+    signups = [(n, rng.choice(["N", "N", "N", "", None]), f"p{rng.randrange(9)}", f"S{rng.randrange(14)}")
+               for n in range(60)]
+    linked, phones, expected = {"S0"}, {"p0"}, []
+    for n, name, phone, serial in signups:
+        outcome = ("missing_field" if not name else "meter_not_found" if serial in ("S12", "S13")
+                   else "meter_linked" if serial in linked else "phone_in_use" if phone in phones else "linked")
+        if outcome == "linked":
+            linked.add(serial)
+            phones.add(phone)
+        expected.append((n, outcome))
+    batch = table(spark, "portal_signups", *[
+        {"signup_id": n, "full_name": name, "phone": phone, "meter_serial": serial, "signed_up_at": START}
+        for n, name, phone, serial in signups])
+    outcomes, new = P.link_customers(batch, customers, meters)
+    assert sorted(map(tuple, outcomes.select("signup_id", "outcome").collect())) == expected
+    assert new.count() == len(linked) - 1
