@@ -10,7 +10,7 @@ T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def fold(initial, changes):
-    """Apply changes one by one in change_id order (the reference semantics, in Python)."""
+    """Apply changes one by one in change_id order."""
     reg = {m: dict(r) for m, r in initial.items()}
     out = {}
     for c in sorted(changes, key=lambda c: c["change_id"]):
@@ -43,6 +43,8 @@ def fold(initial, changes):
         elif a == "purge":
             out[c["change_id"]] = "purged" if cur else "not_found"
             reg.pop(m, None)
+        else:
+            out[c["change_id"]] = "unknown_action"
     return reg, out
 
 
@@ -55,13 +57,13 @@ def test_replay_matches_sequential_fold(spark):
                      "metadata": {}}}
     changes = []
     for i in range(1, 80):
-        a = rnd.choice(["onboard", "onboard", "set_status", "decommission", "purge"])
+        a = rnd.choice(["onboard", "onboard", "set_status", "decommission", "purge", "Purge"])
         changes.append({"change_id": i, "meter_id": rnd.choice(meters), "action": a,
                         "feeder_name": rnd.choice(["n1", "n2", "", None]) if a == "onboard" else None,
                         "expected_interval_s": rnd.choice([None, 30]) if a == "onboard" else None,
                         "disco": rnd.choice([None, "Y"]) if a == "onboard" else None,
                         "metadata": {"k": str(i)} if a == "onboard" and rnd.random() < 0.5 else None,
-                        "new_status": rnd.choice(["active", "inactive", "Active", "suspended"])
+                        "new_status": rnd.choice(["active", "inactive", "Active", None])
                         if a == "set_status" else None})
     reg_rows = [{"meter_id": m, "feeder_name": r["feeder_name"], "expected_interval_s": r["expected_interval_s"],
                  "status": r["status"], "disco": r["disco"], "power_unit": "kW", "energy_unit": "kWh",
