@@ -8,11 +8,16 @@ texts into classes.
 A class of near copies may hold a large part of all documents, so a bucket of
 candidates is never compared pair by pair.  First, each text is compared with
 the one of its bucket that shares most buckets overall, which tends to be the
-original that the others were edited from.  Then buckets over two and three
-bands at once, which hold only closer texts, compare each text with a leader
-drawn from texts of other classes.  Two rounds or more, each with new leaders, go
-on until one finds no further link.  The comparisons of a round are linear in the number of
-texts.
+original that the others were edited from.  This is linear in the number of
+texts and joins most of each class.
+
+Then no pair may be missed among the texts whose buckets still hold several
+classes.  Put the shingles of every text into one order, rare ones first.  Two
+similar texts share so many shingles that the first one they share stands near
+the beginning of both, so only texts that meet in such a beginning are compared.
+Texts on one template have their own words there, and don't meet.  Rounds with
+one drawn text per shingle join further classes until none is found; all pairs
+that are then left between different classes are compared.
 """
 
 from __future__ import annotations
@@ -27,11 +32,13 @@ from pyspark.sql import functions as F
 from .bagminhash import band_keys, signatures
 from .components import components
 from .tables import stored, text_key
-from .words import batches_by_size, shingle_counts, shingle_hashes, word_hashes
+from .words import batches_by_size, mix, shingle_counts, shingle_hashes, word_hashes
 
 SIMILARITY = 0.8
 BANDS = 20
 ROWS = 4
+_SLOT_BITS = 20
+_SLACK = 1e-6  # for rounding, in shingles
 
 
 def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -100,7 +107,7 @@ def _text_classes(documents: DataFrame, texts: DataFrame, similarity: float) ->
     """(key, root) of every text that has a link to a different text."""
     members = stored(_shared_buckets(texts.select("key", F.explode("bands").alias("bucket"))), "buckets")
     standing = members.groupBy("key").agg(F.sum("size").alias("standing"))
-    candidates = stored(texts.join(standing, "key"), "candidate-texts")
+    candidates = stored(texts.drop("bands").join(standing, "key"), "candidate-texts")
     bodies = stored(
         documents.select(text_key("text").alias("key"), "doc_id", "text")
         .join(candidates.select("key", "first_id"), "key").where(F.col("doc_id").eqNullSafe(F.col("first_id")))
@@ -109,25 +116,106 @@ def _text_classes(documents: DataFrame, texts: DataFrame, similarity: float) ->
         .select("bucket", "key", F.col("key").alias("root"), F.struct("standing", "key").alias("claim"))
     links = stored(_similar(_led_pairs(central), bodies, similarity), "similar-texts")
     classes = stored(components(links), "text-classes")
-    closer = stored(_shared_buckets(candidates.select("key", F.explode(F.expr(f"""
-        flatten(transform(sequence(0, {BANDS - 1}), i -> array(
-            xxhash64(bands[i], bands[(i + 1) % {BANDS}]),
-            xxhash64(bands[i], bands[(i + 1) % {BANDS}], bands[(i + 2) % {BANDS}]))))""")).alias("bucket"))),
-        "closer-buckets")
+    beginnings = _beginnings(members, classes, bodies, similarity)
     turn = 0
     while True:
-        drawn = closer.join(classes.withColumnRenamed("node", "key"), "key", "left").select(
-            "bucket", "key", F.coalesce("root", "key").alias("root"),
-            F.struct(F.xxhash64("key", "bucket", F.lit(turn)), F.col("key")).alias("claim"))
+        rooted = _rooted(beginnings, classes)
+        drawn = rooted.select("bucket", "key", "root", F.struct(F.xxhash64("key", F.lit(turn)), "key").alias("claim"))
         found = stored(_similar(_led_pairs(drawn), bodies, similarity), "similar-texts")
+        last = found.isEmpty()
+        if last:
+            found = stored(_similar(_meeting_pairs(rooted, similarity), bodies, similarity), "similar-texts")
         if not found.isEmpty():
             links = links.unionByName(found)
             classes = stored(components(links), "text-classes")
-        elif turn > 0:
+        if last:
             return classes.select(F.col("node").alias("key"), "root")
         turn += 1
 
 
+def _rooted(entries: DataFrame, classes: DataFrame) -> DataFrame:
+    """Add the root of each entry's class: its own key if it has no link yet."""
+    return entries.join(classes.withColumnRenamed("node", "key"), "key", "left") \
+        .withColumn("root", F.coalesce("root", "key"))
+
+
+def _several_classes(rooted: DataFrame) -> DataFrame:
+    """The buckets that hold texts of different classes."""
+    return rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")) \
+        .where("low <> high").select("bucket")
+
+
+def _beginnings(members: DataFrame, classes: DataFrame, bodies: DataFrame, similarity: float) -> DataFrame:
+    """The first shingles of texts that share a bucket with another class: (bucket, key, length, at).
+
+    Here a bucket is a shingle that several of these texts begin with, ``at`` its
+    place in the text's order and ``length`` the text's number of shingles.
+    """
+    rooted = _rooted(members.select("bucket", "key"), classes)
+    unsettled = rooted.join(_several_classes(rooted), "bucket").select("key").distinct()
+    counted = bodies.select("text").mapInArrow(_count_slots, "slot int, n long") \
+        .groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    frequency = np.zeros(1 << _SLOT_BITS, dtype=np.int64)
+    frequency[counted.column("slot").to_numpy()] = counted.column("n").to_numpy()
+
+    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, end in batches_by_size(batch.column("text")):
+                owner, shingle = _numbered_shingles(batch.column("text").slice(start, end - start))
+                shingle = shingle[np.lexsort((shingle, frequency[_slots(shingle)], owner))]
+                size = np.bincount(owner, minlength=end - start)
+                at = np.arange(len(owner)) - np.repeat(np.cumsum(size) - size, size)
+                first = size[owner] - at >= similarity * size[owner] - _SLACK
+                offsets = np.concatenate([[0], np.cumsum(np.bincount(owner[first], minlength=end - start))])
+                yield pa.record_batch({
+                    "key": batch.column("key").slice(start, end - start), "length": size.astype(np.int32),
+                    "first": pa.ListArray.from_arrays(offsets.astype(np.int32), shingle[first].view(np.int64))})
+
+    begun = bodies.mapInArrow(begin, "key binary, length int, first array<long>").join(unsettled, "key") \
+        .select("key", "length", F.posexplode("first").alias("at", "bucket"))
+    return stored(_shared_buckets(stored(begun, "first-shingles")).drop("size"), "beginnings")
+
+
+def _numbered_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(text index, shingle) in the order of texts, where a shingle's second occurrence counts as another one."""
+    owner, shingle, count = shingle_counts(*shingle_hashes(*word_hashes(texts)))
+    occurrence = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    return np.repeat(owner, count), mix(np.repeat(shingle, count) | (occurrence.astype(np.uint64) << np.uint64(40)))
+
+
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
+
+
+def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles fall into each slot of a fixed table.
+
+    Shingles that share a slot get the same frequency.  Any order finds all pairs; a good one compares fewer.
+    """
+    total = np.zeros(1 << _SLOT_BITS, dtype=np.int64)
+    for batch in batches:
+        for start, end in batches_by_size(batch.column("text")):
+            _, shingle = _numbered_shingles(batch.column("text").slice(start, end - start))
+            total += np.bincount(_slots(shingle), minlength=len(total))
+    slot = np.flatnonzero(total)
+    yield pa.record_batch({"slot": slot.astype(np.int32), "n": total[slot]})
+
+
+def _meeting_pairs(rooted: DataFrame, similarity: float) -> DataFrame:
+    """All pairs (a, b) of different classes that can be similar, given where a first common shingle stands.
+
+    Texts of x and y shingles are similar if they share ``similarity / (1 + similarity) * (x + y)``
+    of them, and after the first common one at most the rest of either text is shared.
+    """
+    share = similarity / (1 + similarity)
+    open_entries = rooted.join(_several_classes(rooted), "bucket")
+    shorter = open_entries.where(F.col("length") - F.col("at") >= 2 * share * F.col("length") - _SLACK)
+    return shorter.alias("x").join(open_entries.alias("y"), F.expr(f"""
+        x.bucket = y.bucket and x.root <> y.root and (x.length < y.length or (x.length = y.length and x.key < y.key))
+        and least(x.length - x.at, y.length - y.at) >= {share!r}D * (x.length + y.length) - {_SLACK!r}D""")) \
+        .select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct()
+
+
 def _shared_buckets(entries: DataFrame) -> DataFrame:
     """The entries (key, bucket) of buckets that hold several texts, with the buckets' sizes."""
     shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")

@@ -63,6 +63,23 @@ def test_classes_match_brute_force(documents):
     assert {r.doc_id: r.class_id for r in got} == dict(enumerate(root))
 
 
+def test_similar_pairs_among_many_texts_on_one_template_are_found(documents):
+    draw = random.Random(4)
+    word = lambda: "w" + str(draw.randrange(10 ** 6))
+    template, texts = [word() for _ in range(150)], []
+    for _ in range(400):  # made-up texts that are about 0.6 alike, and 40 copies with a few words changed
+        texts.append(template + [word() for _ in range(50)])
+    for i in range(40):
+        copy = list(texts[i])
+        for at in (20, 70, 120):
+            copy[at] = word()
+        texts.append(copy)
+    texts = [" ".join(text) for text in texts]
+    assert brute_force_similarity(texts[0], texts[1]) < 0.7 < 0.8 < brute_force_similarity(texts[0], texts[400])
+    got = near_duplicate_classes(documents([(i, t, None, None) for i, t in enumerate(texts)])).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: i % 400 for i in range(440)}
+
+
 def test_odd_rows_and_kept_columns(spark, documents):
     rows = [(1, None, None, None), (2, None, None, None), (3, "", None, None), (4, "", None, None),
             (5, "same", None, None), (5, "same", None, None), (None, "same", None, None), (6, "other", None, None)]
