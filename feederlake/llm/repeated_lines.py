@@ -2,8 +2,9 @@
 
 Every three consecutive lines of a text form a window.  A window that occurs
 more than once stays where it occurs first, in the order of doc_id and line,
-and the lines that its later occurrences cover are removed.  Each removed line
-thus has an earlier copy that stays.
+and the lines that its later occurrences cover are removed.  A line of more than
+``LONG_LINE_WORDS`` words is a passage by itself and also forms a window alone.
+Each removed line thus has an earlier copy that stays.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WINDOW_LINES = 3
+LONG_LINE_WORDS = 50
 
 
 def drop_repeated_lines(documents: DataFrame, lines: int = WINDOW_LINES) -> DataFrame:
@@ -25,11 +27,11 @@ def drop_repeated_lines(documents: DataFrame, lines: int = WINDOW_LINES) -> Data
     windows = named.where("text is not null").select("doc_id", "version", F.expr(r"""
         filter(transform(split(text, '\n'), (x, i) -> named_struct('at', i, 'line', trim(BOTH ' \t\r' FROM x))),
                x -> x.line <> '')""").alias("filled")) \
-        .where("size(filled) > 0").select("doc_id", "version", F.explode(F.expr(f"""
-        transform(sequence(0, greatest(size(filled) - {lines}, 0)), i -> named_struct(
-            'at', transform(slice(filled, i + 1, {lines}), x -> x.at),
-            'code', xxhash64(transform(slice(filled, i + 1, {lines}), x -> x.line)),
-            'check', hash(transform(slice(filled, i + 1, {lines}), x -> x.line))))""")).alias("window")) \
+        .where("size(filled) > 0").select("doc_id", "version", F.explode(F.expr(rf"""
+        transform(concat(
+            transform(sequence(0, greatest(size(filled) - {lines}, 0)), i -> slice(filled, i + 1, {lines})),
+            transform(filter(filled, x -> size(split(x.line, '\\s+')) > {LONG_LINE_WORDS}), x -> array(x))),
+        w -> named_struct('at', w.at, 'code', xxhash64(w.line), 'check', hash(w.line)))""")).alias("window")) \
         .select("doc_id", "version", "window.*")
     place = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("version"), F.col("at"))
     repeated = windows.groupBy("code", "check").agg(F.min(place).alias("first"), F.max(place).alias("last")) \
