@@ -34,7 +34,9 @@ def nearest_vectors(embeddings: DataFrame, neighbours: int = NEIGHBOURS, query_s
 
     Queries are the rows whose vec_id is divisible by ``query_step``; a query's
     candidates are all other rows.  A component x counts as floor(256 * x).  The
-    score is the integer inner product, and ties go to the smaller vec_id.  Null
+    score is the integer inner product, and ties go to the smaller vec_id.  A query
+    row that occurs several times is searched once; rows that share a vec_id but not
+    the vector are queries of their own, each with its own ranks.  Null
     vectors and vectors with null or non-finite components take no part, and
     vectors of different dimensions aren't compared.
     """
@@ -43,7 +45,7 @@ def nearest_vectors(embeddings: DataFrame, neighbours: int = NEIGHBOURS, query_s
     vectors = embeddings.where(sound & F.col("vec_id").isNotNull()).select(
         F.col("vec_id").cast("long").alias("vec_id"), F.size("embedding").alias("dimension"),
         F.expr(f"transform(embedding, x -> floor({SCALE} * double(x)))").alias("vector"))
-    queries = vectors.where(F.col("vec_id") % query_step == 0)
+    queries = vectors.where(F.col("vec_id") % query_step == 0).distinct().withColumn("query", F.xxhash64("vector"))
     n_rows, n_queries = vectors.agg(F.count("*"), F.count_if(F.col("vec_id") % query_step == 0)).first()
     row_blocks, query_blocks = (max(1, math.ceil(n / size)) for n, size in
                                 ((n_rows, ROWS_PER_BLOCK), (n_queries, QUERIES_PER_BLOCK)))
@@ -58,21 +60,23 @@ def nearest_vectors(embeddings: DataFrame, neighbours: int = NEIGHBOURS, query_s
     keys = ["dimension", "row_block", "query_block"]
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
-        found = {"query_id": [], "vec_id": [], "score": []}
+        found = {"query_id": [], "query": [], "vec_id": [], "score": []}
         if len(left) and len(right):
             dimension = left.column("dimension")[0].as_py()
             query_ids, query = _matrix(left, dimension)
+            codes = left.column("query").to_numpy()
             vec_ids, vector = _matrix(right, dimension)
             table = np.array(pivots.get(dimension, []), dtype=np.int64).reshape(-1, dimension)
             for row, best, scores in best_products(query_ids, query, vec_ids, vector, table, neighbours):
                 found["query_id"] += [int(query_ids[row])] * len(best)
+                found["query"] += [int(codes[row])] * len(best)
                 found["vec_id"] += vec_ids[best].tolist()
                 found["score"] += scores.tolist()
         return pa.table({name: pa.array(values, pa.int64()) for name, values in found.items()})
 
     candidates = asked.groupBy(*keys).cogroup(rows.groupBy(*keys)) \
-        .applyInArrow(search, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        .applyInArrow(search, "query_id long, query long, vec_id long, score long")
+    rank = F.row_number().over(Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "vec_id"))
     return candidates.withColumn("rank", rank).where(F.col("rank") <= neighbours) \
         .select("query_id", "rank", "vec_id", "score")
 

@@ -17,3 +17,10 @@ def test_matches_brute_force(spark):
         expected += [(query, rank + 1, int(i), int(score[i])) for rank, i in enumerate(best)]
     assert sorted(map(tuple, nearest_vectors(table).collect())) == expected
     assert nearest_vectors(table.limit(0)).count() == 0
+
+
+def test_a_repeated_query_row_is_searched_once(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(1, 20)] + [(50, [1.0, 0.0])] * 2 + [(100, [1.0, 0.0]), (100, [-1.0, 0.0])]
+    found = nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert [r.vec_id for r in sorted(found) if r.query_id == 50] == [19, 18, 17, 16, 15]
+    assert sorted(r["rank"] for r in found if r.query_id == 100) == [1, 1, 2, 2, 3, 3, 4, 4, 5, 5]
