@@ -3,8 +3,9 @@
 A language's profile is the list of its most frequent n-grams of one to three
 characters, counted over all its texts.  A document's own most frequent n-grams
 are compared with each profile: every n-gram adds the distance between its two
-ranks, or the length of the profile if the profile lacks it.  The language with
-the least total distance wins.
+ranks, or the length of a full profile if the profile lacks it.  The language with
+the least total distance wins.  Of a document's equally frequent n-grams, those
+that some profile holds come first.
 """
 
 from __future__ import annotations
@@ -17,14 +18,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .words import batches_by_size, text_bytes
+from .words import batches_by_size, mix, text_bytes
 
 PROFILE_SIZE = 300
 LONGEST_GRAM = 3
 UNKNOWN = "und"
 _SLOT_BITS = 20
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
-_ROWS = 1024
+_ROW_BITS = 10
+_ROWS = 1 << _ROW_BITS
 _TEXT_BYTES = 1 << 19
 
 
@@ -77,7 +79,7 @@ def identify(rows: DataFrame, profiles: dict[str, list[int]]) -> DataFrame:
         import pandas as pd
 
         column = pa.Array.from_pandas(texts, type=pa.large_string())
-        known, winners, scores = _columns(grams), [], []
+        known, winners, scores = _filled_slots(grams), [], []
         for start, end in batches_by_size(column, _TEXT_BYTES):
             for first in range(start, end, _ROWS):
                 part = column.slice(first, min(_ROWS, end - first))
@@ -152,10 +154,10 @@ def _slots(grams: np.ndarray) -> np.ndarray:
     return ((grams.view(np.uint64) * _SPREAD) >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
 
 
-def _columns(grams: np.ndarray) -> np.ndarray:
-    """A hashed table from n-gram to its column, or -1; one other n-gram in thousands finds a column too."""
-    known = np.full(1 << _SLOT_BITS, -1, dtype=np.int32)
-    known[_slots(grams)] = np.arange(len(grams))
+def _filled_slots(grams: np.ndarray) -> np.ndarray:
+    """A hashed table that rules out most n-grams that aren't among ``grams``."""
+    known = np.zeros(1 << _SLOT_BITS, dtype=bool)
+    known[_slots(grams)] = True
     return known
 
 
@@ -164,16 +166,29 @@ def _nearest(texts: pa.Array, grams: np.ndarray, known: np.ndarray, ranks: np.nd
     owner, code, filled = _grams(texts)
     if not len(ranks):
         return np.zeros(len(texts), dtype=np.int64), np.zeros(len(texts))
-    column = known[_slots(code)]
-    hit = column >= 0
-    counts = np.bincount(owner[hit] * len(grams) + column[hit], minlength=len(texts) * len(grams)) \
-        .reshape(len(texts), len(grams))
-    order = np.argsort(-counts, axis=1, kind="stable")[:, :PROFILE_SIZE]
-    present = np.take_along_axis(counts, order, axis=1) > 0
-    own_rank = np.arange(order.shape[1])
-    distance = np.stack([(np.abs(profile[order] - own_rank) * present).sum(axis=1) for profile in ranks], axis=1)
+    maybe = np.flatnonzero(known[_slots(code)])
+    column = np.minimum(np.searchsorted(grams, code[maybe]), len(grams) - 1)
+    same = grams[column] == code[maybe]
+    hit, column = maybe[same], column[same]
+    counts = np.bincount(owner[hit] * len(grams) + column, minlength=len(texts) * len(grams))
+    held = np.flatnonzero(counts)
+    other = np.ones(len(code), dtype=bool)
+    other[hit] = False
+    row_shift = np.uint64(64 - _ROW_BITS)
+    foreign, n_foreign = np.unique((owner[other].astype(np.uint64) << row_shift)
+                                   | (mix(code[other].view(np.uint64)) >> np.uint64(_ROW_BITS)), return_counts=True)
+    row = np.concatenate([held // len(grams), (foreign >> row_shift).astype(np.int64)])
+    column = np.concatenate([held % len(grams), np.full(len(foreign), len(grams))])
+    order = np.argsort((row << 40) - np.concatenate([counts[held], n_foreign]), kind="stable")
+    row, column = row[order], column[order]
+    own_rank = np.arange(len(row)) - np.searchsorted(row, row)
+    ranked = own_rank < PROFILE_SIZE
+    row, column, own_rank = row[ranked], column[ranked], own_rank[ranked]
+    distance = np.stack([np.bincount(row, np.where(profile[column] < PROFILE_SIZE, np.abs(profile[column] - own_rank),
+                                                   PROFILE_SIZE), minlength=len(texts))
+                         for profile in np.pad(ranks, ((0, 0), (0, 1)), constant_values=PROFILE_SIZE)], axis=1)
     winner = np.where(filled, distance.argmin(axis=1), len(ranks))
     ordered = np.sort(distance, axis=1)
-    second = ordered[:, 1] if ordered.shape[1] > 1 else np.maximum(present.sum(axis=1) * PROFILE_SIZE, 1)
+    second = ordered[:, 1] if ordered.shape[1] > 1 else np.maximum(np.bincount(row, minlength=len(texts)) * PROFILE_SIZE, 1)
     lead = np.where(filled, 1 - ordered[:, 0] / np.maximum(second, 1), 0.0)
     return winner, np.clip(np.where(second > 0, lead, 0.0), 0.0, 1.0)
