@@ -81,8 +81,13 @@ def _hypergeometric(random: np.random.Generator, good: int, bad: int, drawn: int
 
 
 def _shuffled(rows: DataFrame, shards: int, seed: int) -> DataFrame:
-    """Add shard and slot to rows that hold a random ``draw``; rows with equal draws are interchangeable."""
+    """Add shard and slot to rows that hold a random ``draw``.
+
+    Rows with equal draws are interchangeable.  They are numbered, so that each gets a place of its own.
+    """
     n_rows = rows.count()
+    copy = F.row_number().over(Window.partitionBy("draw").orderBy("draw"))
+    rows = rows.withColumn("copy", copy).withColumn("draw", F.xxhash64("draw", "copy"))
     n_buckets = min(max(FEWEST_BUCKETS, n_rows // ROWS_PER_BUCKET), MOST_BUCKETS)
     n_cells = max(1, n_buckets // shards)
     keyed = (rows.withColumn("bucket", F.pmod(F.xxhash64("draw", F.lit(seed)), F.lit(n_buckets)).cast("int"))

@@ -43,6 +43,15 @@ def test_shards_are_even_and_gapless(documents):
     assert shard_plan(documents([])).count() == 0
 
 
+def test_copies_of_a_row_are_placed_independently(documents):
+    places = defaultdict(list)
+    for row in shard_documents(documents([(i % 800, f"text {i % 800}", None, None) for i in range(1600)])).collect():
+        places[row.doc_id].append((row.shard, row.slot))
+    together = [abs(a[1] - b[1]) for a, b in places.values() if a[0] == b[0]]
+    assert 50 < len(together) < 150  # an eighth of 800 is expected
+    assert sum(gap == 1 for gap in together) < 10
+
+
 def test_matrix_keeps_both_margins():
     sent = communication_matrix([5, 0, 17, 3], 4, seed=1)
     assert sent.sum(axis=1).tolist() == [5, 0, 17, 3] and sent.sum(axis=0).tolist() == [7, 6, 6, 6]
