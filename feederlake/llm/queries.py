@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from .benchmark_leaks import benchmark_leaks
+from .byte_pairs import token_digests
+from .conversation_trie import conversation_nodes
 from .language import predict_language
 from .main_text import page_texts
 from .mixing import mix_plan
@@ -12,6 +16,7 @@ from .near_duplicates import near_duplicate_classes
 from .pivot_search import nearest_vectors
 from .quality import score_quality
 from .repeated_lines import drop_repeated_lines
+from .resampling import draw_like_target
 from .sharding import shard_plan
 from .toxicity import score_toxicity
 
@@ -68,3 +73,22 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def texts_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document's text without the passages of lines that occurred before."""
     return drop_repeated_lines(_table(spark, root, "documents"))
+
+
+def documents_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's importance for the benchmark's kind of text, and its rank if it was drawn."""
+    return draw_like_target(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def document_tokens(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token counts of every document, with digests of its token ids and of the text decoded from them.
+
+    ``tokenizer_dir`` holds the vocabulary file; by default the environment variable TOKENIZER_DIR names it.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return token_digests(_table(spark, root, "documents"), f"{folder}/byte_bpe_multi_50k.tiktoken")
+
+
+def conversation_prefixes(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct beginning of the conversations, with what computing it once saves."""
+    return conversation_nodes(_table(spark, root, "conversations"))
