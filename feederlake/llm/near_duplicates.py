@@ -16,8 +16,8 @@ classes.  Put the shingles of every text into one order, rare ones first.  Two
 similar texts share so many shingles that the first one they share stands near
 the beginning of both, so only texts that meet in such a beginning are compared.
 Texts on one template have their own words there, and don't meet.  Rounds with
-one drawn text per shingle join further classes until none is found; all pairs
-that are then left between different classes are compared.
+one drawn text per shingle join further classes as long as a round joins one text
+in a hundred; all pairs that are then left between different classes are compared.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .bagminhash import band_keys, signatures
@@ -37,6 +37,7 @@ from .words import batches_by_size, mix, shingle_counts, shingle_hashes, word_ha
 SIMILARITY = 0.8
 BANDS = 20
 ROWS = 4
+WORTHWHILE = 100
 _SLOT_BITS = 20
 _SLACK = 1e-6  # for rounding, in shingles
 
@@ -69,13 +70,12 @@ def drop_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -
     classes = _text_classes(documents, texts, similarity)
     rank = F.struct(F.col("first_id").isNull(), F.col("first_id"), F.col("key"))
     kept = texts.select("key", "first_id").join(classes, "key", "left").groupBy(F.coalesce("root", "key")) \
-        .agg(F.min(rank)["key"].alias("_kept"))
-    keyed = documents.withColumn("_key", text_key("text"))
-    first = Window.partitionBy("_key").orderBy(F.col("doc_id").asc_nulls_last())
-    one_each = keyed.where("_key is not null").withColumn("_place", F.row_number().over(first)) \
-        .where("_place = 1").drop("_place")
-    survivors = one_each.join(kept, F.col("_key") == F.col("_kept"), "left_semi")
-    return survivors.unionByName(keyed.where("_key is null")).drop("_key")
+        .agg(F.min(rank)["key"].alias("kept"))
+    rows = documents.select(F.struct("*").alias("document"), "doc_id", text_key("text").alias("key"))
+    first = Window.partitionBy("key").orderBy(F.col("doc_id").asc_nulls_last())
+    one_each = rows.where("key is not null").withColumn("place", F.row_number().over(first)).where("place = 1")
+    survivors = one_each.join(kept, F.col("key") == F.col("kept"), "left_semi").select("document.*")
+    return survivors.unionByName(rows.where("key is null").select("document.*"))
 
 
 def _banded_texts(documents: DataFrame) -> DataFrame:
@@ -117,20 +117,28 @@ def _text_classes(documents: DataFrame, texts: DataFrame, similarity: float) ->
     links = stored(_similar(_led_pairs(central), bodies, similarity), "similar-texts")
     classes = stored(components(links), "text-classes")
     beginnings = _beginnings(members, classes, bodies, similarity)
-    turn = 0
-    while True:
+    n_texts = candidates.count()
+    turn, joined = 0, n_texts
+    while joined * WORTHWHILE >= n_texts and joined:
         rooted = _rooted(beginnings, classes)
-        drawn = rooted.select("bucket", "key", "root", F.struct(F.xxhash64("key", F.lit(turn)), "key").alias("claim"))
-        found = stored(_similar(_led_pairs(drawn), bodies, similarity), "similar-texts")
-        last = found.isEmpty()
-        if last:
-            found = stored(_similar(_meeting_pairs(rooted, similarity), bodies, similarity), "similar-texts")
-        if not found.isEmpty():
-            links = links.unionByName(found)
-            classes = stored(components(links), "text-classes")
-        if last:
-            return classes.select(F.col("node").alias("key"), "root")
+        drawn = rooted.withColumn("claim", F.struct(F.xxhash64("key", F.lit(turn)), "key"))
+        found = stored(_similar(_led_pairs(drawn, similarity), bodies, similarity), "similar-texts")
+        joined = found.count()
+        classes = _merged(classes, found) if joined else classes
         turn += 1
+    rest = stored(_similar(_meeting_pairs(_rooted(beginnings, classes), similarity), bodies, similarity), "similar-texts")
+    classes = classes if rest.isEmpty() else _merged(classes, rest)
+    return classes.select(F.col("node").alias("key"), "root")
+
+
+def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """The classes (node, root) after more links (a, b).  Only the classes that they tie are worked on."""
+    ends = links.select(F.explode(F.array("a", "b")).alias("key"), F.struct("a", "b").alias("link"))
+    between = _rooted(ends, classes).groupBy("link").agg(F.min("root").alias("a"), F.max("root").alias("b"))
+    moved = components(between.select("a", "b")).select(F.col("node").alias("root"), F.col("root").alias("new"))
+    known = classes.unionByName(links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+                                .join(classes, "node", "left_anti").withColumn("root", F.col("node")))
+    return stored(known.join(moved, "root", "left").select("node", F.coalesce("new", "root").alias("root")), "text-classes")
 
 
 def _rooted(entries: DataFrame, classes: DataFrame) -> DataFrame:
@@ -202,17 +210,12 @@ def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _meeting_pairs(rooted: DataFrame, similarity: float) -> DataFrame:
-    """All pairs (a, b) of different classes that can be similar, given where a first common shingle stands.
-
-    Texts of x and y shingles are similar if they share ``similarity / (1 + similarity) * (x + y)``
-    of them, and after the first common one at most the rest of either text is shared.
-    """
-    share = similarity / (1 + similarity)
+    """All pairs (a, b) of different classes that can be similar, given where a first common shingle stands."""
     open_entries = rooted.join(_several_classes(rooted), "bucket")
-    shorter = open_entries.where(F.col("length") - F.col("at") >= 2 * share * F.col("length") - _SLACK)
-    return shorter.alias("x").join(open_entries.alias("y"), F.expr(f"""
-        x.bucket = y.bucket and x.root <> y.root and (x.length < y.length or (x.length = y.length and x.key < y.key))
-        and least(x.length - x.at, y.length - y.at) >= {share!r}D * (x.length + y.length) - {_SLACK!r}D""")) \
+    shorter = open_entries.where(_can_be_similar("length", "at", "length", "at", similarity))
+    in_order = F.expr("x.length < y.length or (x.length = y.length and x.key < y.key)")
+    return shorter.alias("x").join(open_entries.alias("y"), F.expr("x.bucket = y.bucket and x.root <> y.root") & in_order
+                                   & _can_be_similar("x.length", "x.at", "y.length", "y.at", similarity)) \
         .select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct()
 
 
@@ -222,16 +225,32 @@ def _shared_buckets(entries: DataFrame) -> DataFrame:
     return entries.join(shared, "bucket")
 
 
-def _led_pairs(entries: DataFrame) -> DataFrame:
-    """Pairs (a, b) of each text with the one of greatest claim in its bucket, if their classes differ."""
+def _led_pairs(entries: DataFrame, similarity: float | None = None) -> DataFrame:
+    """Pairs (a, b) of each text with the one of greatest claim in its bucket, if their classes differ.
+
+    With ``similarity``, entries have a length and a place, and only pairs that can be similar are given.
+    """
+    columns = ["claim", "root"] if similarity is None else ["claim", "root", "length", "at"]
     leaders = entries.groupBy("bucket").agg(
-        F.max(F.struct("claim", "root")).alias("leader"), F.min("root").alias("low"), F.max("root").alias("high")) \
-        .where("low <> high").select("bucket", F.col("leader.claim.key").alias("other"),
-                                     F.col("leader.root").alias("other_root"))
-    return entries.join(leaders, "bucket").where("root <> other_root") \
+        F.max(F.struct(*columns)).alias("leader"), F.min("root").alias("low"), F.max("root").alias("high")) \
+        .where("low <> high").select("bucket", F.col("leader.claim.key").alias("other"), "leader")
+    met = F.lit(True) if similarity is None else \
+        _can_be_similar("length", "at", "leader.length", "leader.at", similarity)
+    return entries.join(leaders, "bucket").where((F.col("root") != F.col("leader.root")) & met) \
         .select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct()
 
 
+def _can_be_similar(length: str, at: str, other_length: str, other_at: str, similarity: float) -> Column:
+    """Whether two texts whose first common shingle stands at these places can share enough.
+
+    Texts of x and y shingles are similar if they share ``similarity / (1 + similarity) * (x + y)``
+    of them, and after the first common one at most the rest of either text is shared.
+    """
+    share = similarity / (1 + similarity)
+    rest = F.least(F.col(length) - F.col(at), F.col(other_length) - F.col(other_at))
+    return rest >= share * (F.col(length) + F.col(other_length)) - _SLACK
+
+
 def _similar(pairs: DataFrame, bodies: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose shingle multisets reach ``similarity``."""
     with_texts = (pairs.join(bodies.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")

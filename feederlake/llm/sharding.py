@@ -6,6 +6,7 @@ distribution makes every assignment of rows to shards equally likely and fixes
 the shard sizes in advance.  Each bucket permutes its rows and deals them out
 by its line of the matrix; then each shard permutes what it received.
 
+Only row numbers and hashes are permuted; each text moves once, to its place.
 The matrix is the only thing the driver sees: one small line per bucket.  The
 second permutation works in cells of a shard, so no task holds a whole shard.
 """
@@ -19,6 +20,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .tables import stored
+
 SHARDS = 8
 ROWS_PER_BUCKET = 1_000_000
 FEWEST_BUCKETS = 256
@@ -47,8 +50,10 @@ def shard_documents(documents: DataFrame, shards: int = SHARDS, seed: int = 0) -
     Columns of the input that have these names are replaced.
     """
     others = [c for c in documents.columns if c not in ("shard", "slot")]
-    rows = documents.select(F.struct(*others).alias("document"), F.xxhash64("doc_id", "text").alias("draw"))
-    return _shuffled(rows, shards, seed).select("document.*", "shard", "slot")
+    rows = stored(documents.select(F.monotonically_increasing_id().alias("row"), F.xxhash64("doc_id", "text").alias("draw"),
+                                   F.struct(*others).alias("document")), "numbered-documents")
+    places = stored(_shuffled(rows.select("row", "draw"), shards, seed).select("row", "shard", "slot"), "places")
+    return rows.join(places, "row").select("document.*", "shard", "slot")
 
 
 def communication_matrix(bucket_sizes: list[int], shards: int, seed: int) -> np.ndarray:
