@@ -15,9 +15,10 @@ Then no pair may be missed among the texts whose buckets still hold several
 classes.  Put the shingles of every text into one order, rare ones first.  Two
 similar texts share so many shingles that the first one they share stands near
 the beginning of both, so only texts that meet in such a beginning are compared.
-Texts on one template have their own words there, and don't meet.  Rounds with
-one drawn text per shingle join further classes as long as a round joins one text
-in a hundred; all pairs that are then left between different classes are compared.
+Texts on one template have their own words there, and don't meet.  Where over a
+thousand texts still meet, rounds with one drawn text per shingle first join further
+classes, as long as a round joins one text in a hundred.  All pairs that are then
+left between different classes are compared.
 """
 
 from __future__ import annotations
@@ -37,6 +38,7 @@ from .words import batches_by_size, mix, shingle_counts, shingle_hashes, word_ha
 SIMILARITY = 0.8
 BANDS = 20
 ROWS = 4
+CROWDED = 1000
 WORTHWHILE = 100
 _SLOT_BITS = 20
 _SLACK = 1e-6  # for rounding, in shingles
@@ -117,11 +119,11 @@ def _text_classes(documents: DataFrame, texts: DataFrame, similarity: float) ->
     links = stored(_similar(_led_pairs(central), bodies, similarity), "similar-texts")
     classes = stored(components(links), "text-classes")
     beginnings = _beginnings(members, classes, bodies, similarity)
-    n_texts = candidates.count()
+    crowded = beginnings.where(F.col("size") > CROWDED)
+    n_texts = crowded.select("key").distinct().count()
     turn, joined = 0, n_texts
     while joined * WORTHWHILE >= n_texts and joined:
-        rooted = _rooted(beginnings, classes)
-        drawn = rooted.withColumn("claim", F.struct(F.xxhash64("key", F.lit(turn)), "key"))
+        drawn = _rooted(crowded, classes).withColumn("claim", F.struct(F.xxhash64("key", F.lit(turn)), "key"))
         found = stored(_similar(_led_pairs(drawn, similarity), bodies, similarity), "similar-texts")
         joined = found.count()
         classes = _merged(classes, found) if joined else classes
@@ -154,7 +156,7 @@ def _several_classes(rooted: DataFrame) -> DataFrame:
 
 
 def _beginnings(members: DataFrame, classes: DataFrame, bodies: DataFrame, similarity: float) -> DataFrame:
-    """The first shingles of texts that share a bucket with another class: (bucket, key, length, at).
+    """The first shingles of texts that share a bucket with another class: (bucket, key, length, at, size).
 
     Here a bucket is a shingle that several of these texts begin with, ``at`` its
     place in the text's order and ``length`` the text's number of shingles.
@@ -181,7 +183,7 @@ def _beginnings(members: DataFrame, classes: DataFrame, bodies: DataFrame, simil
 
     begun = bodies.mapInArrow(begin, "key binary, length int, first array<long>").join(unsettled, "key") \
         .select("key", "length", F.posexplode("first").alias("at", "bucket"))
-    return stored(_shared_buckets(stored(begun, "first-shingles")).drop("size"), "beginnings")
+    return stored(_shared_buckets(stored(begun, "first-shingles")), "beginnings")
 
 
 def _numbered_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -91,3 +91,11 @@ def test_odd_rows_and_kept_columns(spark, documents):
     assert kept.columns == clashing.columns
     assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 3, 5, 6]
     assert near_duplicate_classes(documents([])).count() == 0
+
+
+def test_columns_of_any_name_survive(spark):
+    rows = spark.createDataFrame([(1, "one two three four five six", 7, "x"), (2, "one two three four five six", 8, "y"),
+                                  (None, None, 9, None)], "doc_id long, text string, _key int, place string")
+    kept = drop_near_duplicates(rows)
+    assert kept.columns == rows.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(map(tuple, rows.where("_key <> 8").collect()), key=str)
