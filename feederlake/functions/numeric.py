@@ -13,9 +13,9 @@ from pyspark.sql.types import DecimalType
 
 
 def int_div(a: Column, b: Column) -> Column:
-    """Floor division of non-negative LONG columns (SQL ``div``)."""
+    """Floor division of non-negative LONG columns (SQL ``div``); NULL when the divisor is 0."""
     a = a.cast("long")
-    b = b.cast("long")
+    b = F.nullif(b.cast("long"), F.lit(0).cast("long"))
     return ((a - F.pmod(a, b)) / b).cast("long")
 
 
@@ -45,3 +45,10 @@ def bucket_15min(ts: Column) -> Column:
     micros = F.unix_micros(ts)
     width = 900 * 1_000_000
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(width)))
+
+
+def plain_number(name: str) -> Column:
+    """A double as text without an exponent: ``12500000.0``, not ``1.25E7``."""
+    text = F.col(name).cast("string")
+    digits = F.format_string("%s", text.try_cast("decimal(38,12)"))
+    return F.when(text.contains("E"), F.regexp_replace(digits, r"(\.\d+?)0+$", "$1")).otherwise(text)

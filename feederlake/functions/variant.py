@@ -92,45 +92,6 @@ def first_present(*vals: Column) -> Column:
     return out
 
 
-def number(v: Column) -> Column:
-    """Lenient number rule (see module docstring) as DOUBLE."""
-    k = scalar_kind(v)
-    txt = as_text(v)
-    d = F.try_variant_get(v, "$", "double")
-    text_value = F.when(txt.rlike(DECIMAL_TEXT), F.trim(txt).try_cast("double"))
-    value = (
-        F.when(k == '"', text_value)
-        .when(k == "t", F.lit(1.0))
-        .when(k == "f", F.lit(0.0))
-        .when(k.isin("{", "[", "n"), F.lit(None).cast("double"))
-        .otherwise(d)
-    )
-    return F.when(~F.isnan(value) & (F.abs(value) != float("inf")), value)
-
-
-def flag(v: Column) -> Column:
-    """Flag rule (see module docstring) as INT 0/1."""
-    k = scalar_kind(v)
-    return (
-        F.when(k == '"', F.when(F.upper(F.trim(as_text(v))) == "TRUE", 1).otherwise(0))
-        .when(truthy(v), 1)
-        .otherwise(0)
-        .cast("int")
-    )
-
-
-def id_text(v: Column) -> Column:
-    """An identifier as text when truthy: strings as sent, numbers in decimal form."""
-    return F.when(truthy(v), as_text(v))
-
-
-# --------------------------------------------------------------------------- facets
-# Facets are three plain columns per value -- ``<name>_k`` (kind character),
-# ``<name>_t`` (text) and ``<name>_n`` (double) -- computed once in one projection.
-# Rules written over facets reference small attributes instead of repeating the
-# variant extraction, which keeps generated code small and each value decoded once.
-
-
 def facets(name: str, v: Column, container: bool = False) -> list[Column]:
     """Facet columns of one variant value.  With ``container`` the kind of objects
     and arrays is decided without serialising them."""

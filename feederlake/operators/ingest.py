@@ -19,12 +19,24 @@ KEY = ["meter_id", "meter_ts"]
 
 def first_arrivals(normalized: DataFrame) -> DataFrame:
     """One canonical reading per (meter_id, meter_ts): the smallest (seq, entry) wins."""
+    return numbered_arrivals(normalized).select(*READING_COLUMNS)
+
+
+def numbered_arrivals(normalized: DataFrame) -> DataFrame:
+    """``first_arrivals`` with the seq and entry of each reading, so that batches which
+    arrive in any order can be merged by the same rule."""
     w = Window.partitionBy(*KEY).orderBy(F.col("seq").asc(), F.col("entry").asc())
     return (normalized.where(F.col("reason").isNull() if "reason" in normalized.columns else F.lit(True))
             .select("seq", "entry", *READING_COLUMNS)
             .withColumn("_rank", F.row_number().over(w))
             .where(F.col("_rank") == 1)
-            .select(*READING_COLUMNS))
+            .drop("_rank"))
+
+
+def routed(normalized: DataFrame) -> DataFrame:
+    """Entries that name a meter, also where their values can't be used."""
+    return normalized.where(F.col("meter_id").isNotNull() & (
+        F.col("reason").isNull() | F.col("reason").isin("unknown_shape", "bad_value")))
 
 
 def with_event_date(readings: DataFrame) -> DataFrame:

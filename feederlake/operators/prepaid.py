@@ -118,7 +118,7 @@ def merge_prepaid_meters(meters: DataFrame, changes: DataFrame) -> DataFrame:
     per = changes.groupBy("meter_serial").agg(
         F.max_by(F.col("tariff_naira_kwh"), F.when(F.col("tariff_naira_kwh").isNotNull(), order)).alias("c_tariff"),
         F.max_by(F.col("new_status"), F.when(valid_status, order)).alias("c_status"),
-        F.min("changed_at").alias("c_first"))
+        F.min_by("changed_at", "change_id").alias("c_first"))
     j = meters.withColumn("_known", F.lit(True)).join(per, "meter_serial", "full")
     is_new = F.col("_known").isNull()
     return j.select(
@@ -178,7 +178,7 @@ def credit_attempts(attempts: DataFrame, ledger: DataFrame, meters: DataFrame,
     pre = (F.when(is_redeem,
                   F.when(F.col("_owner").isNull() | F.col("customer_id").isNull()
                          | (F.col("_owner") != F.col("customer_id")), "not_owned")
-                  .when(F.length(digits) != TOKEN_DIGITS, "malformed"))
+                  .when(F.coalesce(F.length(digits), F.lit(0)) != TOKEN_DIGITS, "malformed"))
            .otherwise(F.when(F.col("_mstatus").isNull() | (F.col("_mstatus") == "decommissioned"),
                              "meter_decommissioned")))
     a = a.withColumn("pre", pre).withColumn("digits", F.when(is_redeem, digits))

@@ -89,6 +89,38 @@ def rollups_15min(readings: DataFrame, cfg: Thresholds = DEFAULT) -> DataFrame:
             .withColumn("total_count", F.col("total_count").cast("long")))
 
 
+def partial_rollups(readings: DataFrame, cfg: Thresholds = DEFAULT) -> DataFrame:
+    """What both 15-minute rollups need to know of some readings: sums, counts and extremes
+    per meter and bucket.  Partial rollups of disjoint readings can be merged."""
+    lat = latency_s()
+    return (readings.groupBy("meter_id", bucket_15min(F.col("meter_ts")).alias("bucket"))
+            .agg(*[f(m).alias(f"{kind}_{m}") for m in MEAN_MEASURES for kind, f in (("sum", F.sum), ("n", F.count))],
+                 *[F.max(m).alias(f"max_{m}") for m in MAX_REGISTERS], F.sum(lat).alias("sum_latency_s"),
+                 F.max(lat).alias("max_latency_s"), F.count_if(lat > BUFFERED_AFTER_S).alias("n_buffered"),
+                 *[c.alias(f"{kind}_uptime_{i}") for i, (kind, c) in enumerate(zip(_UPTIME_MERGES, _uptime_aggs(cfg)))]))
+
+
+_UPTIME_MERGES = ["n", "n", "n", "min", "max"]
+_MERGES = {"sum": F.sum, "n": F.sum, "min": F.min, "max": F.max}
+
+
+def merge_partial_rollups(partials: DataFrame) -> DataFrame:
+    """One partial rollup per meter and bucket from several."""
+    return partials.groupBy("meter_id", "bucket").agg(
+        *[_MERGES[c.split("_", 1)[0]](c).alias(c) for c in partials.columns if c.split("_", 1)[0] in _MERGES])
+
+
+def finished_rollups(partials: DataFrame) -> DataFrame:
+    """The columns of ``rollups_15min`` from merged partial rollups."""
+    total = F.col("n_uptime_0")
+    mean = lambda name, n: F.try_divide(F.col(f"sum_{name}"), n).alias(f"avg_{name}")
+    uptime = [F.col(f"{kind}_uptime_{i}").alias(name) for i, (kind, name) in enumerate(zip(_UPTIME_MERGES, UPTIME_COLUMNS[2:]))]
+    return partials.select(
+        "meter_id", "bucket", total.alias("received_count"), *[mean(m, F.col(f"n_{m}")) for m in MEAN_MEASURES],
+        *[f"max_{m}" for m in MAX_REGISTERS], mean("latency_s", total), "max_latency_s",
+        F.col("n_buffered").alias("buffered_count"), *uptime)
+
+
 DAILY_MEANS = ["avg_voltage_l1", "avg_voltage_l2", "avg_voltage_l3", "avg_frequency",
                "avg_power_factor", "avg_active_power", "avg_latency_s"]
 DAILY_COLUMNS = ["meter_id", "day", "received_count", *DAILY_MEANS[:-1], "max_active_energy", "avg_latency_s",

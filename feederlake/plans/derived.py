@@ -1,8 +1,8 @@
 """Derived tables shared by the reports and by all sessions, written once per input.
 
-Reports never re-parse the message log: the canonical readings, the rollups, daily
-DAR and the latest readings are written once as committed snapshots under the
-shared folder.  Their key is a fingerprint of the raw files they come from (path,
+Reports never re-parse the message log.  The readings, and the large tables computed
+from them date by date, grow with the log (see ``growing``).  Registries, events and
+report tables are written once as committed snapshots under the shared folder.  Their key is a fingerprint of the raw files they come from (path,
 length and modification time, read through the Hadoop FileSystem API) and of the
 parameters they were computed with, so a stale table is never read.
 """
@@ -15,23 +15,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ..sources.tables import table_path
+from ..sources.tables import input_files, table_path
 from .store import TableStore
 from .workspace import shared_folder
 
 # Part of every key: raise it when a rule that shapes the stored tables changes.
-RULES_VERSION = 2
+RULES_VERSION = 3
 
 
 def fingerprint(spark: SparkSession, root: str, tables: list[str], **params) -> str:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     parts = [str(RULES_VERSION), repr(sorted(params.items()))]
     for name in sorted(tables):
-        p = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
-        fs = p.getFileSystem(conf)
-        for st in fs.listStatus(p):
-            parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+        parts += [f"{path}|{length}|{modified}" for path, length, modified in input_files(spark, table_path(root, name))]
     return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:20]
 
 

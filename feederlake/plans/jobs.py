@@ -15,70 +15,70 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
+from ..functions.numeric import plain_number
 from ..operators import ingest as I
 from ..operators import prepaid as P
 from ..operators import registry as REG
 from ..operators import rollups as RU
 from ..sources import messages as M
-from ..sources.tables import READING_COLUMNS, READINGS, SCHEMAS
+from ..sources.tables import READING_COLUMNS, SCHEMAS
+from .growing import ReadingTables, batch_key
 from .store import TableStore
 from .workspace import new_workspace
 
 
 class IngestJob:
-    """Message log -> readings (partitioned by event date), dead letters, registry,
-    counters."""
+    """Message log -> readings (partitioned by event date), dead letters, registry, counters.
+
+    Batches may come in any order, and one that comes again changes nothing."""
 
     def __init__(self, store: TableStore, vendor_topic: str = M.VENDOR_TOPIC):
         self.store = store
         self.vendor_topic = vendor_topic
+        self.tables = ReadingTables(store, vendor_topic).resume()
 
     @classmethod
     def in_new_workspace(cls, spark: SparkSession, **kw) -> "IngestJob":
         return cls(TableStore(spark, new_workspace(spark, "ingest")), **kw)
 
     def readings(self) -> DataFrame:
-        df = self.store.read("readings", StructType([*READINGS.fields, StructField("meter_date", DateType())]))
-        return df if df is not None else self.store.spark.createDataFrame([], READINGS)
+        return self.tables.readings().drop("seq", "entry")
+
+    def dead_letters(self) -> DataFrame | None:
+        letters = self.store.read("dead_letters")
+        return letters if letters is None else letters.drop("part", "arrived").dropDuplicates(["seq", "entry"])
 
     def registry(self) -> DataFrame | None:
         return self.store.read("registry")
 
     def run(self, messages: DataFrame, registry: DataFrame | None = None) -> DataFrame:
         """Ingest one batch of messages; returns the run's counters (one row)."""
-        spark = self.store.spark
-        n = M.normalize(messages, self.vendor_topic)
+        store, batch = self.store, batch_key(messages)
         # Keep the payload only where a dead letter needs its excerpt, then cut the
         # lineage once: readings, dead letters and registry updates all read this.
+        n = M.normalize(messages, self.vendor_topic)
         n = n.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload"))).checkpoint(eager=True)
-
-        arrivals = I.with_event_date(I.first_arrivals(n)).checkpoint(eager=True)
-        new = I.unseen(arrivals, self.store.read("readings", arrivals.schema)).checkpoint(eager=True)
-        self.store.append(new, "readings", ["meter_date"])
+        known = self.tables.readings() if self.tables.batches else None
+        self.tables.add_entries(n, batch)
+        arrivals = self.tables.batch_readings(batch)
 
         rejected = M.rejections(n)
-        old_dead = self.store.read("dead_letters", rejected.schema)
-        if old_dead is not None:
-            rejected = rejected.join(old_dead.select("seq", "entry"), ["seq", "entry"], "left_anti")
-        rejected = rejected.checkpoint(eager=True)
-        self.store.append(rejected, "dead_letters")
+        counted = rejected.where(F.lit(not store.has_part("dead_letters", batch)))
+        store.write_parts(rejected.select("*", F.to_date("received_ts").alias("arrived"), F.lit(batch).alias("part")),
+                          "dead_letters", [batch], "arrived")
 
         current = self.registry()
         if current is None:
             current = registry
         if current is not None:
-            routed = n.where(F.col("meter_id").isNotNull() & (
-                F.col("reason").isNull() | F.col("reason").isin("unknown_shape", "bad_value")))
             # All accepted readings, not only new ones: a replay after a crash finds its readings stored
             # but their meters perhaps not yet registered.
-            updated = REG.tag_controllers(REG.auto_register(current, arrivals.select(*READING_COLUMNS)), routed)
-            self.store.write_snapshot(updated, "registry")
+            store.write_snapshot(REG.tag_controllers(REG.auto_register(current, arrivals), I.routed(n)), "registry")
 
-        stats = I.ingest_stats(messages, new, rejected, self.vendor_topic) \
+        stats = I.ingest_stats(messages, I.unseen(arrivals, known), counted, self.vendor_topic) \
             .withColumn("run_at", F.current_timestamp())
-        self.store.append(stats, "ingest_stats")
-        return spark.read.parquet(self.store.path("ingest_stats")).orderBy(F.col("run_at").desc()).limit(1) \
-            .drop("run_at")
+        store.append(stats, "ingest_stats")
+        return store.read("ingest_stats").orderBy(F.col("run_at").desc()).limit(1).drop("run_at")
 
 
 class PrepaidReportJob:
@@ -165,7 +165,7 @@ def change_registry(store: TableStore, registry: DataFrame, changes: DataFrame)
 
 # Tables that hold rows of meters, with the date column that partitions them.
 METER_TABLES = {"readings": "meter_date", "meter_events": "event_date", "rollup_15min": "bucket_date",
-                "rollup_daily": "day"}
+                "rollups_15min": "bucket_date", "rollup_daily": "day", "dar_daily": "day", "latest_by_date": "meter_date"}
 
 
 def purge_meters(store: TableStore, registry: DataFrame, changes: DataFrame) -> DataFrame:
@@ -177,6 +177,12 @@ def purge_meters(store: TableStore, registry: DataFrame, changes: DataFrame) ->
     counts = store.write_snapshot(
         REG.purge_counts(outcomes, store.read("readings"), store.read("meter_events")), "purges")
     purged = counts.where(F.col("outcome") == "purged").select("meter_id").distinct()
+    remove_meters(store, purged)
+    return counts
+
+
+def remove_meters(store: TableStore, purged: DataFrame) -> None:
+    """Remove all rows of the meters ``purged`` (meter_id) from the tables in ``METER_TABLES``."""
     for name, date in METER_TABLES.items():
         table = store.read(name)
         if table is None:
@@ -185,7 +191,6 @@ def purge_meters(store: TableStore, registry: DataFrame, changes: DataFrame) ->
         if dates:
             kept = table.where(F.col(date).isin(dates)).join(purged, "meter_id", "left_anti")
             store.swap_partitions(kept, name, date, values=dates)
-    return counts
 
 
 class RollupTables:
@@ -245,8 +250,8 @@ def export_readings_csv(readings: DataFrame, start: dt.date, end: dt.date, folde
         r = r.where(F.col("meter_id") == meter_id)
     iso = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
     cols = [c for c in READING_COLUMNS if c != "controller_id"]
-    out = r.select(*[F.date_format(c, iso).alias(c) if c in ("meter_ts", "received_ts") else F.col(c).cast("string")
-                     for c in cols])
+    out = r.select(*[F.date_format(c, iso).alias(c) if c in ("meter_ts", "received_ts") else plain_number(c).alias(c)
+                     if dict(r.dtypes)[c] == "double" else F.col(c).cast("string") for c in cols])
     (out.orderBy("meter_id", "meter_ts").write.mode("errorifexists").option("header", True)
      .option("nullValue", "").option("emptyValue", "")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(folder))

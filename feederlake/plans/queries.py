@@ -13,12 +13,12 @@ the session's checkpoint folder and return what they wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
 
 from ..config import DEFAULT, Thresholds, configure
 from ..operators import compliance as R
@@ -30,15 +30,17 @@ from ..operators import registry as REG
 from ..operators import rollups as RU
 from ..sources import hooks as H
 from ..sources import messages as M
-from ..sources.tables import READING_COLUMNS, READINGS, SCHEMAS, load, table_path
-from .derived import derived
+from ..sources.tables import READING_COLUMNS, load, table_path
+from .derived import RULES_VERSION, derived, fingerprint
+from .growing import ReadingTables, reading_tables
 from .jobs import IngestJob, PrepaidReportJob, RollupTables, change_registry, quarantine_reports
 from .jobs import compact_readings as compact
 from .jobs import export_readings_csv as export
 from .jobs import purge_meters as purge
+from .jobs import remove_meters
 from .jobs import update_prepaid_registry as update_prepaid
 from .store import TableStore
-from .workspace import new_workspace
+from .workspace import new_workspace, shared_folder
 
 UTC = dt.timezone.utc
 
@@ -69,6 +71,7 @@ class Snapshot:
     usage_refresh: dt.datetime = _ts("2026-03-09T01:00:00")
     acceptance_start: dt.datetime = _ts("2026-03-05T00:00:00")
     acceptance_end: dt.datetime = _ts("2026-03-07T00:00:00")
+    last_run: dt.datetime = _ts("2026-03-07T00:00:00")
     realtime_cutoff: dt.datetime = _ts("2026-03-07T00:00:00")
 
 
@@ -114,12 +117,18 @@ class Inputs:
         return self._memo((name, tuple(sorted(params.items()))), lambda: derived(
             self.spark, self.root, list(sources), name, build, partition_by, schema, **params))
 
+    @property
+    def reading_tables(self) -> ReadingTables:
+        """The stored tables made from the message log, with newly arrived files added."""
+        path = table_path(self.root, "meter_messages")
+        folder = hashlib.sha256(f"{RULES_VERSION}|{path}".encode()).hexdigest()[:20]
+        return self._memo("reading_tables", lambda: reading_tables(
+            self.spark, f"{shared_folder(self.spark)}/derived/log-{folder}", path))
+
     @property
     def readings_by_date(self) -> DataFrame:
         """All readings (first arrival per meter and device time), partitioned by ``meter_date``."""
-        schema = StructType([*READINGS.fields, StructField("meter_date", DateType())])
-        return self.stored("readings", lambda: I.with_event_date(I.first_arrivals(self.normalized)),
-                           partition_by=["meter_date"], schema=schema)
+        return self._memo("readings", lambda: self.reading_tables.readings().drop("seq", "entry"))
 
     @property
     def readings(self) -> DataFrame:
@@ -140,21 +149,26 @@ class Inputs:
     @property
     def registry(self) -> DataFrame:
         """feeder_meters plus auto-registered meters."""
-        return self.stored("registry", lambda: REG.auto_register(self.table("feeder_meters"), self.readings),
-                           REGISTRY_SOURCES)
+        return self.stored("registry", lambda: self.reading_tables.registry(self.table("feeder_meters")), REGISTRY_SOURCES)
 
     @property
     def tagged_registry(self) -> DataFrame:
         """The registry with the gateway that each meter publishes through."""
-        def build():
-            routed = M.entries(self.messages).where(F.col("reason").isNull())
-            return REG.tag_controllers(self.registry, routed)
-        return self.stored("tagged_registry", build, REGISTRY_SOURCES, schema=SCHEMAS["feeder_meters"])
+        return self.stored("tagged_registry", lambda: REG.tag_controllers(self.registry, self.reading_tables.gateways()),
+                           REGISTRY_SOURCES)
+
+    @property
+    def latest_by_date(self) -> DataFrame:
+        """Each meter's latest reading of each date."""
+        def build(days):
+            readings = MON.visible(self.reading_tables.readings(days), self.snap.as_of)
+            return MON.latest_readings(readings).withColumn("meter_date", F.to_date("meter_ts"))
+        return self.reading_tables.by_date("latest_by_date", "meter_date", build, as_of=self.snap.as_of)
 
     @property
     def latest(self) -> DataFrame:
-        """The latest reading of every meter."""
-        return self.stored("latest_readings", lambda: MON.latest_readings(self.visible), as_of=self.snap.as_of)
+        """The latest reading of every meter, from those of each date."""
+        return self.stored("latest_readings", lambda: MON.latest_readings(self.latest_by_date), as_of=self.snap.as_of)
 
     @property
     def status(self) -> DataFrame:
@@ -163,10 +177,12 @@ class Inputs:
     def rollups(self, as_of: dt.datetime | None = None) -> DataFrame:
         """Both 15-minute rollups side by side, partitioned by ``bucket_date``: of all
         readings, or of those that had arrived by ``as_of``."""
-        def build():
-            readings = self.readings if as_of is None else MON.visible(self.readings, as_of)
+        def build(days):
+            readings = self.reading_tables.readings(days)
+            readings = readings if as_of is None else MON.visible(readings, as_of)
             return RU.rollups_15min(readings, self.cfg).withColumn("bucket_date", F.to_date("bucket"))
-        return self.stored("rollups_15min", build, partition_by=["bucket_date"], as_of=as_of, cfg=self.cfg)
+        return self._memo(("rollups", as_of), lambda: self.reading_tables.by_date(
+            "rollups_15min", "bucket_date", build, as_of=as_of, cfg=self.cfg))
 
     @property
     def r15(self) -> DataFrame:
@@ -180,9 +196,13 @@ class Inputs:
 
     @property
     def dar(self) -> DataFrame:
-        """Daily DAR, partitioned by ``day``."""
-        return self.stored("dar_daily", lambda: MON.dar_daily(self.r15, self.registry), REGISTRY_SOURCES, ["day"],
-                           as_of=self.snap.as_of)
+        """Daily DAR, partitioned by ``day``.  Meters that registered themselves all have the
+        same interval, so a date depends on its own rollup and the given registry."""
+        def build(days):
+            rollup = self.rollups(self.snap.as_of).where(F.col("bucket_date").cast("string").isin(days))
+            return MON.dar_daily(rollup, self.registry)
+        return self._memo("dar", lambda: self.reading_tables.by_date(
+            "dar_daily", "day", build, as_of=self.snap.as_of, meters=fingerprint(self.spark, self.root, ["feeder_meters"])))
 
     def report(self, name: str, build, **params) -> DataFrame:
         """A report table, written for its parameters at this snapshot and read back."""
@@ -293,6 +313,17 @@ def record_connection_events(spark: SparkSession, root: str) -> DataFrame:
     return _inputs(spark, root).events.drop("event_date")
 
 
+def catch_up_stored_tables(spark: SparkSession, root: str, last_run: dt.datetime | None = None) -> DataFrame:
+    """Add the messages received since the last run to the stored tables, however old their
+    readings are; returns each rollup bucket that changed with its new values."""
+    messages = _inputs(spark, root).messages
+    tables = ReadingTables(_new_store(spark, "catch-up"))
+    earlier = F.col("received_ts") <= F.lit(last_run or SNAP.last_run)
+    tables.add(messages.where(earlier), "earlier")
+    changed = tables.add_and_log(messages.where(~earlier), "new")
+    return changed.select("meter_id", "bucket", "previous_count", *RU.ROLLUP_15_COLUMNS[2:])
+
+
 def normalize_units(spark: SparkSession, root: str) -> DataFrame:
     """Readings of registered meters with power in kW and energy in kWh."""
     inp = _inputs(spark, root)
@@ -329,11 +360,24 @@ def _replay(spark: SparkSession, root: str, *actions: str) -> tuple[TableStore,
 
 def apply_meter_changes(spark: SparkSession, root: str) -> DataFrame:
     """Replay every change in change_id order: write the new registry snapshot and the
-    refused changes, and return the snapshot read back."""
-    store, _ = _replay(spark, root)
+    refused changes, remove all rows of purged meters from the stored tables, and return
+    the snapshot read back."""
+    store, outcomes = _replay(spark, root)
+    _copy_meter_tables(_inputs(spark, root), store)
+    remove_meters(store, outcomes.where(F.col("outcome") == "purged").select("meter_id").distinct())
     return store.read("registry").select(*REG.REPLAY_COLUMNS)
 
 
+def _copy_meter_tables(inp: Inputs, store: TableStore) -> None:
+    """Copy the tables that a purge changes, since other reports share them."""
+    store.append(inp.readings_by_date, "readings", ["meter_date"])
+    store.append(inp.events, "meter_events", ["event_date"])
+    store.append(inp.rollups(), "rollups_15min", ["bucket_date"])
+    store.append(RU.rollup_daily(inp.rollups()), "rollup_daily", ["day"])
+    store.append(inp.dar, "dar_daily", ["day"])
+    store.append(inp.latest_by_date, "latest_by_date", ["meter_date"])
+
+
 def meter_changes_refused(spark: SparkSession, root: str) -> DataFrame:
     """The registry changes that a full replay refuses, with the reason, for staff to correct."""
     store, _ = _replay(spark, root)
@@ -359,15 +403,10 @@ def decommission_meters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def purge_meters(spark: SparkSession, root: str) -> DataFrame:
-    """Outcome of every purge with the readings and events removed.  Works on a copy of
-    the stored tables, since other reports share them."""
+    """Outcome of every purge with the readings and events removed."""
     inp = _inputs(spark, root)
     store = _new_store(spark, "purge")
-    rollup = inp.rollups().select(*RU.ROLLUP_15_COLUMNS, "bucket_date")
-    store.append(inp.readings_by_date, "readings", ["meter_date"])
-    store.append(inp.events, "meter_events", ["event_date"])
-    store.append(rollup, "rollup_15min", ["bucket_date"])
-    store.append(RU.rollup_daily(rollup), "rollup_daily", ["day"])
+    _copy_meter_tables(inp, store)
     return purge(store, inp.table("feeder_meters"), inp.table("meter_changes"))
 
 
@@ -380,7 +419,9 @@ def rollup_15min(spark: SparkSession, root: str) -> DataFrame:
 def rollup_daily(spark: SparkSession, root: str) -> DataFrame:
     """The stored daily rollup of the 15-minute rollup."""
     inp = _inputs(spark, root)
-    return inp.stored("rollup_daily", lambda: RU.rollup_daily(inp.rollups()), partition_by=["day"])
+    rollup = inp.rollups()
+    return inp.reading_tables.by_date("rollup_daily", "day", lambda days: RU.rollup_daily(
+        rollup.where(F.col("bucket_date").cast("string").isin(days))))
 
 
 def uptime_rollup_15min(spark: SparkSession, root: str) -> DataFrame:
@@ -410,8 +451,9 @@ def refresh_daily_rollup(spark: SparkSession, root: str, t1: dt.datetime | None
 
 def _refreshed_rollups(inp: Inputs, t1: dt.datetime, t2: dt.datetime) -> TableStore:
     tables = RollupTables(_new_store(inp.spark, "rollups"))
-    tables.build(readings=MON.visible(inp.readings_by_date, t1))
-    tables.refresh(t2, readings=MON.visible(inp.readings_by_date, t2))
+    reports = inp.accepted_reports
+    tables.build(MON.visible(inp.readings_by_date, t1), P.first_reports(MON.visible(reports, t1)))
+    tables.refresh(t2, MON.visible(inp.readings_by_date, t2), P.first_reports(MON.visible(reports, t2)))
     return tables.store
 
 
@@ -804,7 +846,7 @@ def stream_ingest_meter_messages(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
     store, chk, _ = _stream_paths(spark, "stream-ingest")
     ST.stream_ingest(spark, table_path(root, "meter_messages"), load(spark, root, "feeder_meters"), store, chk)
-    return store.read("readings").select(*READING_COLUMNS)
+    return IngestJob(store).readings().select(*READING_COLUMNS)
 
 
 def live_reading_feed(spark: SparkSession, root: str) -> DataFrame:
@@ -851,7 +893,7 @@ def _streamed_rollups(spark: SparkSession, root: str) -> DataFrame:
     store, chk, _ = _stream_paths(spark, "stream-rollups")
     store.append(inp.readings_by_date, "readings_feed", ["meter_date"])
     ST.rollup_stream(spark, store.path("readings_feed"), store, chk)
-    return store.read("rollups_15min")
+    return ST.streamed_rollups(store)
 
 
 def stream_rollups(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,9 @@
   rename each; replaced partition folders are kept under ``_replaced-<run>``
   (names starting with ``_`` are invisible to readers).
 
+* ``write_parts`` and ``read_parts`` keep tables that are never changed: each part is
+  written once under a key that says what it was made from.
+
 Paths go through the Hadoop FileSystem API, so the same code works on a local
 disk, HDFS or an object store.
 """
@@ -20,6 +23,7 @@ import uuid
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def _writer(df: DataFrame, mode: str, partition_by: list[str] | None) -> DataFrameWriter:
@@ -123,3 +127,49 @@ class TableStore:
             if part in staged:
                 self._fs.rename(self._Path(f"{staging}/{part}"), live)
         return swapped
+
+    # ------------------------------------------------------------------ parts
+    def has_part(self, name: str, key: str) -> bool:
+        return self.exists(f"{self.path(name)}/part={key}/_SUCCESS")
+
+    def parts(self, name: str) -> list[str]:
+        """The keys of all complete parts, in order."""
+        keys = [folder.split("=", 1)[1] for folder in self._list(self.path(name)) if folder.startswith("part=")]
+        return sorted(key for key in keys if self.has_part(name, key))
+
+    def part_dates(self, name: str, key: str) -> list[str]:
+        """The dates that a part holds rows of, as text."""
+        return [folder.split("=", 1)[1] for folder in self._list(f"{self.path(name)}/part={key}") if "=" in folder]
+
+    def write_parts(self, df: DataFrame, name: str, keys: list[str], date: str) -> None:
+        """Write the parts ``keys`` from the rows of ``df``, which name theirs in ``part``.
+
+        A part counts once all of its rows are in place.  One that another session wrote
+        in the meantime holds the same rows and stays."""
+        staging = f"{self.path(name)}/_staging-{uuid.uuid4().hex[:12]}"
+        _writer(df, "errorifexists", ["part", date]).parquet(staging)
+        for key in keys:
+            target, staged = self._Path(f"{self.path(name)}/part={key}"), self._Path(f"{staging}/part={key}")
+            if not self._fs.exists(target):
+                if self._fs.exists(staged):
+                    self._fs.rename(staged, target)
+                else:
+                    self._fs.mkdirs(target)
+            self._fs.createNewFile(self._Path(target, "_SUCCESS"))
+            self._written.setdefault(name, []).append(f"{self.path(name)}/part={key}")
+
+    def drop_parts(self, name: str, keys: list[str]) -> None:
+        """Remove parts that others have replaced, as far as this store object wrote them."""
+        own = self._written.get(name, [])
+        for path in {f"{self.path(name)}/part={key}" for key in keys} & set(own):
+            self._fs.delete(self._Path(path), True)
+            own.remove(path)
+
+    def read_parts(self, name: str, keys: dict[str, str], date: str, schema: StructType) -> DataFrame:
+        """The rows of each date from the part that ``keys`` gives for it."""
+        held = {key: set(self.part_dates(name, key)) for key in set(keys.values())}
+        paths = [f"{self.path(name)}/part={key}/{date}={day}" for day, key in keys.items() if day in held[key]]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(*paths) \
+            .select(*schema.fieldNames())

@@ -23,14 +23,20 @@ columns:
 
 The payload is parsed once per message into a VARIANT and every later step
 reads typed paths from it, so the whole pipeline is a handful of narrow
-projections and one ``posexplode``: no Python per row and no shuffle.  Rejected
-messages and entries keep a ``reason`` and become dead letters.
+projections and one ``posexplode``, without a shuffle.  Rejected messages and
+entries keep a ``reason`` and become dead letters; only these are quoted by a Python
+helper, since the parsed form has lost how a value was written.
 """
 
 from __future__ import annotations
 
+import json
+import re
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ..functions import variant as V
 from ..sources.tables import MEASURES
@@ -106,20 +112,18 @@ def parse(messages: DataFrame, vendor_topic: str = VENDOR_TOPIC) -> DataFrame:
     )
     m = (messages.select("seq", "topic", "payload", "received_ts", route.alias("route"), parts.alias("parts"))
          .where(F.col("route").isNotNull()))
-    m = _add(m, F.try_parse_json(F.col("payload")).alias("body"))
+    # The JSON parser tolerates text after a complete document.  Between brackets and before
+    # another element, the payload must be exactly one document.
+    framed = F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit("\n,0]")))
+    m = _add(m, V.as_array(framed).alias("framed"))
+    m = _add(m, F.when(F.size("framed") == 2, F.get("framed", F.lit(0))).alias("body")).drop("framed")
     v = F.col("body")
     holders = [v, V.get(v, "meters"), V.get(v, "params"), V.get(v, "data")]
     m = _add(m, V.is_object(v).alias("body_o"),
              *[V.is_array(h).alias(f"arr{i}") for i, h in enumerate(holders)],
              *V.facets("mts", V.get(v, "ts")), *V.facets("mtime", V.get(v, "time")),
              *V.facets("mdev", V.get(v, "DevEUI")))
-    tail = F.rtrim(F.col("payload"), F.lit(" \t\r\n"))
-    # The JSON parser tolerates trailing text after a complete document; reject it.
-    json_ok = v.isNotNull() & (
-        F.when(F.col("body_o"), tail.endswith("}"))
-        .when(F.col("arr0"), tail.endswith("]"))
-        .otherwise(F.lit(True))
-    )
+    json_ok = v.isNotNull()
     batch_src = F.when(F.col("route") == "gw", F.when(F.col("arr0"), 0).when(F.col("arr1"), 1)
                        .when(F.col("arr2"), 2).when(F.col("arr3"), 3))
     env_ts = F.when(V.f_truthy("mts"), V.get(v, "ts")).when(V.f_truthy("mtime"), V.get(v, "time"))
@@ -381,19 +385,49 @@ def normalize_per_phase(messages: DataFrame, vendor_topic: str = VENDOR_TOPIC) -
 
 
 # --------------------------------------------------------------------------- dead letters
-_BATCH_TEXT_SCHEMA = "struct<meters:array<string>,params:array<string>,data:array<string>>"
-
-
 def _element_text() -> Column:
-    """Text of a batch element as it appeared in the payload (key order kept)."""
-    envelope = F.from_json(F.col("payload"), _BATCH_TEXT_SCHEMA)
-    source = (
-        F.when(F.col("batch_src") == 0, F.from_json(F.col("payload"), "array<string>"))
-        .when(F.col("batch_src") == 1, envelope["meters"])
-        .when(F.col("batch_src") == 2, envelope["params"])
-        .when(F.col("batch_src") == 3, envelope["data"])
-    )
-    return F.get(source, F.col("entry"))
+    """The text of a batch element exactly as it stands in the payload.
+
+    Only rejected batch entries get here, so the few payloads are scanned in Python."""
+    holder = F.get(F.array(F.lit(""), F.lit("meters"), F.lit("params"), F.lit("data")), F.col("batch_src"))
+    in_batch = F.col("is_batch") & (F.col("entry") >= 0)
+    sent = F.udf(_sent_element, StringType(), useArrow=True)
+    return sent(F.when(in_batch, F.col("payload")), holder, F.col("entry").cast("int"))
+
+
+def _sent_element(payload: str | None, holder: str | None, entry: int | None) -> str | None:
+    return None if payload is None else element_text(payload, holder or None, entry)
+
+
+_BLANK = re.compile(r"[ \t\r\n]*")
+_DECODER = json.JSONDecoder(strict=False)
+
+
+def _items(text: str, at: int) -> Iterator[tuple[str | None, int, int]]:
+    """(key, start, end) of the values in the JSON array or object that starts at ``at``."""
+    skip = lambda place: _BLANK.match(text, place).end()
+    keyed, at = text[at] == "{", skip(at + 1)
+    while text[at] not in "]}":
+        key = None
+        if keyed:
+            key, at = _DECODER.raw_decode(text, at)
+            at = skip(skip(at) + 1)  # over the colon
+        _, end = _DECODER.raw_decode(text, at)
+        yield key, at, end
+        at = skip(end)
+        at = skip(at + 1) if text[at] == "," else at
+
+
+def element_text(payload: str, holder: str | None, entry: int) -> str | None:
+    """The raw text of element ``entry`` of the payload's array: the payload itself, or the
+    value of its last key ``holder``."""
+    start = _BLANK.match(payload).end()
+    if holder is not None:
+        start = [at for key, at, _ in _items(payload, start) if key == holder][-1]
+    for place, (_, at, end) in enumerate(_items(payload, start)):
+        if place == entry:
+            return payload[at:end]
+    return None
 
 
 def rejections(normalized: DataFrame) -> DataFrame:

@@ -95,6 +95,14 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def input_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """(path, length, modification time) of a table's files, through the Hadoop FileSystem API."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    return [(f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in found
+            if not f.getPath().getName().startswith(("_", "."))]
+
+
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one raw table with its declared schema."""
     configure(spark)

@@ -21,7 +21,8 @@ def readings(spark):
     """Made-up readings of eight days, some of them held back for two or five days."""
     rows = spark.range(800).select(
         F.concat(F.lit("m"), F.col("id") % 5).alias("meter_id"),
-        F.timestamp_seconds(F.lit(int(START.timestamp())) + F.col("id") * 860).alias("meter_ts"), "id")
+        F.timestamp_seconds(F.lit(int(START.timestamp())) + F.col("id") * 860).alias("meter_ts"), "id",
+        (F.col("id") % 4 * 100).cast("double").alias("voltage_l1"), F.col("id").cast("double").alias("active_energy"))
     delay = F.when(F.col("id") % 7 == 0, 2 * 86400).when(F.col("id") % 11 == 0, 5 * 86400).otherwise(1)
     rows = rows.withColumn("received_ts", F.timestamp_seconds(F.unix_seconds("meter_ts") + delay))
     return rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name)
@@ -35,9 +36,9 @@ def test_rollup_stream_counts_late_readings_in_any_file_order(spark, tmp_path, m
     monkeypatch.setattr(ST.read_stream, "__defaults__", (5,))
     ST.rollup_stream(spark, store.path("feed"), store, str(tmp_path / "progress"))
     in_time = table.where("received_ts <= meter_ts + interval 3 days")
-    expected = {(r.meter_id, r.bucket): r.received_count for r in RU.rollup_15min(in_time).collect()}
-    got = {(r.meter_id, r.bucket): r.received_count for r in store.read("rollups_15min").collect()}
-    assert got == expected and sum(got.values()) == in_time.count() < table.count()
+    expected = sorted(RU.rollups_15min(in_time).collect())
+    assert sorted(ST.streamed_rollups(store).collect()) == expected
+    assert sum(row.received_count for row in expected) == in_time.count() < table.count()
 
 
 def test_usage_stream_leaves_out_late_reports_in_any_batches(spark, tmp_path, monkeypatch):
