@@ -19,7 +19,7 @@ from pyspark.sql.types import DecimalType
 from ..config import DEFAULT, Thresholds
 from ..functions.numeric import half_up, ratio_half_up
 from ..functions.ordering import number_rows
-from .monitoring import _for_disco, current_uptime_hours, date_lit, day_start, meter_days, ts_lit
+from .monitoring import _for_disco, current_uptime_hours, daily_dar_pct, date_lit, day_start, live_registry, meter_days, ts_lit
 from .rollups import max_phase
 
 
@@ -185,17 +185,58 @@ def feeder_facts(status: DataFrame, dar: DataFrame, uptime15: DataFrame, day: dt
     iv = F.col("expected_interval_s")
     cur = F.coalesce(F.col("cur_on"), F.lit(0))
     volt = F.coalesce(F.col("volt_on"), F.lit(0))
-    # compliance = hours / 24 x 100 = cur_on x iv / 864, capped at 100
-    compliance = F.least(ratio_half_up(cur.cast("long") * iv.cast("long"), F.lit(864), 1, 20),
-                         F.lit(100).cast("decimal(20,1)"))
     return j.select(
         "*",
         current_uptime_hours(cur, iv).cast(DecimalType(3, 1)).alias("current_uptime_h"),
         current_uptime_hours(volt, iv).cast(DecimalType(3, 1)).alias("voltage_uptime_h"),
-        compliance.cast(DecimalType(4, 1)).alias("compliance_pct"),
-        F.round(F.coalesce(F.col("dar_day"), F.lit(0).cast("decimal(5,2)")), 1).cast(DecimalType(4, 1)).alias("dar_1dp"),
+        _compliance_pct(cur, iv).alias("compliance_pct"),
+        _dar_1dp(F.col("dar_day")).alias("dar_1dp"),
         F.coalesce(_kwh(F.col("energy_unit")), F.lit(0.0)).alias("kwh"),
-    ).withColumn("status", F.when(F.col("compliance_pct") >= cfg.compliance_met_pct, "Met").otherwise("Not Met"))
+    ).withColumn("status", _met(F.col("compliance_pct"), cfg))
+
+
+def _compliance_pct(current_on: Column, interval: Column) -> Column:
+    """Hours with current / 24 x 100 = readings with current x interval / 864, at most 100."""
+    return F.least(ratio_half_up(current_on.cast("long") * interval.cast("long"), F.lit(864), 1, 20),
+                   F.lit(100).cast("decimal(20,1)")).cast(DecimalType(4, 1))
+
+
+def _dar_1dp(dar_pct: Column) -> Column:
+    return F.round(F.coalesce(dar_pct, F.lit(0).cast("decimal(5,2)")), 1).cast(DecimalType(4, 1))
+
+
+def _met(compliance: Column, cfg: Thresholds) -> Column:
+    return F.when(compliance >= cfg.compliance_met_pct, "Met").otherwise("Not Met")
+
+
+def restated_compliance(readings: DataFrame, registry: DataFrame, publish_hour: int = 6,
+                        cfg: Thresholds = DEFAULT) -> DataFrame:
+    """Published feeder figures that readings arriving later have changed, per meter and day.
+
+    A day's report is published at ``publish_hour`` of the next day, from the readings that
+    had arrived by then.  One aggregation counts those beside all readings, so each day is
+    read once.  Only meters and days whose DAR or compliance differs are returned; nothing
+    arrived in time counts as 0 and 'Not Met'.
+    """
+    day = F.to_date("meter_ts")
+    published_at = F.date_add(day, 1).cast("timestamp") + F.make_dt_interval(hours=F.lit(publish_hour))
+    in_time = F.col("received_ts") <= published_at
+    flows = max_phase("current") > cfg.current_flow_threshold
+    counts = readings.groupBy("meter_id", day.alias("day")).agg(
+        F.count_if(in_time).alias("published"), F.count(F.lit(1)).alias("restated"),
+        F.count_if(in_time & flows).alias("published_on"), F.count_if(flows).alias("restated_on"))
+    meters = live_registry(registry).select("meter_id", "disco", "expected_interval_s")
+    interval = F.col("expected_interval_s")
+    figures = counts.join(meters, "meter_id").withColumns({
+        f"{when}_{name}": figure for when in ("published", "restated") for name, figure in (
+            ("dar_pct", _dar_1dp(daily_dar_pct(F.col(when), interval))),
+            ("compliance_pct", _compliance_pct(F.col(f"{when}_on"), interval)))})
+    differs = (F.col("published_dar_pct") != F.col("restated_dar_pct")) \
+        | (F.col("published_compliance_pct") != F.col("restated_compliance_pct"))
+    return figures.where(differs).select(
+        "meter_id", "day", "disco", "published_dar_pct", "restated_dar_pct", "published_compliance_pct",
+        "restated_compliance_pct", *[_met(F.col(f"{when}_compliance_pct"), cfg).alias(f"{when}_status")
+                                     for when in ("published", "restated")])
 
 
 def feeder_compliance(status: DataFrame, dar: DataFrame, uptime15: DataFrame, day: dt.date,

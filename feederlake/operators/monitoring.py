@@ -128,6 +128,15 @@ def _dar(received: Column, expected: Column) -> Column:
     return F.when(expected > 0, F.least(pct, F.lit(100).cast("decimal(12,2)"))).cast(DecimalType(5, 2))
 
 
+def _due_per_day(interval: Column) -> Column:
+    return int_div(F.lit(DAY_S), interval).cast("int")
+
+
+def daily_dar_pct(received: Column, interval: Column) -> Column:
+    """DAR of a day's readings against a full day at the meter's interval."""
+    return _dar(received, _due_per_day(interval))
+
+
 def dar_15min(r15: DataFrame, registry: DataFrame) -> DataFrame:
     """DAR per meter and 15-minute bucket for registered meters not decommissioned."""
     reg = live_registry(registry).select("meter_id", "feeder_name", "expected_interval_s")
@@ -147,9 +156,9 @@ def dar_daily(r15: DataFrame, registry: DataFrame) -> DataFrame:
                 F.avg("avg_latency_s").alias("avg_latency_s")))
     reg = live_registry(registry).select("meter_id", "feeder_name", "expected_interval_s")
     j = day.join(reg, "meter_id")
-    expected = int_div(F.lit(DAY_S), F.col("expected_interval_s")).cast("int")
-    return j.select("meter_id", "feeder_name", "day", "received_count", expected.alias("expected_count"),
-                    _dar(F.col("received_count"), expected).alias("dar_pct"), "buffered_count",
+    interval = F.col("expected_interval_s")
+    return j.select("meter_id", "feeder_name", "day", "received_count", _due_per_day(interval).alias("expected_count"),
+                    daily_dar_pct(F.col("received_count"), interval).alias("dar_pct"), "buffered_count",
                     half_up(F.col("avg_latency_s"), 2).alias("avg_latency_s"))
 
 

@@ -272,6 +272,39 @@ def prepaid_balances(meters: DataFrame, accepted_raw: DataFrame, credits: DataFr
                     F.coalesce(F.col("_seen"), F.col("last_seen_at")).alias("last_seen_at"))
 
 
+def close_credit_books(ledger: DataFrame, customers: DataFrame, last_day: dt.date) -> DataFrame:
+    """Per distribution company and day: money taken, energy sold, energy loaded onto
+    meters, and energy still owed at the end of the day.
+
+    Paid and applied transactions are sales.  An applied one is loaded when it was applied
+    (when it was made, if that time is missing); a paid one is still owed.  Every company
+    with a sale, and the null group of sales without one, has a row for each day from the
+    first movement of all to ``last_day``.
+    """
+    none = {"sold_naira": "decimal(12,2)", "sold_kwh": "decimal(12,3)", "loaded_kwh": "decimal(12,3)"}
+
+    def entry(day: Column, **amounts: str) -> Column:
+        return F.struct(day.alias("day"), *[F.coalesce(F.col(amounts[n]) if n in amounts else F.lit(0), F.lit(0)).cast(t)
+                                            .alias(n) for n, t in none.items()])
+
+    sold = entry(F.to_date("created_at"), sold_naira="amount_naira", sold_kwh="kwh")
+    loaded = entry(F.when(F.col("status") == "applied", F.to_date(F.coalesce("applied_at", "created_at"))), loaded_kwh="kwh")
+    entries = (ledger.where(F.col("status").isin("paid", "applied"))
+               .join(customers.select("customer_id", "disco"), "customer_id", "left")
+               .select("disco", F.inline(F.array(sold, loaded))).where("day is not null")
+               .groupBy("disco", "day").agg(*[F.sum(n).alias(n) for n in none]))
+    first_day = entries.agg(F.min("day")).first()[0] or last_day
+    days = [first_day + dt.timedelta(days=n) for n in range((last_day - first_day).days + 1)]
+    quiet = entries.select("disco").distinct().select(
+        "disco", F.explode(F.array(*map(F.lit, days)).cast("array<date>")).alias("day"),
+        *[F.lit(0).cast(t).alias(n) for n, t in none.items()])
+    so_far = Window.partitionBy("disco").orderBy("day")
+    return (entries.unionByName(quiet).where(F.col("day") <= F.lit(last_day)).groupBy("disco", "day")
+            .agg(F.sum("sold_naira").cast("decimal(22,2)").alias("sold_naira"),
+                 *[F.sum(n).cast("decimal(22,3)").alias(n) for n in ("sold_kwh", "loaded_kwh")])
+            .withColumn("outstanding_kwh", F.sum(F.col("sold_kwh") - F.col("loaded_kwh")).over(so_far).cast("decimal(22,3)")))
+
+
 def recent_transactions(ledger: DataFrame, k: int = 100) -> DataFrame:
     """Each meter's newest ``k`` transactions, tokens shown in groups of four digits."""
     w = Window.partitionBy("meter_serial").orderBy(F.col("created_at").desc(), F.col("txn_id").desc())

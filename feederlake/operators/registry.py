@@ -174,40 +174,8 @@ def replay_changes(registry: DataFrame, changes: DataFrame) -> tuple[DataFrame,
     Returns (final registry with all registry columns, per-change outcomes with
     change_id, changed_at, meter_id, action, outcome, status_after).
     """
-    base = registry.select("meter_id", F.lit(True).alias("_exists0"), F.col("status").alias("_status0"))
-    c = changes.join(base, "meter_id", "left").withColumn("_exists0", F.coalesce("_exists0", F.lit(False)))
     act = F.col("action")
-    onboard_ok = (act == "onboard") & F.col("feeder_name").isNotNull() & (F.col("feeder_name") != "")
-    c = c.withColumn("_onboard_ok", onboard_ok)
-    before = Window.partitionBy("meter_id").orderBy("change_id").rowsBetween(Window.unboundedPreceding, -1)
-    upto = Window.partitionBy("meter_id").orderBy("change_id").rowsBetween(Window.unboundedPreceding, 0)
-    exist_event = F.when(F.col("_onboard_ok"), F.lit(True)).when(act == "purge", F.lit(False))
-    c = c.withColumn("_exist_ev", exist_event)
-    c = c.withColumn("exists_before", F.coalesce(F.last("_exist_ev", ignorenulls=True).over(before), F.col("_exists0")))
-    c = c.withColumn("exists_after", F.coalesce(F.last("_exist_ev", ignorenulls=True).over(upto), F.col("_exists0")))
-    dec_event = (F.when(F.col("_onboard_ok"), F.lit(False))
-                 .when((act == "decommission") & F.col("exists_before"), F.lit(True))
-                 .when(act == "purge", F.lit(False)))
-    c = c.withColumn("_dec_ev", dec_event)
-    c = c.withColumn("dec_before", F.coalesce(F.last("_dec_ev", ignorenulls=True).over(before),
-                                              F.col("_status0") == "decommissioned", F.lit(False)))
-    valid_status = F.coalesce(F.col("new_status").isin("active", "inactive"), F.lit(False))
-    set_ok = (act == "set_status") & valid_status & F.col("exists_before") & ~F.col("dec_before")
-    status_event = (F.when(F.col("_onboard_ok"), F.lit("active"))
-                    .when((act == "decommission") & F.col("exists_before"), F.lit("decommissioned"))
-                    .when(set_ok, F.col("new_status")))
-    c = c.withColumn("_status_ev", status_event)
-    c = c.withColumn("status_after", F.when(F.col("exists_after"), F.coalesce(
-        F.last("_status_ev", ignorenulls=True).over(upto), F.col("_status0"))))
-    outcome = (
-        F.when(act == "onboard", F.when(F.col("_onboard_ok"), F.when(F.col("exists_before"), "updated")
-                                        .otherwise("created")).otherwise("missing_field"))
-        .when(act == "set_status", F.when(~valid_status, "invalid_status")
-              .when(~F.col("exists_before") | F.col("dec_before"), "not_found").otherwise("applied"))
-        .when(act == "decommission", F.when(F.col("exists_before"), "decommissioned").otherwise("not_found"))
-        .when(act == "purge", F.when(F.col("exists_before"), "purged").otherwise("not_found"))
-        .otherwise("unknown_action"))
-    c = c.withColumn("outcome", outcome).checkpoint(eager=True)
+    c = decide_changes(registry, changes).checkpoint(eager=True)
     outcomes = c.select("change_id", "changed_at", "meter_id", "action", "outcome", "status_after")
 
     # Final state per meter.
@@ -260,6 +228,76 @@ def replay_changes(registry: DataFrame, changes: DataFrame) -> tuple[DataFrame,
     return out, outcomes
 
 
+def decide_changes(registry: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each change with its ``outcome`` and the meter's ``status_after`` it."""
+    base = registry.select("meter_id", F.lit(True).alias("_exists0"), F.col("status").alias("_status0"))
+    c = changes.join(base, "meter_id", "left").withColumn("_exists0", F.coalesce("_exists0", F.lit(False)))
+    act = F.col("action")
+    onboard_ok = (act == "onboard") & F.col("feeder_name").isNotNull() & (F.col("feeder_name") != "")
+    c = c.withColumn("_onboard_ok", onboard_ok)
+    before = Window.partitionBy("meter_id").orderBy("change_id").rowsBetween(Window.unboundedPreceding, -1)
+    upto = Window.partitionBy("meter_id").orderBy("change_id").rowsBetween(Window.unboundedPreceding, 0)
+    exist_event = F.when(F.col("_onboard_ok"), F.lit(True)).when(act == "purge", F.lit(False))
+    c = c.withColumn("_exist_ev", exist_event)
+    c = c.withColumn("exists_before", F.coalesce(F.last("_exist_ev", ignorenulls=True).over(before), F.col("_exists0")))
+    c = c.withColumn("exists_after", F.coalesce(F.last("_exist_ev", ignorenulls=True).over(upto), F.col("_exists0")))
+    dec_event = (F.when(F.col("_onboard_ok"), F.lit(False))
+                 .when((act == "decommission") & F.col("exists_before"), F.lit(True))
+                 .when(act == "purge", F.lit(False)))
+    c = c.withColumn("_dec_ev", dec_event)
+    c = c.withColumn("dec_before", F.coalesce(F.last("_dec_ev", ignorenulls=True).over(before),
+                                              F.col("_status0") == "decommissioned", F.lit(False)))
+    valid_status = F.coalesce(F.col("new_status").isin("active", "inactive"), F.lit(False))
+    set_ok = (act == "set_status") & valid_status & F.col("exists_before") & ~F.col("dec_before")
+    status_event = (F.when(F.col("_onboard_ok"), F.lit("active"))
+                    .when((act == "decommission") & F.col("exists_before"), F.lit("decommissioned"))
+                    .when(set_ok, F.col("new_status")))
+    c = c.withColumn("_status_ev", status_event)
+    c = c.withColumn("status_after", F.when(F.col("exists_after"), F.coalesce(
+        F.last("_status_ev", ignorenulls=True).over(upto), F.col("_status0"))))
+    outcome = (
+        F.when(act == "onboard", F.when(F.col("_onboard_ok"), F.when(F.col("exists_before"), "updated")
+                                        .otherwise("created")).otherwise("missing_field"))
+        .when(act == "set_status", F.when(~valid_status, "invalid_status")
+              .when(~F.col("exists_before") | F.col("dec_before"), "not_found").otherwise("applied"))
+        .when(act == "decommission", F.when(F.col("exists_before"), "decommissioned").otherwise("not_found"))
+        .when(act == "purge", F.when(F.col("exists_before"), "purged").otherwise("not_found"))
+        .otherwise("unknown_action"))
+    return c.withColumn("outcome", outcome)
+
+
+REFUSALS = ["missing_field", "invalid_status", "not_found", "unknown_action"]
+
+
+def registry_history(registry: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of each meter's registry row, with the time it was valid.
+
+    A meter's first version is its stored row; each change that isn't refused adds one,
+    even if it alters nothing.  A purge ends the last version, and a later onboarding
+    starts from the defaults again.  Versions are numbered in change_id order, and a
+    version ends when the next change was made, also if clocks put that earlier.
+    """
+    fields = ["feeder_name", "disco", "controller_id"]
+    interval = F.col("expected_interval_s")
+    stored = registry.select("meter_id", F.lit(None).cast("long").alias("change_id"), F.lit("stored").alias("outcome"),
+                             F.col("onboarded_at").alias("valid_from"), "status", interval, *fields)
+    onboarded = F.col("outcome").isin("created", "updated")
+    changed = decide_changes(registry, changes).where(~F.col("outcome").isin(REFUSALS)).select(
+        "meter_id", "change_id", "outcome", F.col("changed_at").alias("valid_from"), F.col("status_after").alias("status"),
+        F.when(onboarded, F.coalesce(interval, F.lit(15))).alias("expected_interval_s"),
+        *[F.when(onboarded, F.col(f)).alias(f) for f in fields])
+    in_order = Window.partitionBy("meter_id").orderBy(F.col("change_id").asc_nulls_first())
+    since_purge = Window.partitionBy("meter_id", "purges").orderBy(F.col("change_id").asc_nulls_first())
+    purged = F.col("outcome") == "purged"
+    return (stored.unionByName(changed)
+            .withColumn("purges", F.count_if(purged).over(in_order))
+            .withColumn("version", F.count_if(~purged).over(in_order).cast("int"))
+            .withColumn("valid_to", F.lead("valid_from").over(in_order))
+            .withColumns({f: F.last(f, ignorenulls=True).over(since_purge) for f in ["expected_interval_s", *fields]})
+            .where(~purged)
+            .select("meter_id", "version", "change_id", "valid_from", "valid_to", "status", "expected_interval_s", *fields))
+
+
 def purge_counts(outcomes: DataFrame, readings: DataFrame, events: DataFrame) -> DataFrame:
     """Per purge change: rows of the meter removed from readings and events (NULL
     counts when the meter was not found)."""

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT, Thresholds, configure
 from ..operators import compliance as R
 from ..operators import field_reports as FR
+from ..operators import forecast as FC
 from ..operators import ingest as I
 from ..operators import monitoring as MON
 from ..operators import prepaid as P
@@ -384,6 +385,13 @@ def meter_changes_refused(spark: SparkSession, root: str) -> DataFrame:
     return store.read("refused_changes")
 
 
+def meter_registry_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each meter's registry row with its validity, stored per batch of changes."""
+    inp = _inputs(spark, root)
+    return inp.stored("registry_history", lambda: REG.registry_history(inp.table("feeder_meters"), inp.table("meter_changes")),
+                      ("feeder_meters", "meter_changes"))
+
+
 def onboard_meters(spark: SparkSession, root: str) -> DataFrame:
     """Registry after the onboarding changes; refused ones are written beside it."""
     store, _ = _replay(spark, root, "onboard")
@@ -538,6 +546,33 @@ def energy_delivered_daily(spark: SparkSession, root: str) -> DataFrame:
     return FR.energy_delivered_daily(inp.readings, inp.table("feeder_meters"))
 
 
+def supply_interruptions(spark: SparkSession, root: str) -> DataFrame:
+    """Every interruption of current per meter, the lasting ones included."""
+    inp = _inputs(spark, root)
+    return FR.supply_interruptions(inp.readings, inp.cfg)
+
+
+def check_meter_units(spark: SparkSession, root: str) -> DataFrame:
+    """Live meters with the power and energy unit that their readings suggest."""
+    inp = _inputs(spark, root)
+    return FR.check_meter_units(inp.readings, inp.registry)
+
+
+def forecast_feeder_load(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
+    """Expected hourly load of each feeder for a day.  The forecast is stored, and beside it
+    its error and that of repeating the day before, as far as the day's readings are in."""
+    inp = _inputs(spark, root)
+    day = day or inp.snap.today
+    store = _new_store(spark, "forecast")
+    hourly = store.write_snapshot(FC.hourly_load(inp.readings_on(day - dt.timedelta(days=FC.LEARNED_DAYS), day), day),
+                                  "hourly_load")
+    forecast = store.write_snapshot(FC.forecast_feeder_load(hourly, day), "forecast")
+    methods = {"forecast": forecast, "repeat of the day before": FC.repeated_load(hourly, day)}
+    errors = [FC.forecast_error(made, inp.readings_on(day)).withColumn("method", F.lit(name)) for name, made in methods.items()]
+    store.write_snapshot(reduce(DataFrame.unionByName, errors), "forecast_errors")
+    return forecast
+
+
 def gateway_acceptance(spark: SparkSession, root: str, start: dt.datetime | None = None,
                        end: dt.datetime | None = None) -> DataFrame:
     """How well the meters behind each gateway reported over 48 hours."""
@@ -686,6 +721,16 @@ def month_to_date_matrix(spark: SparkSession, root: str, month: dt.date | None =
         inp.status, inp.uptime_on(days[0], days[-1]), month, inp.snap.as_of), month=month)
 
 
+def restate_compliance_reports(spark: SparkSession, root: str, first: dt.date | None = None,
+                               last: dt.date | None = None) -> DataFrame:
+    """Corrections of the published feeder figures that late readings have changed, stored
+    per range of days."""
+    inp = _inputs(spark, root)
+    first, last = first or inp.snap.period_first, last or inp.snap.today
+    return inp.stored("restated_compliance", lambda: R.restated_compliance(
+        inp.readings_on(first, last), inp.registry, cfg=inp.cfg), REGISTRY_SOURCES, first=first, last=last, cfg=inp.cfg)
+
+
 def dar_trend_by_disco(spark: SparkSession, root: str) -> DataFrame:
     inp = _inputs(spark, root)
     return R.dar_trend_by_disco(inp.status, inp.dar, inp.snap.period_first, inp.snap.today, inp.cfg)
@@ -825,6 +870,15 @@ def settle_prepaid_ledger(spark: SparkSession, root: str) -> DataFrame:
         "txn_id", "meter_serial", "customer_id", "amount_naira", "kwh", "token", "status", "created_at", "applied_at")
 
 
+def close_credit_books(spark: SparkSession, root: str, last_day: dt.date | None = None) -> DataFrame:
+    """Daily closing of the prepaid books per distribution company, over the settled ledger."""
+    inp = _inputs(spark, root)
+    last_day = last_day or inp.snap.today
+    return inp.stored("credit_books", lambda: P.close_credit_books(
+        settle_prepaid_ledger(spark, root), inp.table("prepaid_customers"), last_day),
+        ("credit_ledger", "purchase_requests", "token_attempts", "prepaid_meters", "prepaid_customers"), last_day=last_day)
+
+
 def recent_transactions(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     return P.recent_transactions(_inputs(spark, root).table("credit_ledger"), k)
 
