@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from .bagminhash import band_keys, signatures
 from .components import components
+from .key_filter import possibly_among
 from .tables import stored, text_key
 from .words import batches_by_size, mix, shingle_counts, shingle_hashes, word_hashes
 
@@ -70,22 +71,23 @@ def drop_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -
     """
     texts = _banded_texts(documents)
     classes = _text_classes(documents, texts, similarity)
+    members = texts.select("key", "first_id", "copies").join(classes, "key", "left")
     rank = F.struct(F.col("first_id").isNull(), F.col("first_id"), F.col("key"))
-    kept = texts.select("key", "first_id").join(classes, "key", "left").groupBy(F.coalesce("root", "key")) \
-        .agg(F.min(rank)["key"].alias("kept"))
+    kept = members.groupBy(F.coalesce("root", "key")).agg(F.min(rank)["key"].alias("kept"))
+    repeated = stored(members.where("copies > 1 or root is not null").select("key"), "repeated-texts")
     rows = documents.select(F.struct("*").alias("document"), "doc_id", text_key("text").alias("key"))
     first = Window.partitionBy("key").orderBy(F.col("doc_id").asc_nulls_last())
-    one_each = rows.where("key is not null").withColumn("place", F.row_number().over(first)).where("place = 1")
+    one_each = possibly_among(rows, repeated).withColumn("place", F.row_number().over(first)).where("place = 1")
     survivors = one_each.join(kept, F.col("key") == F.col("kept"), "left_semi").select("document.*")
-    return survivors.unionByName(rows.where("key is null").select("document.*"))
+    return survivors.unionByName(possibly_among(rows, repeated, "left_anti").select("document.*"))
 
 
 def _banded_texts(documents: DataFrame) -> DataFrame:
-    """(key, first_id, bands) of every distinct text."""
+    """(key, first_id, copies, bands) of every distinct text."""
     banded = documents.where("text is not null").select("doc_id", text_key("text").alias("key"), "text") \
         .mapInArrow(_bands, "key binary, doc_id long, bands array<long>")
-    return stored(banded.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands")),
-                  "banded-texts")
+    return stored(banded.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"),
+                                             F.first("bands").alias("bands")), "banded-texts")
 
 
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,7 +113,7 @@ def _text_classes(documents: DataFrame, texts: DataFrame, similarity: float) ->
     standing = members.groupBy("key").agg(F.sum("size").alias("standing"))
     candidates = stored(texts.drop("bands").join(standing, "key"), "candidate-texts")
     bodies = stored(
-        documents.select(text_key("text").alias("key"), "doc_id", "text")
+        possibly_among(documents.select(text_key("text").alias("key"), "doc_id", "text"), candidates)
         .join(candidates.select("key", "first_id"), "key").where(F.col("doc_id").eqNullSafe(F.col("first_id")))
         .select("key", "text").dropDuplicates(["key"]), "candidate-bodies")
     central = members.join(candidates.select("key", "standing"), "key") \
