@@ -24,3 +24,14 @@ def test_a_repeated_query_row_is_searched_once(spark):
     found = nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
     assert [r.vec_id for r in sorted(found) if r.query_id == 50] == [19, 18, 17, 16, 15]
     assert sorted(r["rank"] for r in found if r.query_id == 100) == [1, 1, 2, 2, 3, 3, 4, 4, 5, 5]
+
+
+def test_rows_of_one_id_are_candidates_of_each_other_and_blocks_change_nothing(spark, monkeypatch):
+    rows = [(0, [3.0, 0.0]), (0, [2.0, 0.0]), (0, [2.0, 0.0]), (1, [1.0, 1.0]), (50, [0.0, 1.0]), (7, [])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").selectExpr("*", "'x' distances", "1 query")
+    whole = sorted(map(tuple, nearest_vectors(table, 2).collect()))
+    unit = 256 * 256
+    assert whole == sorted([(0, 1, 0, 6 * unit), (0, 2, 0, 6 * unit), (0, 1, 0, 6 * unit), (0, 2, 1, 2 * unit),
+                            (50, 1, 1, unit), (50, 2, 0, 0)])
+    monkeypatch.setattr("feederlake.llm.pivot_search.NUMBERS_PER_BLOCK", 10)
+    assert sorted(map(tuple, nearest_vectors(table, 2).collect())) == whole
