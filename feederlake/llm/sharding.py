@@ -44,16 +44,25 @@ def shard_plan(documents: DataFrame, shards: int = SHARDS, seed: int = 0) -> Dat
         F.lit(None).cast("int").alias("grown_shard"))
 
 
-def shard_documents(documents: DataFrame, shards: int = SHARDS, seed: int = 0) -> DataFrame:
+def shard_documents(documents: DataFrame, shards: int = SHARDS, seed: int = 0, as_read: bool = False) -> DataFrame:
     """The documents with their columns as they were, plus their ``shard`` and ``slot``.
 
-    Columns of the input that have these names are replaced.
+    Columns of the input that have these names are replaced.  Null and repeated rows
+    get places of their own, and texts of any length move once.  A row needs a name
+    that stays the same when it is read again.  With ``as_read``, which is only for a
+    table just as ``spark.read.parquet`` returns it, that is its file and position;
+    other tables are first written with their rows numbered.
     """
     others = [c for c in documents.columns if c not in ("shard", "slot")]
-    rows = stored(documents.select(F.monotonically_increasing_id().alias("row"), F.xxhash64("doc_id", "text").alias("draw"),
-                                   F.struct(*others).alias("document")), "numbered-documents")
-    places = stored(_shuffled(rows.select("row", "draw"), shards, seed).select("row", "shard", "slot"), "places")
-    return rows.join(places, "row").select("document.*", "shard", "slot")
+    draw, document = F.xxhash64("doc_id", "text").alias("draw"), F.struct(*others).alias("document")
+    if as_read:
+        place = documents.metadataColumn("_metadata")
+        rows = documents.select(F.xxhash64(place["file_path"]).alias("file"), place["row_index"].alias("row"), draw, document)
+    else:
+        rows = stored(documents.select(F.lit(0).alias("file"), F.monotonically_increasing_id().alias("row"), draw, document),
+                      "numbered-documents")
+    places = stored(_shuffled(rows.drop("document"), shards, seed).select("file", "row", "shard", "slot"), "places")
+    return rows.drop("draw").join(places, ["file", "row"]).select("document.*", "shard", "slot")
 
 
 def communication_matrix(bucket_sizes: list[int], shards: int, seed: int) -> np.ndarray:

@@ -55,3 +55,12 @@ def test_copies_of_a_row_are_placed_independently(documents):
 def test_matrix_keeps_both_margins():
     sent = communication_matrix([5, 0, 17, 3], 4, seed=1)
     assert sent.sum(axis=1).tolist() == [5, 0, 17, 3] and sent.sum(axis=0).tolist() == [7, 6, 6, 6]
+
+
+def test_stored_documents_are_sharded_like_others(spark, documents, tmp_path):
+    rows = [(i // 2, f"text {i // 2}", None, None) for i in range(90)] + [(None, None, None, None)] * 10
+    documents(rows).repartition(3).write.parquet(str(tmp_path / "documents"))
+    table = spark.read.parquet(str(tmp_path / "documents"))
+    sharded = shard_documents(table, shards=4, as_read=True)
+    assert sorted(map(str, sharded.drop("shard", "slot").collect())) == sorted(map(str, table.collect()))
+    assert sorted((r.shard, r.slot) for r in sharded.collect()) == [(s, n) for s in range(4) for n in range(25)]
