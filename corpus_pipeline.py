@@ -40,7 +40,7 @@ def mix_sources(spark: SparkSession, documents: DataFrame, root: str) -> DataFra
 
 def shard(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
     """Documents with their shard and their slot in it."""
-    return shard_documents(documents)
+    return shard_documents(documents, as_read=bool(documents.inputFiles()))
 
 
 STAGES = [
