@@ -13,7 +13,9 @@ The sequential rules of the prepaid ledger are written as set operations:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -350,20 +352,46 @@ def reconcile_balances(readings: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 # --------------------------------------------------------------------------- sign-ups
+# How many sign-ups one task decides in order: some megabytes.
+REPLAYED_AT_ONCE = 100_000
+
+
 def _blank(c: Column) -> Column:
     return c.isNull() | (c == "")
 
 
+def _accepted_in_order(pending: DataFrame, waiting: int) -> DataFrame:
+    """The signup_ids accepted among the earliest ``REPLAYED_AT_ONCE`` of ``waiting`` candidates."""
+    if waiting > REPLAYED_AT_ONCE:
+        last = F.percentile_approx("signup_id", REPLAYED_AT_ONCE / waiting, 10 * waiting // REPLAYED_AT_ONCE)
+        pending = pending.where(F.col("signup_id") <= pending.select(last).first()[0])
+
+    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        meters, phones = {}, {}
+        for batch in batches:
+            accepted = []
+            for signup, meter, phone in zip(*(column.to_pylist() for column in batch.columns)):
+                if meters.get(meter, signup) == signup == phones.get(phone, signup):
+                    meters[meter] = phones[phone] = signup
+                    accepted.append(signup)
+            yield pa.record_batch({"signup_id": pa.array(accepted, pa.int64())})
+
+    return (pending.select("signup_id", "meter_serial", "phone").repartition(1).sortWithinPartitions("signup_id")
+            .mapInArrow(decide, "signup_id long"))
+
+
 def link_customers(signups: DataFrame, customers: DataFrame, meters: DataFrame,
                    taken_ids: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Decide sign-ups in signup_id order, each seeing earlier accepted ones.
 
-    Missing fields, unknown meters and meters that have an owner are refused at once,
-    and phones of stored customers are out.  The rest compete for meters and phones in
-    rounds: the earliest candidate of both its meter and its phone is accepted, and
-    all others on that meter or phone are out.  The smallest one is always accepted,
-    so rounds end; a refused sign-up reserves nothing.  A refused one counts as
-    ``meter_linked`` if an earlier sign-up got its meter, else as ``phone_in_use``.
+    Missing fields (the signup_id among them), unknown meters and meters that have an
+    owner are refused at once, and phones of stored customers are out.  The rest compete
+    for meters and phones in rounds: the earliest candidate of both its meter and its
+    phone is accepted, and all others on that meter or phone are out; a refused sign-up
+    reserves nothing.  In a long chain, where each waits for the one before, such a round
+    settles little.  Once one settles less than half, the next takes the earliest
+    ``REPLAYED_AT_ONCE`` of those left and decides them one by one.  A refused sign-up
+    counts as ``meter_linked`` if an earlier one got its meter, else as ``phone_in_use``.
     Each round is checkpointed.  Returns (outcomes, new customers), whose ids lie above
     every ``customer_id`` of ``taken_ids``, by default those of ``customers``.
     """
@@ -373,18 +401,23 @@ def link_customers(signups: DataFrame, customers: DataFrame, meters: DataFrame,
     m = meters.select("meter_serial", F.col("customer_id").alias("_owner"), F.lit(True).alias("_known"))
     used = customers.select("phone").distinct().withColumn("_used", F.lit(True))
     s = s.join(m, "meter_serial", "left").join(used, "phone", "left")
-    static = (F.when(_blank(F.col("full_name")) | _blank(F.col("phone")) | _blank(F.col("meter_serial")),
-                     "missing_field")
+    static = (F.when(F.col("signup_id").isNull() | _blank(F.col("full_name")) | _blank(F.col("phone"))
+                     | _blank(F.col("meter_serial")), "missing_field")
               .when(F.col("_known").isNull(), "meter_not_found")
               .when(F.col("_owner").isNotNull(), "meter_linked"))
     s = s.withColumn("outcome", static).drop("_owner", "_known").checkpoint(eager=True)
     pending = s.where(F.col("outcome").isNull() & F.col("_used").isNull())
     accepted = s.where(F.lit(False))
-    while not pending.isEmpty():
-        first = [pending.groupBy(column).agg(F.min("signup_id").alias("signup_id")).select("signup_id")
-                 for column in ("meter_serial", "phone")]
-        won = pending.join(first[0].join(first[1], "signup_id"), "signup_id", "left_semi") \
-            .select(*s.columns).checkpoint(eager=True)
+    before = None
+    while waiting := pending.count():
+        if before is None or 2 * waiting <= before:
+            first = [pending.groupBy(column).agg(F.min("signup_id").alias("signup_id")).select("signup_id")
+                     for column in ("meter_serial", "phone")]
+            ids = first[0].join(first[1], "signup_id")
+        else:
+            ids = _accepted_in_order(pending, waiting)
+        before = waiting
+        won = pending.join(ids, "signup_id", "left_semi").select(*s.columns).checkpoint(eager=True)
         accepted = accepted.unionByName(won)
         for column in ("meter_serial", "phone"):
             pending = pending.join(won.select(column), column, "left_anti")

@@ -204,3 +204,21 @@ def test_sign_ups_match_a_replay_in_order(spark):
     outcomes, new = P.link_customers(batch, customers, meters)
     assert sorted(map(tuple, outcomes.select("signup_id", "outcome").collect())) == expected
     assert new.count() == len(linked) - 1
+
+
+@pytest.mark.parametrize("at_once", [100_000, 3_000])
+def test_a_chain_of_sign_ups_takes_few_rounds(spark, monkeypatch, at_once):
+    """Each sign-up shares its phone with the one before and its meter with the one after, or the reverse."""
+    n_signups, replays, replay = 10_000, [], P._accepted_in_order
+    monkeypatch.setattr(P, "REPLAYED_AT_ONCE", at_once)
+    monkeypatch.setattr(P, "_accepted_in_order", lambda *of: replays.append(of) or replay(*of))
+    n = F.col("id").cast("int")
+    signups = spark.range(n_signups).select(
+        F.col("id").alias("signup_id"), F.lit("N").alias("full_name"), ((n + 1) / 2).cast("int").cast("string").alias("phone"),
+        F.concat(F.lit("S"), (n / 2).cast("int")).alias("meter_serial"),
+        *[F.lit(None).cast("string").alias(c) for c in ("email", "address", "disco")], F.lit(START).alias("signed_up_at"))
+    meters = signups.select("meter_serial").distinct().withColumn("customer_id", F.lit(None).cast("long"))
+    outcomes, _ = P.link_customers(signups, table(spark, "prepaid_customers"), meters)
+    expected = [(i, "meter_linked" if i % 2 else "linked") for i in range(n_signups)]
+    assert sorted(map(tuple, outcomes.select("signup_id", "outcome").collect())) == expected
+    assert 1 <= len(replays) <= 6
