@@ -904,12 +904,12 @@ def stream_ingest_meter_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def live_reading_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Every normalised reading as a JSON envelope, from a checkpointed stream."""
+    """Every normalised reading as a JSON envelope, from a checkpointed stream, in order of arrival."""
     from ..streaming import streams as ST
     configure(spark)
-    _, chk, out = _stream_paths(spark, "live-feed")
-    ST.live_feed(spark, table_path(root, "meter_messages"), out, chk)
-    return spark.read.parquet(out)
+    store, chk, _ = _stream_paths(spark, "live-feed")
+    ST.live_feed(spark, table_path(root, "meter_messages"), store, chk)
+    return store.read("live_feed").drop("part").orderBy("seq", "entry")
 
 
 def stream_connection_events(spark: SparkSession, root: str) -> DataFrame:

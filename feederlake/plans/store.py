@@ -158,6 +158,14 @@ class TableStore:
             self._fs.createNewFile(self._Path(target, "_SUCCESS"))
             self._written.setdefault(name, []).append(f"{self.path(name)}/part={key}")
 
+    def write_sorted_part(self, df: DataFrame, name: str, key: str, order: list[str]) -> None:
+        """Write the part ``key``, sorted across its files, unless it is there already."""
+        target = self._Path(f"{self.path(name)}/part={key}")
+        if not self._fs.exists(target):
+            staging = f"{self.path(name)}/_staging-{uuid.uuid4().hex[:12]}"
+            df.orderBy(*order).write.parquet(staging)
+            self._fs.rename(self._Path(staging), target)
+
     def drop_parts(self, name: str, keys: list[str]) -> None:
         """Remove parts that others have replaced, as far as this store object wrote them."""
         own = self._written.get(name, [])

@@ -80,6 +80,25 @@ def test_ingest_survives_a_first_batch_of_rejects_and_a_lost_registry_write(spar
     assert [r.meter_id for r in job.registry().collect()] == ["M1"]
 
 
+def test_live_feed_is_in_order_and_a_batch_run_again_adds_nothing(spark, tmp_path, monkeypatch):
+    """Made-up messages in four files, two to a batch."""
+    sent = [message(seq, json.dumps({"timestamp": "2026-03-01T00:00:00Z", "voltage_l1": seq})) for seq in range(1, 9)]
+    sent.append(message(9, "{broken"))
+    path, store = str(tmp_path / "messages"), TableStore(spark, str(tmp_path / "store"))
+    for part in (sent[6:], sent[4:6], sent[2:4], sent[:2]):
+        spark.createDataFrame(part[::-1], SCHEMAS["meter_messages"]).coalesce(1).write.mode("append").parquet(path)
+    monkeypatch.setattr(ST.read_stream, "__defaults__", (2,))
+    for progress in ("progress", "lost"):  # the second run has lost its progress and begins again
+        ST.live_feed(spark, path, store, str(tmp_path / progress))
+        assert sorted(r.seq for r in store.read("live_feed").collect()) == list(range(1, 9))
+    parts = store.parts("live_feed")
+    assert len(parts) == 2
+    for part in parts:
+        files = sorted((tmp_path / "store" / "live_feed" / f"part={part}").glob("*.parquet"))
+        seqs = [row.seq for file in files for row in spark.read.parquet(str(file)).collect()]
+        assert seqs == sorted(seqs) and len(seqs) == 4
+
+
 def _empty(spark, tmp_path):
     path = str(tmp_path / "registry")
     spark.createDataFrame([], SCHEMAS["feeder_meters"]).write.parquet(path)
