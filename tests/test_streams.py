@@ -80,6 +80,18 @@ def test_ingest_survives_a_first_batch_of_rejects_and_a_lost_registry_write(spar
     assert [r.meter_id for r in job.registry().collect()] == ["M1"]
 
 
+def test_ingest_of_a_batch_leaves_earlier_batches_as_they_are(spark, tmp_path):
+    """Made-up messages of one day in three batches, of which the last holds a resend."""
+    sent = [message(seq, json.dumps({"timestamp": f"2026-03-01T0{hour}:00:00Z", "voltage_l1": seq}))
+            for seq, hour in ((1, 1), (2, 2), (3, 1), (4, 3))]
+    job = IngestJob(TableStore(spark, str(tmp_path / "store")))
+    counts = [job.run(spark.createDataFrame(batch, SCHEMAS["meter_messages"])).first().inserted
+              for batch in (sent[:1], sent[1:2], sent[2:])]
+    assert counts == [1, 1, 1]
+    assert len(job.store.parts("readings")) == 3, "readings are merged when they are read, not once per batch"
+    assert sorted(row.voltage_l1 for row in job.readings().collect()) == [1.0, 2.0, 4.0]
+
+
 def test_live_feed_is_in_order_and_a_batch_run_again_adds_nothing(spark, tmp_path, monkeypatch):
     """Made-up messages in four files, two to a batch."""
     sent = [message(seq, json.dumps({"timestamp": "2026-03-01T00:00:00Z", "voltage_l1": seq})) for seq in range(1, 9)]
