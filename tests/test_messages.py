@@ -88,6 +88,15 @@ def test_first_arrival_wins_however_late(spark):
     assert [(x.meter_id, x.voltage_l1) for x in r] == [("M1", 1.0), ("m1", 3.0)]
 
 
+def test_the_members_of_an_object_are_read_together(spark):
+    """Reading each of the many keys on its own took most of the time of the ingest."""
+    setting = "spark.sql.debug.maxToStringFields"
+    spark.conf.set(setting, "10000")
+    plan = M.normalize_flat(_messages(spark, CASES))._jdf.queryExecution().optimizedPlan().toString()
+    spark.conf.unset(setting)
+    assert 0 < plan.count("variant_get(") < 150
+
+
 def test_live_feed_keeps_resends(spark):
     rows = [("meters/M1/data", '{"timestamp":"2024-01-01T10:00:00Z","voltage_l1":1}'),
             ("meters/M1/data", '{"timestamp":"2024-01-01T10:00:00Z","voltage_l1":2}')]
