@@ -2,10 +2,14 @@
 
 The payloads are made up for the tests; they follow the three vendor formats."""
 
+import contextlib
 import datetime as dt
+import io
+import re
 
 from pyspark.sql import functions as F
 
+from feederlake.functions import variant as V
 from feederlake.operators import ingest as I
 from feederlake.sources import messages as M
 
@@ -103,3 +107,23 @@ def test_live_feed_keeps_resends(spark):
     env = M.live_envelopes(M.normalize(_messages(spark, rows))).collect()
     assert len(env) == 2 and all(e.type == "reading" for e in env)
     assert '"voltage_l1":2.0' in env[1].data
+
+
+def test_numbers_follow_the_number_rule(spark):
+    body = '{"a":1.5,"b":" 2e1 ","c":true,"d":"true","e":null,"f":"NaN","g":{"a":1},"h":false,"A":7}'
+    v, keys = F.parse_json(F.col("body")), F.array(*map(F.lit, "abcdefghAx"))
+    rows = spark.createDataFrame([(body,), ("[1]",)], "body string").select(V.numbers(v, keys).alias("n")).collect()
+    assert rows[0].n == [1.5, 20.0, 1.0, None, None, None, None, 0.0, 7.0, None]
+    assert not any(rows[1].n or [])
+
+
+def test_generated_methods_are_short_enough_to_be_compiled(spark):
+    shown = io.StringIO()
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # an adaptive plan shows its code only once it has run
+    try:
+        with contextlib.redirect_stdout(shown):
+            M.normalize(_messages(spark, CASES)).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", shown.getvalue())]
+    assert sizes and max(sizes) < 8000  # the JVM only interprets longer ones
