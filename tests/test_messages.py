@@ -127,3 +127,12 @@ def test_generated_methods_are_short_enough_to_be_compiled(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", shown.getvalue())]
     assert sizes and max(sizes) < 8000  # the JVM only interprets longer ones
+
+
+def test_messages_of_one_row_group_are_parsed_by_several_tasks(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        entries = M.normalize(_messages(spark, CASES * 20).coalesce(1))
+        assert entries.select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
