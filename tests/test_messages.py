@@ -129,6 +129,11 @@ def test_generated_methods_are_short_enough_to_be_compiled(spark):
     assert sizes and max(sizes) < 8000  # the JVM only interprets longer ones
 
 
+def test_the_data_of_a_message_is_not_copied_to_find_its_envelope(spark):
+    plan = M.parse(_messages(spark, CASES))._jdf.queryExecution().optimizedPlan().toString()
+    assert "StructField(ts,VariantType" in plan and "StructField(data,VariantType" not in plan
+
+
 def test_messages_of_one_row_group_are_parsed_by_several_tasks(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
