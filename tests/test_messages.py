@@ -141,3 +141,8 @@ def test_messages_of_one_row_group_are_parsed_by_several_tasks(spark):
         assert entries.select(F.spark_partition_id()).distinct().count() > 1
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_every_core_gets_several_tasks_of_the_parse(spark):
+    entries = M.normalize(_messages(spark, CASES * 20).coalesce(1))
+    assert entries.select(F.spark_partition_id()).distinct().count() > 2 * spark.sparkContext.defaultParallelism
